@@ -55,7 +55,7 @@ def normalized_rows(df: pd.DataFrame) -> list[tuple]:
 
 def spark_rows(sdf) -> pd.DataFrame:
     rows = sdf.collect()
-    return pd.DataFrame([r.asDict(recursive=True).values() for r in rows], columns=sdf.columns)
+    return pd.DataFrame([list(r) for r in rows], columns=sdf.columns, dtype=object)
 
 
 def assert_same(sdf, tables_dir: str, sql: str) -> None:
