@@ -105,10 +105,17 @@ def chunked_predict(rows: DataFrame, predict: PredictFn, features: Sequence[str]
 
 
 def logit_predict(scorer: LogitScorer) -> PredictFn:
-    """A pandas predict function equal to a ``LogitScorer``, for chunked scoring."""
+    """A pandas predict function equal to a ``LogitScorer``, for chunked scoring.
+
+    The function captures plain numbers and names only, so Python workers can
+    run it without importing this package.
+    """
+    intercept = float(scorer.intercept)
+    terms = tuple((str(n), str(k), float(w)) for n, k, w in scorer.terms)
+
     def predict(frame: pd.DataFrame) -> np.ndarray:
-        z = np.full(len(frame), float(scorer.intercept))
-        for name, kind, weight in scorer.terms:
+        z = np.full(len(frame), intercept)
+        for name, kind, weight in terms:
             col = frame[name]
             if kind == "log_count":
                 v = pd.to_numeric(col, errors="coerce").astype("float64").to_numpy()
@@ -118,4 +125,3 @@ def logit_predict(scorer: LogitScorer) -> PredictFn:
                 z = z + weight * col.eq(True).to_numpy(dtype="float64")
         return 1.0 / (1.0 + np.exp(-z))
     return predict
-
