@@ -34,7 +34,7 @@ def baseline_row(train: DataFrame, scorer: LogitScorer) -> dict[str, object]:
     out: dict[str, object] = {}
     types = {f.name: f.dataType.simpleString() for f in train.schema.fields}
     for name in scorer.all_features:
-        kind = dict((n, k) for n, k, _ in scorer.terms).get(name)
+        kind = {n: k for n, k, _ in getattr(scorer, "terms", ())}.get(name)
         dtype = types.get(name)
         if kind == "log_count" or dtype in ("bigint", "int"):
             row = (train.where(F.col(name) >= 0)

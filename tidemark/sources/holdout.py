@@ -69,7 +69,7 @@ def read_jsonl_lines(spark: SparkSession, folder: str) -> DataFrame:
     even without a trailing newline.  Files are read whole (one task per file),
     which keeps numbering exact; holdout files are small.
     """
-    raw = (spark.read.option("wholetext", True).text(folder)
+    raw = (spark.read.text(folder, wholetext=True)
            .select(F.element_at(F.split(F.input_file_name(), "/"), -1).alias("file_name"), "value"))
     exploded = raw.select("file_name", F.posexplode(F.split(F.col("value"), "\r?\n")).alias("pos", "line"))
     # A trailing newline leaves one empty last element, which is no line.
