@@ -145,7 +145,7 @@ def first_truth_within(rows: DataFrame, truth: DataFrame, *, key: str = "entity_
                        start: str = "prediction_execution_date", length_sec: str = "prediction_window_sec",
                        truth_key: str = "entity_id", truth_time: str = "observed_at",
                        truth_value: str = "y_actual", max_length_sec: int | None = None,
-                       bucket_sec: int = DAY) -> DataFrame:
+                       bucket_sec: int | None = None) -> DataFrame:
     """Attach to every row the earliest truth with start <= time < start + length on the same key.
 
     Adds ``truth_at`` and ``truth_y`` (null when there is none); ties at one
@@ -162,6 +162,8 @@ def first_truth_within(rows: DataFrame, truth: DataFrame, *, key: str = "entity_
     if max_length_sec is None:
         top = rows.agg(F.max(length_sec).alias("m")).first()["m"]
         max_length_sec = int(top or 0)
+    if bucket_sec is None:
+        bucket_sec = max(DAY, int(max_length_sec))
     b = F.lit(bucket_sec * 1_000_000)
     span = F.lit(int(max_length_sec) * 1_000_000)
 

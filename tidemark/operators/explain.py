@@ -26,30 +26,31 @@ EXPLANATION_TYPE = "array<struct<feature:string,value:double>>"
 
 
 def baseline_row(train: DataFrame, scorer: LogitScorer) -> dict[str, object]:
-    """A reference row summarising the training data, as Python scalars.
+    """A reference row summarising the training data, as Python scalars from one aggregate.
 
     Counts take the lower median of their non-negative values, flags the more
-    common value (ties false), text the most common trimmed, lower-cased value.
+    common value (ties false), text the most common trimmed, lower-cased value
+    (ties the smallest).
     """
-    out: dict[str, object] = {}
+    kinds = {n: k for n, k, _ in getattr(scorer, "terms", ())}
     types = {f.name: f.dataType.simpleString() for f in train.schema.fields}
-    for name in scorer.all_features:
-        kind = {n: k for n, k, _ in getattr(scorer, "terms", ())}.get(name)
+    aggs, readers = [], {}
+    for i, name in enumerate(scorer.all_features):
+        alias = f"_b{i}"
         dtype = types.get(name)
-        if kind == "log_count" or dtype in ("bigint", "int"):
-            row = (train.where(F.col(name) >= 0)
-                   .agg(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`)").alias("m")).first())
-            out[name] = None if row["m"] is None else int(row["m"])
+        if kinds.get(name) == "log_count" or dtype in ("bigint", "int"):
+            aggs.append(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`) "
+                               f"FILTER (WHERE `{name}` >= 0)").alias(alias))
+            readers[name] = (alias, lambda v: None if v is None else int(v))
         elif dtype == "boolean":
-            row = train.agg(F.count_if(F.col(name) == F.lit(True)).alias("t"),
-                            F.count_if(F.col(name) == F.lit(False)).alias("f")).first()
-            out[name] = bool(row["t"] > row["f"])
+            aggs.append(F.struct(F.count_if(F.col(name) == F.lit(True)).alias("t"),
+                                 F.count_if(F.col(name) == F.lit(False)).alias("f")).alias(alias))
+            readers[name] = (alias, lambda v: bool(v["t"] > v["f"]))
         else:
-            norm = category(F.col(name), train.schema[name].dataType)
-            row = (train.groupBy(norm.alias("v")).agg(F.count(F.lit(1)).alias("n"))
-                   .orderBy(F.col("n").desc(), F.col("v").asc()).first())
-            out[name] = None if row is None else row["v"]
-    return out
+            aggs.append(F.mode(category(F.col(name), train.schema[name].dataType), deterministic=True).alias(alias))
+            readers[name] = (alias, lambda v: v)
+    row = train.agg(*aggs).first()
+    return {name: read(row[alias]) for name, (alias, read) in readers.items()}
 
 
 def _literal(value: object, like: str, frame: DataFrame) -> Column:

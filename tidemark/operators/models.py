@@ -36,20 +36,25 @@ def passes(value: Column, threshold: float) -> Column:
     return F.coalesce(finite & (value != F.lit(-1.0)) & (value >= F.lit(float(threshold))), F.lit(False))
 
 
+def _gated(runs: DataFrame, target: str, threshold: float, metrics_column: str) -> DataFrame:
+    w = Window.partitionBy("model_name").orderBy(F.col("created_at").asc(), F.col("run_id").asc())
+    value = metric_value(F.col(metrics_column), target)
+    return runs.select("model_name", "run_id", F.row_number().over(w).cast("long").alias("version"),
+                       value.alias("value"), passes(value, threshold).alias("passed"))
+
+
 def promotion_gate(runs: DataFrame, target: str = DEFAULT_TARGET, threshold: float = DEFAULT_THRESHOLD,
                    metrics_column: str = "holdout_metrics", check: bool = True) -> DataFrame:
     """model_name, run_id, version, value, passed: whether each version reaches the threshold.
 
     With ``check`` a run that lacks the target metric fails the whole job.
     """
-    gated = (model_versions(runs).join(runs.select("run_id", metrics_column), "run_id")
-             .withColumn("value", metric_value(F.col(metrics_column), target)))
+    gated = _gated(runs, target, threshold, metrics_column)
     if check:
         missing = gated.where(F.col("value").isNull()).select("run_id").limit(5).collect()
         if missing:
             raise MissingMetricError(f"target metric {target!r} missing for runs {[r.run_id for r in missing]}")
-    return gated.select("model_name", "run_id", "version", "value",
-                        passes(F.col("value"), threshold).alias("passed"))
+    return gated
 
 
 def resolve_default_model(gate: DataFrame) -> DataFrame:
@@ -65,9 +70,14 @@ def default_versions(runs: DataFrame, target: str = DEFAULT_TARGET,
 
 
 def default_version_of(runs: DataFrame, model: str, target: str = DEFAULT_TARGET,
-                       threshold: float = DEFAULT_THRESHOLD) -> str:
-    """One model's default version as text; a model without runs is an error."""
-    row = (default_versions(runs.where(F.col("model_name") == F.lit(model)), target, threshold).first())
-    if row is None:
+                       threshold: float = DEFAULT_THRESHOLD, metrics_column: str = "holdout_metrics") -> str:
+    """One model's default version as text, in one pass; a model without runs or a run
+    lacking the target metric is an error."""
+    gated = _gated(runs.where(F.col("model_name") == F.lit(model)), target, threshold, metrics_column)
+    row = gated.agg(F.count(F.lit(1)).alias("runs"), F.count_if(F.col("value").isNull()).alias("missing"),
+                    F.max(F.when(F.col("passed"), F.col("version"))).alias("v")).first()
+    if not row["runs"]:
         raise LookupError(f"no training runs for model {model!r}")
-    return row["model_version_id"]
+    if row["missing"]:
+        raise MissingMetricError(f"target metric {target!r} missing for {row['missing']} run(s) of {model!r}")
+    return str(row["v"] or 1)

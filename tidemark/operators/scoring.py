@@ -50,8 +50,12 @@ def latest_per_entity(scored: DataFrame, ts: str = "ts", score: str = "score") -
 
 
 def stamp_predictions(labels: DataFrame, executed_at: DateLike, window_sec: int, model_name: str,
-                      model_id: str, model_version_id: str, prediction_type: str = "batch") -> DataFrame:
-    """Add the run's stamps: execution date at midnight of the execution day, window, type, identity."""
+                      model_id: str, model_version_id: str, prediction_type: str = "batch",
+                      keep: Sequence[str] = ()) -> DataFrame:
+    """Add the run's stamps: execution date at midnight of the execution day, window, type, identity.
+
+    Columns named in ``keep`` are carried after the store columns.
+    """
     day = utc_midnight(executed_at)
     return labels.select(
         F.col("y_pred").cast("double").alias("y_pred"),
@@ -63,6 +67,7 @@ def stamp_predictions(labels: DataFrame, executed_at: DateLike, window_sec: int,
         F.lit(model_name).alias("model_name"),
         F.lit(str(model_id)).alias("model_id"),
         F.lit(day.date()).alias("execution_day"),
+        *keep,
     )
 
 

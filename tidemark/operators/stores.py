@@ -88,46 +88,61 @@ class PredictionStore:
                 raise ValueError(f"store rows lack column {field.name!r}")
         return rows.select(*cols)
 
+    @staticmethod
+    def balanced(rows: DataFrame) -> DataFrame:
+        """Rows laid out for a partitioned write: adaptive execution coalesces small store
+        partitions into few files and splits a large one over several tasks."""
+        return rows.hint("rebalance", *PARTITION)
+
     def _stage(self, rows: DataFrame, purpose: str) -> DataFrame:
         staged = run_dir(self.spark, f"staging/{purpose}")
-        self.conform(rows).write.mode("errorifexists").partitionBy(*PARTITION).parquet(staged)
+        self.balanced(self.conform(rows)).write.mode("errorifexists").partitionBy(*PARTITION).parquet(staged)
         return self.spark.read.schema(STORE_SCHEMA).parquet(staged)
 
-    def replace_partitions(self, rows: DataFrame, purpose: str = "replace") -> None:
-        """Replace exactly the partitions present in ``rows``; others stay byte for byte."""
-        staged = self._stage(rows, purpose)
-        (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    def replace_partitions(self, rows: DataFrame, purpose: str = "replace", reads_store: bool = True) -> None:
+        """Replace exactly the partitions present in ``rows``; others stay byte for byte.
+
+        Rows computed from the store itself are staged to their own folder
+        first, since a job cannot overwrite files it is reading.  Rows that do
+        not read the store are written straight away; the dynamic overwrite
+        still moves finished files in only when the job commits.
+        """
+        source = self._stage(rows, purpose) if reads_store else self.balanced(self.conform(rows))
+        (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITION).parquet(self.path))
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, rows: DataFrame) -> "PredictionStore":
         """Write a new store from existing prediction rows (for example an exported table)."""
-        cls.conform(rows).write.mode("errorifexists").partitionBy(*PARTITION).parquet(path)
+        cls.balanced(cls.conform(rows)).write.mode("errorifexists").partitionBy(*PARTITION).parquet(path)
         return cls(spark, path)
 
 
 def write_run(store: PredictionStore, labels: DataFrame, executed_at: DateLike, window_sec: int,
               model_name: str, model_id: str, model_version_id: str,
-              prediction_type: str = "batch") -> tuple[DataFrame, int]:
-    """Commit one run's labels (entity_id, y_pred) as the run's partition.
+              prediction_type: str = "batch", annotations: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Commit one run's labels (entity_id, y_pred, and any ``annotations`` columns) as the run's partition.
 
     Null entities are rejected; per entity the row with the largest y_pred is
-    kept.  Returns the partition read back and the number of repeated entity
-    rows dropped.
+    kept.  The run is written once, annotations included.  Returns the
+    partition read back and the number of repeated entity rows dropped.
     """
+    from pyspark.sql import Observation
+
     from tidemark.operators.scoring import stamp_predictions
+    extra = [a for a in annotations if a in ANNOTATIONS]
     valid = labels.where(F.col("entity_id").isNotNull())
-    one = valid.groupBy("entity_id").agg(F.max("y_pred").alias("y_pred"), F.count(F.lit(1)).alias("_n"))
-    staged_path = run_dir(store.spark, "staging/labels")
-    one.write.mode("errorifexists").parquet(staged_path)
-    staged = store.spark.read.parquet(staged_path)
-    dropped = int(staged.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))).first()[0])
+    one = valid.groupBy("entity_id").agg(F.max(F.struct("y_pred", *extra)).alias("_b"),
+                                         F.count(F.lit(1)).alias("_n"))
+    repeats = Observation(f"repeats-{model_name}")
+    one = one.observe(repeats, F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("dropped"))
+    stamped = stamp_predictions(one.select("entity_id", "_b.*"), executed_at, window_sec, model_name, model_id,
+                                model_version_id, prediction_type, keep=extra)
+    store.replace_partitions(stamped, "run", reads_store=False)
+    dropped = int(repeats.get.get("dropped", 0) or 0)
     if dropped:
         log.warning("dropped %d repeated entity rows from run %s/%s", dropped, model_name, executed_at)
-    stamped = stamp_predictions(staged.select("entity_id", "y_pred"), executed_at, window_sec, model_name,
-                                model_id, model_version_id, prediction_type)
-    store.replace_partitions(stamped, "run")
-    return store.partition(model_name, utc_midnight(executed_at)).select(*STORE_COLUMNS), dropped
+    return store.partition(model_name, utc_midnight(executed_at)).select(*STORE_COLUMNS, *extra), dropped
 
 
 def _touched(store_rows: DataFrame, updates: DataFrame) -> DataFrame:

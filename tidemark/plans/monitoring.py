@@ -152,7 +152,11 @@ def sampled_skew_estimate(spark: SparkSession, tables_dir: str, rate: float = 0.
                           baseline: tuple[DateLike, DateLike] = TRAINING) -> DataFrame:
     """Categorical skew of a per-request sample of serving requests: feature, sampled_rows, distance."""
     base = _rows(spark, tables_dir, baseline)
-    sample = _requests(spark, tables_dir).where(keep_sample(seed, F.col("request_id"), rate))
+    # Retries share their request id, so sampling before the dedup shuffle keeps
+    # the same requests and shuffles a tenth of the rows.
+    ensure_utc(spark)
+    raw = read_table(spark, tables_dir, "serving_requests")
+    sample = distinct_requests(raw.where(keep_sample(seed, F.col("request_id"), rate)))
     out = mon.skew(base, sample, CATEGORICAL, {})
     return out.select("feature", F.col("rows").cast("long").alias("sampled_rows"), "distance")
 

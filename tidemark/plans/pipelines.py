@@ -84,12 +84,8 @@ def run_batch_prediction(spark: SparkSession, tables_dir: str, store: st.Predict
     latest = sc.latest_per_entity(keyed)
     version = mdl.default_version_of(read_table(spark, tables_dir, "training_runs"), model)
     ident = model_id or model_id_of(read_table(spark, tables_dir, "predictions"), model)
-    labels = latest.select("entity_id", threshold_label(F.col("score"), cutoff).alias("y_pred"))
-    partition, dropped = st.write_run(store, labels, executed_at, window_sec, model, ident, version)
-    repeats = keyed.groupBy("entity_id").count().agg(F.coalesce(F.sum(F.col("count") - 1), F.lit(0))).first()[0]
-    if repeats:
-        log.info("run %s: %d repeated entity rows resolved to one per entity", rid, repeats)
 
+    # Monitoring first: its report is a small scalar that goes into the same write.
     train = rows.where(xt.in_window("ts", *TRAINING))
     bins = mon.fit_bins(train, DEFAULT_SPEC)
     distances = mon.skew(train, frozen, DEFAULT_SPEC, bins).select(
@@ -100,17 +96,21 @@ def run_batch_prediction(spark: SparkSession, tables_dir: str, store: st.Predict
     found.write.mode("errorifexists").parquet(anomalies_path)
     written = spark.read.parquet(anomalies_path)
 
+    columns = [F.col("entity_id"), threshold_label(F.col("score"), cutoff).alias("y_pred")]
+    annotations = []
     if enable_explanation:
         ref = ex.baseline_row(train, scorer)
         feats = scorer.all_features
         phi = ex.sampled_shapley(latest, scorer, ref, feats)
-        explained = latest.select("entity_id", ex.explanation_column(phi, feats).alias("explanation"))
-        by_entity = ex.max_explanation(explained).select("entity_id", st.explanation_json().alias("explanation"))
-        st.attach_to_run(store, model, executed_at, "explanation", by_entity=by_entity)
+        columns.append(F.to_json(ex.explanation_column(phi, feats)).alias("explanation"))
+        annotations.append("explanation")
     if enable_drift_monitoring:
-        report = ps.anomaly_report_text(written)
-        st.attach_to_run(store, model, executed_at, "feature_skew", value=F.lit(report))
-    part = store.partition(model, xt.utc_midnight(executed_at)).select(*BATCH_COLUMNS)
+        columns.append(F.lit(ps.anomaly_report_text(written)).alias("feature_skew"))
+        annotations.append("feature_skew")
+    labels = latest.select(*columns)
+    partition, dropped = st.write_run(store, labels, executed_at, window_sec, model, ident, version,
+                                      annotations=annotations)
+    part = partition.select(*BATCH_COLUMNS)
     return BatchRun(part, table, int(dropped), anomalies_path, written)
 
 
