@@ -58,6 +58,16 @@ CASES = {
     "oos_evaluation_run": (pp.oos_evaluation_run, pp.OOS_EVALUATION_RUN_SQL),
     "stream_dedup_requests": (pstr.stream_dedup_requests, pstr.STREAM_DEDUP_REQUESTS_SQL),
     "stream_request_volume": (pstr.stream_request_volume, pstr.STREAM_REQUEST_VOLUME_SQL),
+    "holdout_jsonl_scan": (ps.holdout_jsonl_scan, ps.HOLDOUT_JSONL_SCAN_SQL),
+    "evaluate_holdout": (ps.evaluate_holdout, ps.EVALUATE_HOLDOUT_SQL),
+    "batch_score": (ps.batch_score, ps.BATCH_SCORE_SQL),
+    "stream_score_log": (pstr.stream_score_log, pstr.STREAM_SCORE_LOG_SQL),
+    "metric_degradation": (pe.metric_degradation, pe.METRIC_DEGRADATION_SQL),
+    "request_skew_by_model": (pm.request_skew_by_model, pm.REQUEST_SKEW_BY_MODEL_SQL),
+    "stream_request_histograms": (pstr.stream_request_histograms, pstr.STREAM_REQUEST_HISTOGRAMS_SQL),
+    "threshold_anomalies": (pm.threshold_anomalies, pm.THRESHOLD_ANOMALIES_SQL),
+    "prediction_drift": (pm.prediction_drift, pm.PREDICTION_DRIFT_SQL),
+    "drift_alerts": (pm.drift_alerts, pm.DRIFT_ALERTS_SQL),
 }
 
 

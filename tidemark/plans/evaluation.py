@@ -314,3 +314,24 @@ def evaluated_metrics(spark: SparkSession, tables_dir: str, model: str = MODEL,
     return ev.evaluate_pairs(matched_pairs(spark, tables_dir, model, window))
 
 
+
+
+METRIC_DEGRADATION_SQL = f"""
+WITH pairs AS ({_DAILY_PAIRS.replace('{until}', DAILY_UNTIL)}),
+c AS ({_COUNTS.replace('{by}', 'model_name, model_version_id')}),
+o AS (SELECT model_name, model_version_id, {_METRICS} FROM c),
+b AS (SELECT model_name, model_version_id, arg_max(metrics, "timestamp") AS metrics
+      FROM train_metrics GROUP BY model_name, model_version_id),
+j AS (SELECT o.*, b.metrics FROM o LEFT JOIN b USING (model_name, model_version_id)),
+u AS (
+    SELECT model_name, model_version_id, 'accuracy' AS metric, accuracy AS oos,
+           TRY_CAST(json_extract(metrics, '$.accuracy') AS DOUBLE) AS t FROM j
+    UNION ALL SELECT model_name, model_version_id, 'precision', precision,
+           TRY_CAST(json_extract(metrics, '$.precision') AS DOUBLE) FROM j
+    UNION ALL SELECT model_name, model_version_id, 'recall', recall,
+           TRY_CAST(json_extract(metrics, '$.recall') AS DOUBLE) FROM j
+    UNION ALL SELECT model_name, model_version_id, 'f1', f1, TRY_CAST(json_extract(metrics, '$.f1') AS DOUBLE) FROM j)
+SELECT model_name, model_version_id, metric, oos, CASE WHEN t = -1 OR isnan(t) THEN NULL ELSE t END AS train,
+       oos - CASE WHEN t = -1 OR isnan(t) THEN NULL ELSE t END AS delta
+FROM u
+"""

@@ -176,8 +176,9 @@ WHERE CAST(('0x' || substr(md5('7:' || request_id), 1, 8)) AS UBIGINT) / 4294967
 
 def _distances(spark: SparkSession, tables_dir: str, kind: str, baseline: tuple[DateLike, DateLike],
                target: tuple[DateLike, DateLike], spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    base = _rows(spark, tables_dir, baseline)
-    out = mon.skew(base, _rows(spark, tables_dir, target), spec, mon.fit_bins(base, spec))
+    """Distances of ``target`` from ``baseline``; count bins always come from the training data."""
+    bins = mon.fit_bins(_rows(spark, tables_dir, TRAINING), spec)
+    out = mon.skew(_rows(spark, tables_dir, baseline), _rows(spark, tables_dir, target), spec, bins)
     return out.select(F.lit(kind).alias("kind"), "feature", "distance")
 
 
@@ -195,3 +196,95 @@ def attribution_skew(spark: SparkSession, tables_dir: str, baseline: tuple[DateL
     train = _rows(spark, tables_dir, baseline)
     ref = ex.baseline_row(train, STANDARD_SCORER)
     return ex.attribution_skew(train, _rows(spark, tables_dir, target), STANDARD_SCORER, ref)
+
+
+REQUEST_SKEW_BY_MODEL_SQL = _BINNED.replace("{rows_cte}", """rows AS (
+        SELECT 'p' AS side, CAST(NULL AS VARCHAR) AS model_name, os, country, is_mobile, pageviews FROM base
+        UNION ALL SELECT 'q', model_name, os, country, is_mobile, pageviews
+        FROM (SELECT DISTINCT * FROM serving_requests))""").replace(
+    "{group}", "side, model_name,") + """,
+    counts AS (SELECT side, model_name, feature, bin, count(*) AS n FROM binned GROUP BY ALL),
+    shares AS (SELECT side, model_name, feature, bin, n / sum(n) OVER (PARTITION BY side, model_name, feature) AS s
+               FROM counts),
+    models AS (SELECT DISTINCT model_name FROM shares WHERE side = 'q'),
+    keys AS (SELECT DISTINCT m.model_name, k.feature, k.bin FROM models m,
+             (SELECT DISTINCT model_name, feature, bin FROM shares) k
+             WHERE k.model_name = m.model_name OR k.model_name IS NULL),
+    u AS (SELECT k.model_name, k.feature, coalesce(p.s, 0) AS p, coalesce(q.s, 0) AS q FROM keys k
+          LEFT JOIN shares p ON p.side = 'p' AND p.feature = k.feature AND p.bin = k.bin
+          LEFT JOIN shares q ON q.side = 'q' AND q.model_name = k.model_name AND q.feature = k.feature
+                            AND q.bin = k.bin)
+SELECT model_name, feature,
+       CASE WHEN feature = 'pageviews' THEN
+            sum(0.5 * CASE WHEN p > 0 THEN p * log2(p / ((p + q) / 2)) ELSE 0 END
+              + 0.5 * CASE WHEN q > 0 THEN q * log2(q / ((p + q) / 2)) ELSE 0 END)
+       ELSE max(abs(p - q)) END AS distance
+FROM u GROUP BY model_name, feature
+"""
+
+
+# Binned features of the distinct serving requests, by model and UTC day.
+REQUEST_ROWS_BINNED = _BINNED.replace("{rows_cte}", """rows AS (
+        SELECT * FROM (SELECT DISTINCT * FROM serving_requests))""").replace(
+    "{group}", "model_name, CAST(ts AS DATE) AS day,")
+
+
+def _ts_range(lo: str, hi: str) -> str:
+    return f"ts >= TIMESTAMPTZ '{lo} 00:00:00+00' AND ts < TIMESTAMPTZ '{hi} 00:00:00+00'"
+
+
+def _pair_distance_sql(kind: str, p_window: tuple[str, str], q_window: tuple[str, str]) -> str:
+    """SQL for kind, feature, distance of the q window's rows against the p window's rows."""
+    rows = f"""rows AS (
+        SELECT 'p' AS side, * FROM feature_rows WHERE {_ts_range(*p_window)}
+        UNION ALL SELECT 'q', * FROM feature_rows WHERE {_ts_range(*q_window)})"""
+    return _BINNED.replace("{rows_cte}", rows).replace("{group}", "side,") + f""",
+    counts AS (SELECT side, feature, bin, count(*) AS n FROM binned GROUP BY ALL),
+    shares AS (SELECT side, feature, bin, n / sum(n) OVER (PARTITION BY side, feature) AS s FROM counts),
+    u AS (SELECT coalesce(p.feature, q.feature) AS feature, coalesce(p.s, 0) AS p, coalesce(q.s, 0) AS q
+          FROM (SELECT * FROM shares WHERE side = 'p') p
+          FULL OUTER JOIN (SELECT * FROM shares WHERE side = 'q') q ON p.feature = q.feature AND p.bin = q.bin)
+    SELECT '{kind}' AS kind, feature,
+           CASE WHEN feature = 'pageviews' THEN
+                sum(0.5 * CASE WHEN p > 0 THEN p * log2(p / ((p + q) / 2)) ELSE 0 END
+                  + 0.5 * CASE WHEN q > 0 THEN q * log2(q / ((p + q) / 2)) ELSE 0 END)
+           ELSE max(abs(p - q)) END AS distance
+    FROM u GROUP BY feature"""
+
+
+THRESHOLD_ANOMALIES_SQL = f"""
+WITH d AS (
+    SELECT * FROM ({_pair_distance_sql("skew", TRAINING, SCORING)})
+    UNION ALL SELECT * FROM ({_pair_distance_sql("drift", PREVIOUS, SCORING)})),
+own AS (SELECT kind, feature, max(threshold) AS t FROM monitor_thresholds WHERE feature IS NOT NULL GROUP BY ALL),
+dflt AS (SELECT kind, max(threshold) AS t FROM monitor_thresholds WHERE feature IS NULL AND kind = 'skew' GROUP BY ALL),
+r AS (SELECT d.kind, d.feature, d.distance,
+             coalesce(own.t, CASE WHEN dflt.t > 0 THEN dflt.t END) AS threshold
+      FROM d LEFT JOIN own USING (kind, feature) LEFT JOIN dflt USING (kind))
+SELECT kind, feature, distance, threshold FROM r WHERE threshold IS NOT NULL AND distance > threshold
+"""
+
+_DAY_BINS = _BINNED.replace("{rows_cte}", """rows AS (SELECT * FROM (SELECT DISTINCT * FROM serving_requests))""").replace(
+    "{group}", "CAST(ts AS DATE) AS day,")
+PREDICTION_DRIFT_SQL = _DAY_BINS + """,
+    counts AS (SELECT day, feature, bin, count(*) AS n FROM binned GROUP BY ALL),
+    shares AS (SELECT day, feature, bin, n / sum(n) OVER (PARTITION BY day, feature) AS s FROM counts),
+    days AS (SELECT day, lag(day) OVER (ORDER BY day) AS prev FROM (SELECT DISTINCT day FROM counts)),
+    keys AS (SELECT DISTINCT d.day, d.prev, s.feature, s.bin FROM days d
+             JOIN shares s ON s.day = d.day OR s.day = d.prev WHERE d.prev IS NOT NULL),
+    u AS (SELECT k.day, k.feature, coalesce(a.s, 0) AS p, coalesce(b.s, 0) AS q FROM keys k
+          LEFT JOIN shares a ON a.day = k.day AND a.feature = k.feature AND a.bin = k.bin
+          LEFT JOIN shares b ON b.day = k.prev AND b.feature = k.feature AND b.bin = k.bin)
+SELECT day, feature,
+       CASE WHEN feature = 'pageviews' THEN
+            sum(0.5 * CASE WHEN p > 0 THEN p * log2(p / ((p + q) / 2)) ELSE 0 END
+              + 0.5 * CASE WHEN q > 0 THEN q * log2(q / ((p + q) / 2)) ELSE 0 END)
+       ELSE max(abs(p - q)) END AS distance
+FROM u GROUP BY day, feature
+"""
+DRIFT_ALERTS_SQL = f"""
+WITH d AS ({PREDICTION_DRIFT_SQL}),
+t AS (SELECT feature, max(threshold) AS threshold FROM monitor_thresholds
+      WHERE kind = 'drift' AND feature IS NOT NULL GROUP BY feature)
+SELECT d.day, d.feature, d.distance, t.threshold FROM d JOIN t USING (feature) WHERE d.distance > t.threshold
+"""

@@ -271,3 +271,38 @@ def max_explanation(spark: SparkSession, tables_dir: str, day: str = "2025-02-28
     phi = ex.exact_shapley(rows, STANDARD_SCORER, ref, feats)
     explained = rows.select("entity_id", ex.explanation_column(phi, feats).alias("explanation"))
     return ex.max_explanation(explained)
+
+
+# Reference SQL for the holdout records: JSON objects whose X has four items, from test_ files.
+_HOLDOUT_RECORDS_SQL = """
+    SELECT file_name, line_no, line FROM holdout_lines
+    WHERE starts_with(file_name, 'test_') AND line IS NOT NULL AND trim(line) <> ''
+      AND json_valid(line) AND json_type(line) = 'OBJECT'
+      AND json_type(line, '$.X') = 'ARRAY' AND json_array_length(line, '$.X') = 4
+"""
+HOLDOUT_JSONL_SCAN_SQL = f"""
+SELECT file_name, line_no, line ->> '$.X[0]' AS os,
+       CASE lower(line ->> '$.X[1]') WHEN 'true' THEN true WHEN 'false' THEN false END AS is_mobile,
+       line ->> '$.X[2]' AS country,
+       CAST(trunc(TRY_CAST(line ->> '$.X[3]' AS DOUBLE)) AS BIGINT) AS pageviews,
+       TRY_CAST(line ->> '$.y' AS DOUBLE) AS y
+FROM ({_HOLDOUT_RECORDS_SQL})
+"""
+EVALUATE_HOLDOUT_SQL = f"""
+WITH r AS (SELECT * FROM ({HOLDOUT_JSONL_SCAN_SQL}) WHERE y IS NOT NULL),
+s AS (SELECT CAST(trunc(y) AS INTEGER) AS yi,
+             CASE WHEN {_SCORE_SQL} > 0.1 THEN 1 ELSE 0 END AS p FROM r),
+c AS (SELECT count(*) AS n, count(*) FILTER (WHERE yi = 1 AND p = 1) AS tp,
+             count(*) FILTER (WHERE yi <> 1 AND p = 1) AS fp, count(*) FILTER (WHERE yi = 1 AND p = 0) AS fn,
+             count(*) FILTER (WHERE yi <> 1 AND p = 0) AS tn FROM s)
+SELECT CAST(n AS BIGINT) AS n, round(coalesce((tp + tn) / nullif(CAST(n AS DOUBLE), 0), 0), 4) AS accuracy,
+       round(coalesce(tp / nullif(CAST(tp + fp AS DOUBLE), 0), 0), 4) AS precision,
+       round(coalesce(tp / nullif(CAST(tp + fn AS DOUBLE), 0), 0), 4) AS recall,
+       round(coalesce(2 * tp / nullif(CAST(2 * tp + fp + fn AS DOUBLE), 0), 0), 4) AS f1
+FROM c
+"""
+BATCH_SCORE_SQL = f"""
+WITH v AS ({RESOLVE_DEFAULT_MODEL_SQL})
+SELECT customer_id, ts, {_SCORE_SQL} AS score, v.model_version_id
+FROM {_FEB_SQL.replace("feature_rows WHERE", "feature_rows, v WHERE v.model_name = 'purchase_propensity' AND")}
+"""

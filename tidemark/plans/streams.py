@@ -14,6 +14,7 @@ from tidemark.functions.features import DEFAULT_SPEC
 from tidemark.functions.scoring import STANDARD_SCORER
 from tidemark.operators import models as mdl
 from tidemark.operators import monitoring as mon
+from tidemark.plans.monitoring import REQUEST_ROWS_BINNED
 from tidemark.session import ensure_utc, run_dir
 from tidemark.sources import extract as xt
 from tidemark.sources.tables import read_table, table_path
@@ -107,3 +108,25 @@ def stream_skew_monitor(spark: SparkSession, tables_dir: str, folder: str | None
     rq.run_to_end(rq.write_changelog(hist, hist_log, f"{out}/checkpoint", then=distances))
     return rq.latest(spark, dist_log, ["window_start", "feature"]).select(
         "window_start", "feature", "distance", "threshold", "anomaly")
+
+
+STREAM_SCORE_LOG_SQL = """
+WITH r AS (SELECT DISTINCT * FROM serving_requests),
+gate AS (
+    SELECT model_name, row_number() OVER (PARTITION BY model_name ORDER BY created_at, run_id) AS version,
+           CAST(json_extract(holdout_metrics, '$.accuracy') AS DOUBLE) AS value
+    FROM training_runs),
+v AS (SELECT model_name, CAST(coalesce(max(version) FILTER (WHERE value >= 0.7 AND value <> -1), 1) AS VARCHAR)
+             AS model_version_id FROM gate GROUP BY model_name),
+s AS (SELECT request_id, ts, entity_id, model_name,
+             1 / (1 + exp(-(-2.3 + 0.55 * ln(1 + CASE WHEN pageviews IS NULL OR pageviews < 0 THEN 0 ELSE pageviews END)
+                            + 0.8 * CASE WHEN is_mobile THEN 1 ELSE 0 END))) AS score FROM r)
+SELECT s.request_id, s.ts, s.entity_id, s.model_name, s.score,
+       CASE WHEN s.score > 0.1 THEN 1.0 ELSE 0.0 END AS y_pred, v.model_version_id
+FROM s LEFT JOIN v USING (model_name)
+"""
+
+
+STREAM_REQUEST_HISTOGRAMS_SQL = REQUEST_ROWS_BINNED + """
+SELECT day, model_name, feature, bin, CAST(count(*) AS BIGINT) AS n FROM binned GROUP BY ALL
+"""
