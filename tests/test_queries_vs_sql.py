@@ -68,6 +68,10 @@ CASES = {
     "threshold_anomalies": (pm.threshold_anomalies, pm.THRESHOLD_ANOMALIES_SQL),
     "prediction_drift": (pm.prediction_drift, pm.PREDICTION_DRIFT_SQL),
     "drift_alerts": (pm.drift_alerts, pm.DRIFT_ALERTS_SQL),
+    "rerun_partition_replace": (pp.rerun_partition_replace, pp.RERUN_PARTITION_REPLACE_SQL),
+    "holdout_gate_and_record": (pp.holdout_gate_and_record, pp.HOLDOUT_GATE_AND_RECORD_SQL),
+    "stream_skew_monitor": (pstr.stream_skew_monitor, pstr.STREAM_SKEW_MONITOR_SQL),
+    "attribution_skew": (pm.attribution_skew, pm.ATTRIBUTION_SKEW_SQL),
 }
 
 

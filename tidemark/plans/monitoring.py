@@ -288,3 +288,34 @@ t AS (SELECT feature, max(threshold) AS threshold FROM monitor_thresholds
       WHERE kind = 'drift' AND feature IS NOT NULL GROUP BY feature)
 SELECT d.day, d.feature, d.distance, t.threshold FROM d JOIN t USING (feature) WHERE d.distance > t.threshold
 """
+
+
+def _score_sql(p: str, m: str) -> str:
+    return (f"(1 / (1 + exp(-(-2.3 + 0.55 * ln(1 + CASE WHEN {p} IS NULL OR {p} < 0 THEN 0 ELSE {p} END) "
+            f"+ 0.8 * CASE WHEN {m} THEN 1 ELSE 0 END))))")
+
+
+# Exact Shapley values of the standard score (two players: pageviews and is_mobile) against
+# the baseline row; os and country get 0.
+ATTRIBUTION_SKEW_SQL = f"""
+WITH base AS (SELECT * FROM feature_rows WHERE {_ts_range(*TRAINING)}),
+b AS (SELECT quantile_disc(pageviews, 0.5) FILTER (WHERE pageviews >= 0) AS pb,
+             count(*) FILTER (WHERE is_mobile) > count(*) FILTER (WHERE NOT is_mobile) AS mb FROM base),
+rows AS (SELECT 'p' AS side, pageviews, is_mobile FROM base
+         UNION ALL SELECT 'q', pageviews, is_mobile FROM feature_rows WHERE {_ts_range(*SCORING)}),
+phi AS (SELECT side,
+               0.5 * (({_score_sql('pageviews', 'b.mb')} - {_score_sql('b.pb', 'b.mb')})
+                    + ({_score_sql('pageviews', 'is_mobile')} - {_score_sql('b.pb', 'is_mobile')})) AS p_pv,
+               0.5 * (({_score_sql('b.pb', 'is_mobile')} - {_score_sql('b.pb', 'b.mb')})
+                    + ({_score_sql('pageviews', 'is_mobile')} - {_score_sql('pageviews', 'b.mb')})) AS p_m
+        FROM rows, b),
+m AS (SELECT side, avg(abs(p_pv)) AS a_pv, avg(abs(p_m)) AS a_m FROM phi GROUP BY side),
+s AS (SELECT side, coalesce(a_pv / nullif(a_pv + a_m, 0), 0) AS s_pv, coalesce(a_m / nullif(a_pv + a_m, 0), 0) AS s_m
+      FROM m),
+w AS (SELECT max(s_pv) FILTER (WHERE side = 'p') AS ppv, max(s_pv) FILTER (WHERE side = 'q') AS qpv,
+             max(s_m) FILTER (WHERE side = 'p') AS pm, max(s_m) FILTER (WHERE side = 'q') AS qm FROM s)
+SELECT 'os' AS feature, 0.0 AS distance FROM w
+UNION ALL SELECT 'is_mobile', abs(qm - pm) FROM w
+UNION ALL SELECT 'country', 0.0 FROM w
+UNION ALL SELECT 'pageviews', abs(qpv - ppv) FROM w
+"""

@@ -29,6 +29,7 @@ from tidemark.operators import stores as st
 from tidemark.operators import training as tr
 from tidemark.operators.holdout import evaluate_holdout
 from tidemark.plans import evaluation as pe
+from tidemark.plans import scoring as ps_scoring
 from tidemark.plans import stores as ps
 from tidemark.session import ensure_utc, run_dir
 from tidemark.sources import extract as xt
@@ -158,6 +159,14 @@ def rerun_partition_replace(spark: SparkSession, tables_dir: str, model: str = "
     return store.read().select(*ev.STORE_COLUMNS)
 
 
+RERUN_PARTITION_REPLACE_SQL = f"""
+SELECT * FROM predictions WHERE NOT (model_name = 'purchase_propensity' AND execution_day = DATE '2025-03-01')
+UNION ALL
+SELECT y_pred, prediction_execution_date, prediction_window_sec, entity_id, prediction_type, model_version_id,
+       model_name, model_id, execution_day FROM ({BATCH_PREDICTION_RUN_SQL})
+"""
+
+
 @dataclass
 class OosRun:
     metrics: DataFrame
@@ -234,6 +243,13 @@ def holdout_gate_and_record(spark: SparkSession, tables_dir: str, model_id: str
         "recall double, f1 double, passed boolean")
 
 
+HOLDOUT_GATE_AND_RECORD_SQL = f"""
+SELECT '7301554622018' AS model_id, '4' AS model_version_id, 'purchase_propensity' AS model_name,
+       accuracy, precision, recall, f1, accuracy >= 0.7 AS passed
+FROM ({ps_scoring.EVALUATE_HOLDOUT_SQL})
+"""
+
+
 def train_classifier(spark: SparkSession, tables_dir: str, model: str = "purchase_propensity",
                      window: tuple[str, str] = TRAINING, run_id: str | None = None) -> DataFrame:
     """Fit on January's labelled rows, save, reload, and label the 0/1 holdout records with the reloaded model."""

@@ -14,7 +14,7 @@ from tidemark.functions.features import DEFAULT_SPEC
 from tidemark.functions.scoring import STANDARD_SCORER
 from tidemark.operators import models as mdl
 from tidemark.operators import monitoring as mon
-from tidemark.plans.monitoring import REQUEST_ROWS_BINNED
+from tidemark.plans.monitoring import REQUEST_ROWS_BINNED, _BINNED
 from tidemark.session import ensure_utc, run_dir
 from tidemark.sources import extract as xt
 from tidemark.sources.tables import read_table, table_path
@@ -130,3 +130,31 @@ FROM s LEFT JOIN v USING (model_name)
 STREAM_REQUEST_HISTOGRAMS_SQL = REQUEST_ROWS_BINNED + """
 SELECT day, model_name, feature, bin, CAST(count(*) AS BIGINT) AS n FROM binned GROUP BY ALL
 """
+
+
+STREAM_SKEW_MONITOR_SQL = _BINNED.replace("{rows_cte}", """rows AS (
+        SELECT CAST(NULL AS TIMESTAMPTZ) AS window_start, os, country, is_mobile, pageviews FROM base
+        UNION ALL SELECT time_bucket(INTERVAL 1 DAY, ts), os, country, is_mobile, pageviews
+        FROM (SELECT DISTINCT * FROM serving_requests))""").replace("{group}", "window_start,") + """,
+    counts AS (SELECT window_start, feature, bin, count(*) AS n FROM binned GROUP BY ALL),
+    shares AS (SELECT window_start, feature, bin, n / sum(n) OVER (PARTITION BY window_start, feature) AS s
+               FROM counts),
+    days AS (SELECT DISTINCT window_start FROM shares WHERE window_start IS NOT NULL),
+    keys AS (SELECT DISTINCT d.window_start, k.feature, k.bin FROM days d, shares k
+             WHERE k.window_start = d.window_start OR k.window_start IS NULL),
+    u AS (SELECT k.window_start, k.feature, coalesce(b.s, 0) AS p, coalesce(q.s, 0) AS q FROM keys k
+          LEFT JOIN shares b ON b.window_start IS NULL AND b.feature = k.feature AND b.bin = k.bin
+          LEFT JOIN shares q ON q.window_start = k.window_start AND q.feature = k.feature AND q.bin = k.bin),
+    d AS (SELECT window_start, feature,
+                 CASE WHEN feature = 'pageviews' THEN
+                      sum(0.5 * CASE WHEN p > 0 THEN p * log2(p / ((p + q) / 2)) ELSE 0 END
+                        + 0.5 * CASE WHEN q > 0 THEN q * log2(q / ((p + q) / 2)) ELSE 0 END)
+                 ELSE max(abs(p - q)) END AS distance
+          FROM u GROUP BY window_start, feature),
+    own AS (SELECT feature, max(threshold) AS t FROM monitor_thresholds WHERE kind = 'skew' AND feature IS NOT NULL
+            GROUP BY feature),
+    dflt AS (SELECT max(threshold) AS t FROM monitor_thresholds WHERE kind = 'skew' AND feature IS NULL)
+SELECT d.window_start, d.feature, d.distance, coalesce(own.t, CASE WHEN dflt.t > 0 THEN dflt.t END) AS threshold,
+       coalesce(d.distance > coalesce(own.t, CASE WHEN dflt.t > 0 THEN dflt.t END), false) AS anomaly
+FROM d LEFT JOIN own USING (feature), dflt
+"""
