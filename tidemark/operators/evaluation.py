@@ -163,7 +163,9 @@ def first_truth_within(rows: DataFrame, truth: DataFrame, *, key: str = "entity_
         top = rows.agg(F.max(length_sec).alias("m")).first()["m"]
         max_length_sec = int(top or 0)
     if bucket_sec is None:
-        bucket_sec = max(DAY, int(max_length_sec))
+        # One-day groups: a hot entity's rows are spread over one group per day,
+        # at the price of a few more truth copies for week-long intervals.
+        bucket_sec = DAY
     b = F.lit(bucket_sec * 1_000_000)
     span = F.lit(int(max_length_sec) * 1_000_000)
 

@@ -51,9 +51,12 @@ def classifier_pipeline(spec: FeatureSpec, types: dict[str, str], label: str = "
 
 
 def training_rows(rows: DataFrame, spec: FeatureSpec, target: str = "y") -> DataFrame:
-    """Labelled rows for fitting: non-null target, exact repeats once, label as double."""
+    """Labelled rows for fitting: non-null target, exact repeats (identical whole rows) once.
+
+    Rows that merely share feature values are distinct sessions and all count.
+    """
     cols = list(spec.names) + [target]
-    return (rows.where(F.col(target).isNotNull()).select(*cols).distinct()
+    return (rows.where(F.col(target).isNotNull()).distinct().select(*cols)
             .withColumn("label", F.col(target).cast("double")))
 
 

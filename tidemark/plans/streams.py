@@ -99,7 +99,7 @@ def stream_skew_monitor(spark: SparkSession, tables_dir: str, folder: str | None
     def distances(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         touched = batch.select("window_start").distinct()
-        current = rq.latest(session, hist_log, ["window_start", "feature", "bin"]).join(touched, "window_start")
+        current = rq.latest(session, hist_log, ["window_start", "feature", "bin"], only=touched)
         d = rq.skew_from_histograms(current, session.read.parquet(base_path), DEFAULT_SPEC, thresholds)
         d.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
             f"{dist_log}/_batch={int(batch_id)}")

@@ -87,9 +87,14 @@ def write_changelog(stream: DataFrame, path: str, checkpoint: str, available_now
     return writer.start()
 
 
-def latest(spark: SparkSession, path: str, keys: Sequence[str]) -> DataFrame:
-    """The current result of a changelog: for every key, its row from the latest batch."""
+def latest(spark: SparkSession, path: str, keys: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+    """The current result of a changelog: for every key, its row from the latest batch.
+
+    ``only`` (a few key columns' values) restricts the read to those keys.
+    """
     log = spark.read.parquet(path)
+    if only is not None:
+        log = log.join(F.broadcast(only), only.columns, "left_semi")
     cols = [c for c in log.columns if c not in (*keys, "_batch")]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_r"))
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
