@@ -120,29 +120,29 @@ class PredictionStore:
 
 def write_run(store: PredictionStore, labels: DataFrame, executed_at: DateLike, window_sec: int,
               model_name: str, model_id: str, model_version_id: str,
-              prediction_type: str = "batch", annotations: Sequence[str] = ()) -> tuple[DataFrame, int]:
+              prediction_type: str = "batch", annotations: Sequence[str] = (),
+              reads_store: bool = True) -> tuple[DataFrame, int]:
     """Commit one run's labels (entity_id, y_pred, and any ``annotations`` columns) as the run's partition.
 
     Null entities are rejected; per entity the row with the largest y_pred is
-    kept.  The run is written once, annotations included.  Returns the
-    partition read back and the number of repeated entity rows dropped.
+    kept.  The run is written once, annotations included.  Labels computed
+    from the store itself are staged first; pass ``reads_store=False`` only
+    when they come from elsewhere (a snapshot).  Returns the partition read
+    back and the number of repeated entity rows dropped.
     """
-    from pyspark.sql import Observation
-
     from tidemark.operators.scoring import stamp_predictions
     extra = [a for a in annotations if a in ANNOTATIONS]
     valid = labels.where(F.col("entity_id").isNotNull())
-    one = valid.groupBy("entity_id").agg(F.max(F.struct("y_pred", *extra)).alias("_b"),
-                                         F.count(F.lit(1)).alias("_n"))
-    repeats = Observation(f"repeats-{model_name}")
-    one = one.observe(repeats, F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).alias("dropped"))
+    one = valid.groupBy("entity_id").agg(F.max(F.struct("y_pred", *extra)).alias("_b"))
     stamped = stamp_predictions(one.select("entity_id", "_b.*"), executed_at, window_sec, model_name, model_id,
                                 model_version_id, prediction_type, keep=extra)
-    store.replace_partitions(stamped, "run", reads_store=False)
-    dropped = int(repeats.get.get("dropped", 0) or 0)
+    total = valid.count()
+    store.replace_partitions(stamped, "run", reads_store=reads_store)
+    written = store.partition(model_name, utc_midnight(executed_at))
+    dropped = total - written.count()
     if dropped:
         log.warning("dropped %d repeated entity rows from run %s/%s", dropped, model_name, executed_at)
-    return store.partition(model_name, utc_midnight(executed_at)).select(*STORE_COLUMNS, *extra), dropped
+    return written.select(*STORE_COLUMNS, *extra), dropped
 
 
 def _touched(store_rows: DataFrame, updates: DataFrame) -> DataFrame:

@@ -110,7 +110,7 @@ def run_batch_prediction(spark: SparkSession, tables_dir: str, store: st.Predict
         annotations.append("feature_skew")
     labels = latest.select(*columns)
     partition, dropped = st.write_run(store, labels, executed_at, window_sec, model, ident, version,
-                                      annotations=annotations)
+                                      annotations=annotations, reads_store=False)
     part = partition.select(*BATCH_COLUMNS)
     return BatchRun(part, table, int(dropped), anomalies_path, written)
 
