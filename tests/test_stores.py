@@ -82,3 +82,10 @@ def test_attach_per_entity_and_run_wide(spark, store):
 def test_metric_values_are_cleaned():
     assert st.clean_metrics({"a": float("nan"), "b": "x", "c": 0.5, "d": float("inf")}) == {
         "a": -1.0, "b": -1.0, "c": 0.5, "d": -1.0}
+
+
+def test_empty_run_leaves_an_empty_partition(spark, store):
+    labels = spark.createDataFrame([], "entity_id string, y_pred double")
+    part, dropped = st.write_run(store, labels, "2024-01-15", 86400, "m", "mid", "2")
+    assert part.count() == 0 and dropped == 0
+    assert store.read().count() == 2

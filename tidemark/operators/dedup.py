@@ -40,10 +40,10 @@ def duplicate_report(store: DataFrame, truth: DataFrame, lo: DateLike, hi: DateL
     scope, run_key ('model_name/yyyy-MM-dd' or 'window'), rows, distinct_keys, dropped.
     Counting is two-level (per key, then per scope), never a global distinct.
     """
-    per_key = (store.where(F.col("entity_id").isNotNull())
-               .groupBy("model_name", "execution_day", "entity_id").agg(F.count(F.lit(1)).alias("c")))
+    per_key = (store.groupBy("model_name", "execution_day", "entity_id")
+               .agg(F.count("entity_id").alias("c")))
     runs = (per_key.groupBy("model_name", "execution_day")
-            .agg(F.sum("c").alias("rows"), F.count(F.lit(1)).alias("distinct_keys"))
+            .agg(F.sum("c").cast("long").alias("rows"), F.count("entity_id").alias("distinct_keys"))
             .select(F.lit("predictions").alias("scope"),
                     F.concat_ws("/", "model_name", F.date_format("execution_day", "yyyy-MM-dd")).alias("run_key"),
                     "rows", "distinct_keys"))

@@ -59,6 +59,15 @@ class DuplicateKeyError(ValueError):
     """An update source holds one key twice; applying it would be ambiguous."""
 
 
+#: Characters Spark escapes as %XX in partition folder names.
+_PATH_ESCAPED = set('"#%\'*/:=?\\[]^{') | {chr(c) for c in range(1, 32)} | {chr(127)}
+
+
+def partition_text(value: str) -> str:
+    """A partition value as Spark writes it in a folder name."""
+    return "".join(f"%{ord(c):02X}" if c in _PATH_ESCAPED else c for c in value)
+
+
 class PredictionStore:
     """A partitioned Parquet prediction store at ``path``."""
 
@@ -111,6 +120,14 @@ class PredictionStore:
         (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*PARTITION).parquet(self.path))
 
+    def clear_partition(self, model_name: str, day: DateLike) -> None:
+        """Replace one partition with no rows (a run whose input was empty)."""
+        d = utc_instant(day).date().isoformat()
+        folder = f"{self.path}/model_name={partition_text(model_name)}/execution_day={d}"
+        data_cols = [f for f in STORE_SCHEMA.fields if f.name not in PARTITION]
+        empty = self.spark.createDataFrame([], T.StructType(data_cols))
+        empty.coalesce(1).write.mode("overwrite").parquet(folder)
+
     @classmethod
     def create(cls, spark: SparkSession, path: str, rows: DataFrame) -> "PredictionStore":
         """Write a new store from existing prediction rows (for example an exported table)."""
@@ -137,7 +154,10 @@ def write_run(store: PredictionStore, labels: DataFrame, executed_at: DateLike,
     stamped = stamp_predictions(one.select("entity_id", "_b.*"), executed_at, window_sec, model_name, model_id,
                                 model_version_id, prediction_type, keep=extra)
     total = valid.count()
-    store.replace_partitions(stamped, "run", reads_store=reads_store)
+    if total == 0:
+        store.clear_partition(model_name, utc_midnight(executed_at))
+    else:
+        store.replace_partitions(stamped, "run", reads_store=reads_store)
     written = store.partition(model_name, utc_midnight(executed_at))
     dropped = total - written.count()
     if dropped:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +20,12 @@ from tidemark.operators import scoring as sc
 from tidemark.operators.holdout import evaluate_holdout as evaluate_records
 from tidemark.session import ensure_utc, run_dir
 from tidemark.sources import extract as xt
+from tidemark.sources import staging as sg
 from tidemark.sources.holdout import parse_holdout
 from tidemark.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 FEBRUARY = ("2025-02-01", "2025-03-01")
 TRAINING = ("2025-01-01", "2025-02-01")
 
@@ -104,9 +109,9 @@ def batch_score(spark: SparkSession, tables_dir: str, model: str = "purchase_pro
     """February rows scored by the model's default version, written to a new table and read back."""
     version = mdl.default_version_of(_read(spark, tables_dir, "training_runs"), model)
     scored = sc.batch_score(_february(spark, tables_dir), STANDARD_SCORER, version)
-    path = run_dir(spark, "scores")
-    scored.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    rid = uuid.uuid4().hex[:12]
+    name = sg.snapshot_table(spark, scored, f"scores_{model}", rid, run_dir(spark, "scores", rid))
+    return spark.table(name)
 
 
 def chunked_score(spark: SparkSession, tables_dir: str, chunk_rows: int = sc.CHUNK_ROWS) -> DataFrame:
@@ -167,13 +172,18 @@ FROM ({PROMOTION_GATE_SQL}) GROUP BY model_name
 """
 
 
-def date_window_extract(spark: SparkSession, tables_dir: str, base: str = "2025-03-01", days: int = 1) -> DataFrame:
-    """feature_rows of [base - days, base), every column as stored."""
+def date_window_extract(spark: SparkSession, tables_dir: str, base: str | None = None, days: int = 1) -> DataFrame:
+    """feature_rows of [base - days, base), every column as stored; the base defaults to today in UTC."""
     return xt.date_window_extract(_read(spark, tables_dir, "feature_rows"), base, days)
 
 
 DATE_WINDOW_EXTRACT_SQL = """
 SELECT * FROM feature_rows
+WHERE ts >= CAST(current_date - INTERVAL 1 DAY AS TIMESTAMPTZ) AND ts < CAST(current_date AS TIMESTAMPTZ)
+"""
+
+_LAST_DAY_OF_FEBRUARY_SQL = """
+SELECT * FROM feature_rows
 WHERE ts >= TIMESTAMPTZ '2025-02-28 00:00:00+00' AND ts < TIMESTAMPTZ '2025-03-01 00:00:00+00'
 """
 
@@ -184,7 +194,7 @@ def as_of_window_extract(spark: SparkSession, tables_dir: str, lo: str = "2025-0
     return xt.as_of_window_extract(_read(spark, tables_dir, "feature_rows"), lo, hi, as_of)
 
 
-AS_OF_WINDOW_EXTRACT_SQL = DATE_WINDOW_EXTRACT_SQL + "  AND loaded_at <= TIMESTAMPTZ '2025-03-01 06:00:00+00'\n"
+AS_OF_WINDOW_EXTRACT_SQL = _LAST_DAY_OF_FEBRUARY_SQL + "  AND loaded_at <= TIMESTAMPTZ '2025-03-01 06:00:00+00'\n"
 
 
 def formatted_date_extract(spark: SparkSession, tables_dir: str, base: str = "2025-03-01", days: int = 1,
@@ -201,8 +211,13 @@ def holdout_records(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Da
 
 
 def holdout_jsonl_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed holdout records; rejected lines are counted aside with file and line number."""
-    records, _ = holdout_records(spark, tables_dir)
+    """Typed holdout records; rejected lines are written to a quarantine folder with file and line number."""
+    records, rejects = holdout_records(spark, tables_dir)
+    path = run_dir(spark, "holdout_rejects")
+    rejects.write.mode("errorifexists").parquet(path)
+    n = spark.read.parquet(path).count()
+    if n:
+        log.warning("%d holdout lines rejected; see %s", n, path)
     return records
 
 
@@ -231,9 +246,9 @@ def validate_entity_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
            .unionByName(rows.select(F.lit("feature_rows").alias("source"), F.col("customer_id").alias("raw_key")))
            .withColumn("reason", key_problem(F.col("raw_key")))
            .where(F.col("reason").isNotNull()))
-    path = run_dir(spark, "quarantine")
-    bad.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    rid = uuid.uuid4().hex[:12]
+    name = sg.snapshot_table(spark, bad, "entity_key_quarantine", rid, run_dir(spark, "quarantine", rid))
+    return spark.table(name)
 
 
 VALIDATE_ENTITY_KEYS_SQL = """
