@@ -10,6 +10,9 @@ from pyspark.sql import types as T
 
 FORMATS = ("parquet", "orc", "csv", "json")
 
+#: Timestamps in text formats keep microseconds and the offset, so they read back unchanged.
+TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 class StagingLoadError(ValueError):
     """Some rows do not fit the declared schema; nothing was written."""
@@ -69,12 +72,19 @@ def export_table(spark: SparkSession, rows: DataFrame, location: str, table: str
     """
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
-    writer = rows.write.mode("overwrite").format(fmt)
+    text_options = {"timestampFormat": TEXT_TIMESTAMP_FORMAT}
     if fmt == "csv":
-        writer = writer.option("header", True)
+        # Values are exported as stored: keep header names and surrounding white space.
+        text_options.update(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    writer = rows.write.mode("overwrite").format(fmt)
+    if fmt in ("csv", "json"):
+        writer = writer.options(**text_options)
     writer.save(location)
     spark.sql(f"DROP TABLE IF EXISTS {table}")
     ddl = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema.fields)
-    options = " OPTIONS (header 'true')" if fmt == "csv" else ""
+    options = ""
+    if fmt in ("csv", "json"):
+        quoted = {k: v.replace("\\", "\\\\").replace("'", "\\'") for k, v in text_options.items()}
+        options = " OPTIONS (" + ", ".join(f"{k} '{v}'" for k, v in quoted.items()) + ")"
     spark.sql(f"CREATE TABLE {table} ({ddl}) USING {fmt}{options} LOCATION '{location}'")
     return spark.table(table)
