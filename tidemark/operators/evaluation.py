@@ -15,7 +15,6 @@ third of all rows costs one small partial row per task, not one huge task.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 from collections.abc import Sequence
 
@@ -302,6 +301,3 @@ def oos_all_models(store: DataFrame, truth: DataFrame, lo: DateLike, hi: DateLik
     pairs = match_ground_truth(matured, dedup_ground_truth(truth, lo_t, hi_t, truth_key))
     return evaluate_pairs(pairs, by=("model_name", "model_id", "model_version_id"))
 
-
-def as_date(value: DateLike) -> dt.date:
-    return utc_instant(value).date()

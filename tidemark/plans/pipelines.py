@@ -56,7 +56,7 @@ class BatchRun:
 
 
 def model_id_of(store_rows: DataFrame, model: str) -> str:
-    return ps._run_identity(store_rows, model)["model_id"]
+    return ps.run_identity(store_rows, model)["model_id"]
 
 
 def run_batch_prediction(spark: SparkSession, tables_dir: str, store: st.PredictionStore,

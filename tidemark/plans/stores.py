@@ -37,8 +37,8 @@ def metrics_store_copy(spark: SparkSession, tables_dir: str) -> str:
     return st.new_metrics_store(spark, run_dir(spark, "train_metrics"), read_table(spark, tables_dir, "train_metrics"))
 
 
-def _run_identity(store_rows: DataFrame, model: str) -> dict:
-    """model_id and version stored for a model's run rows."""
+def run_identity(store_rows: DataFrame, model: str) -> dict:
+    """The model_id and version most of a model's stored rows carry."""
     row = (store_rows.where(F.col("model_name") == F.lit(model))
            .groupBy("model_id", "model_version_id").count().orderBy(F.col("count").desc()).first())
     if row is None:
@@ -51,7 +51,7 @@ def write_predictions(spark: SparkSession, tables_dir: str, model: str = "purcha
     """Recommit a run appended twice: one row per entity, the run's partition replaced."""
     store = store_copy(spark, tables_dir)
     run = store.partition(model, day)
-    ident = _run_identity(run, model)
+    ident = run_identity(run, model)
     part, _ = st.write_run(store, run.select("entity_id", "y_pred"), day, window_sec, model,
                            ident["model_id"], ident["model_version_id"])
     return part
@@ -134,10 +134,10 @@ def write_train_metrics(spark: SparkSession, tables_dir: str, run_id: str | None
            else runs.where(F.col("run_id") == F.lit(run_id)).first().asDict())
     model = run["model_name"]
     if model_version_id is None:
-        ev_versions = ps.model_versions(spark, tables_dir)
-        model_version_id = str(ev_versions.where(F.col("run_id") == F.lit(run["run_id"])).first()["version"])
+        versions = ps.model_versions(spark, tables_dir)
+        model_version_id = str(versions.where(F.col("run_id") == F.lit(run["run_id"])).first()["version"])
     if model_id is None:
-        model_id = _run_identity(read_table(spark, tables_dir, "predictions"), model)["model_id"]
+        model_id = run_identity(read_table(spark, tables_dir, "predictions"), model)["model_id"]
     t = clock or st.utc_now()
     path = metrics_store_copy(spark, tables_dir)
     row = spark.createDataFrame([(model_id, str(model_version_id), model, t, run["holdout_metrics"])],
