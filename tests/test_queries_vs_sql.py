@@ -72,6 +72,8 @@ CASES = {
     "holdout_gate_and_record": (pp.holdout_gate_and_record, pp.HOLDOUT_GATE_AND_RECORD_SQL),
     "stream_skew_monitor": (pstr.stream_skew_monitor, pstr.STREAM_SKEW_MONITOR_SQL),
     "attribution_skew": (pm.attribution_skew, pm.ATTRIBUTION_SKEW_SQL),
+    "request_latency_report": (pm.request_latency_report, pm.REQUEST_LATENCY_REPORT_SQL),
+    "truth_arrival_lag": (pm.truth_arrival_lag, pm.TRUTH_ARRIVAL_LAG_SQL),
 }
 
 

@@ -319,3 +319,37 @@ UNION ALL SELECT 'is_mobile', abs(qm - pm) FROM w
 UNION ALL SELECT 'country', 0.0 FROM w
 UNION ALL SELECT 'pageviews', abs(qpv - ppv) FROM w
 """
+
+
+def request_latency_report(spark: SparkSession, tables_dir: str, late_after_sec: int = 3600) -> DataFrame:
+    """Per hour and model: how many distinct requests arrived late, beyond the watermark, and by how much."""
+    from tidemark.operators.arrivals import request_latency
+    return request_latency(_requests(spark, tables_dir), late_after_sec)
+
+
+REQUEST_LATENCY_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM serving_requests),
+d AS (SELECT date_trunc('hour', ts) AS hour_start, model_name, epoch_us(received_at) - epoch_us(ts) AS us FROM r)
+SELECT hour_start, model_name, CAST(count(*) AS BIGINT) AS requests,
+       CAST(count(*) FILTER (WHERE us > 3600000000) AS BIGINT) AS late,
+       CAST(count(*) FILTER (WHERE us > 259200000000) AS BIGINT) AS beyond_watermark,
+       CAST(sum(us) AS DOUBLE) / count(us) / 1e6 AS mean_delay_sec, max(us) / 1e6 AS max_delay_sec
+FROM d GROUP BY hour_start, model_name
+"""
+
+
+def truth_arrival_lag(spark: SparkSession, tables_dir: str, late_after_days: int = 2) -> DataFrame:
+    """Per truth source and day observed: how many outcomes loaded late, and how late."""
+    from tidemark.operators.arrivals import truth_lag
+    ensure_utc(spark)
+    return truth_lag(read_table(spark, tables_dir, "ground_truth"), late_after_days)
+
+
+TRUTH_ARRIVAL_LAG_SQL = """
+WITH d AS (SELECT source, CAST(observed_at AS DATE) AS day, epoch_us(loaded_at) - epoch_us(observed_at) AS us
+           FROM ground_truth)
+SELECT source, day, CAST(count(*) AS BIGINT) AS rows,
+       CAST(count(*) FILTER (WHERE us > 172800000000) AS BIGINT) AS late,
+       CAST(sum(us) AS DOUBLE) / count(us) / 3600000000.0 AS mean_lag_hours, max(us) / 3600000000.0 AS max_lag_hours
+FROM d GROUP BY source, day
+"""
