@@ -61,7 +61,14 @@ def training_rows(rows: DataFrame, spec: FeatureSpec, target: str = "y") -> Data
 
 
 def fit_classifier(rows: DataFrame, spec: FeatureSpec, target: str = "y") -> PipelineModel:
-    data = training_rows(rows, spec, target)
+    """Fit the pipeline on the training rows, materialised once in the checkpoint folder.
+
+    Indexing, encoding and every optimiser pass read that copy instead of
+    recomputing the de-duplicating shuffle.
+    """
+    from tidemark.session import shared_dir
+    shared_dir(rows.sparkSession)
+    data = training_rows(rows, spec, target).checkpoint()
     types = {f.name: f.dataType.simpleString() for f in data.schema.fields}
     return classifier_pipeline(spec, types).fit(data)
 
