@@ -144,3 +144,34 @@ def test_first_truth_within_matches_brute_force(spark):
                for r in ev.first_truth_within(p, t, bucket_sec=bucket).collect()}
         norm = {(e, s.replace(tzinfo=None), w): v for (e, s, w), v in want.items()}
         assert got == norm
+
+
+def test_day_aligned_lookup_matches_window_lookup_and_brute_force(spark):
+    """Midnight starts and whole-day windows: the aggregate plan equals the window plan and a direct search."""
+    import random
+    rng = random.Random(11)
+    preds = [(str(rng.randint(1, 4)), utc(2024, 1, 1) + dt.timedelta(days=rng.randint(0, 20)),
+              rng.choice([86400, 172800, 604800])) for _ in range(250)]
+    preds += [(None, utc(2024, 1, 3), 86400)] * 3
+    truths = [(str(rng.randint(1, 4)), utc(2024, 1, 1) + dt.timedelta(minutes=rng.randint(0, 30 * 1440)),
+               rng.choice([0.0, 1.0, None, float("nan")])) for _ in range(300)]
+    truths += [("1", utc(2024, 1, 5), 0.0), ("1", utc(2024, 1, 5), 1.0)]
+    p = spark.createDataFrame(preds, "entity_id string, prediction_execution_date timestamp, prediction_window_sec bigint")
+    t = spark.createDataFrame(truths, "entity_id string, observed_at timestamp, y_actual double")
+
+    def rank(y):
+        return (2, 0) if y is None else (1, 0) if math.isnan(y) else (0, -y)
+
+    def norm(v):
+        return "nan" if isinstance(v, float) and math.isnan(v) else v
+
+    want = []
+    for e, s, w in preds:
+        hits = sorted(((tt, rank(y), i) for i, (te, tt, y) in enumerate(truths)
+                       if e is not None and te == e and s <= tt < s + dt.timedelta(seconds=w)))
+        want.append((e, s.replace(tzinfo=None), w, norm(truths[hits[0][2]][2]) if hits else None))
+    for by_day in (True, False):
+        got = [(r.entity_id, r.prediction_execution_date.replace(tzinfo=None), r.prediction_window_sec, norm(r.truth_y))
+               for r in ev.first_truth_within(p, t, by_day=by_day).collect()]
+        key = lambda r: tuple(str(x) for x in r)
+        assert sorted(got, key=key) == sorted(want, key=key)

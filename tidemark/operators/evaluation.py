@@ -144,7 +144,7 @@ def first_truth_within(rows: DataFrame, truth: DataFrame, *, key: str = "entity_
                        start: str = "prediction_execution_date", length_sec: str = "prediction_window_sec",
                        truth_key: str = "entity_id", truth_time: str = "observed_at",
                        truth_value: str = "y_actual", max_length_sec: int | None = None,
-                       bucket_sec: int | None = None) -> DataFrame:
+                       bucket_sec: int | None = None, by_day: bool | None = None) -> DataFrame:
     """Attach to every row the earliest truth with start <= time < start + length on the same key.
 
     Adds ``truth_at`` and ``truth_y`` (null when there is none); ties at one
@@ -157,10 +157,23 @@ def first_truth_within(rows: DataFrame, truth: DataFrame, *, key: str = "entity_
     running ``last(ignorenulls)`` carries the nearest later truth to each row:
     a linear, spill-safe window with no pairing of rows and truth.  Bucketing
     bounds the group size by one key's rows over a few days, not its lifetime.
+
+    When every interval starts at a UTC midnight and lasts whole days (the
+    store's runs do), ``by_day`` plans the lookup with aggregates and
+    equi-joins only (see ``_first_truth_by_day``); by default a scalar check
+    on the rows decides.
     """
-    if max_length_sec is None:
-        top = rows.agg(F.max(length_sec).alias("m")).first()["m"]
-        max_length_sec = int(top or 0)
+    if max_length_sec is None or by_day is None:
+        aligned = ((micros(F.col(start)) % F.lit(DAY * 1_000_000) == 0)
+                   & (F.col(length_sec) > 0) & (F.col(length_sec) % F.lit(DAY) == 0))
+        stats = rows.agg(F.max(length_sec).alias("m"), F.count_if(~aligned).alias("u")).first()
+        if max_length_sec is None:
+            max_length_sec = int(stats["m"] or 0)
+        if by_day is None:
+            by_day = stats["u"] == 0
+    if by_day:
+        return _first_truth_by_day(rows, truth, key=key, start=start, length_sec=length_sec,
+                                   truth_key=truth_key, truth_time=truth_time, truth_value=truth_value)
     if bucket_sec is None:
         # One-day groups: a hot entity's rows are spread over one group per day,
         # at the price of a few more truth copies for week-long intervals.
@@ -199,6 +212,34 @@ def first_truth_within(rows: DataFrame, truth: DataFrame, *, key: str = "entity_
                     F.when(hit, F.col("_next.y")).alias("truth_y")))
 
 
+def _first_truth_by_day(rows: DataFrame, truth: DataFrame, *, key: str, start: str, length_sec: str,
+                        truth_key: str, truth_time: str, truth_value: str) -> DataFrame:
+    """``first_truth_within`` for intervals of whole UTC days, without windows.
+
+    The earliest truth inside [E, E + n days) is the earliest of the daily
+    earliest rows of those n days.  Truth is reduced to one row per (key, day)
+    by a partial aggregate; predictions are reduced to their distinct
+    (key, start, length) intervals, each expanded into its days and joined to
+    the daily rows (one per join key); the winner per interval is joined back
+    to every row.  A hot key adds at most days x window lengths intervals, and
+    every join has a side that is unique on the join key.
+    """
+    day_us = F.lit(DAY * 1_000_000)
+    daily = (truth.where(F.col(truth_key).isNotNull() & F.col(truth_time).isNotNull())
+             .groupBy(F.col(truth_key).alias("_k"), F.floor(micros(F.col(truth_time)) / day_us).alias("_d"))
+             .agg(F.min(_first_truth_struct(F.col(truth_time), F.col(truth_value))).alias("_o")))
+    intervals = (rows.where(F.col(key).isNotNull())
+                 .select(F.col(key).alias("_k"), F.col(start).alias("_s"), F.col(length_sec).alias("_w"))
+                 .distinct())
+    first_day = F.floor(micros(F.col("_s")) / day_us)
+    days = intervals.select("_k", "_s", "_w", F.explode(F.sequence(
+        first_day, first_day + (F.col("_w") / F.lit(DAY)).cast("long") - 1)).alias("_d"))
+    best = (days.join(daily, ["_k", "_d"]).groupBy("_k", "_s", "_w").agg(F.min("_o").alias("_o")))
+    joined = rows.join(best, (F.col(key) == F.col("_k")) & (F.col(start) == F.col("_s"))
+                       & (F.col(length_sec) == F.col("_w")), "left")
+    return joined.select(*rows.columns, F.col("_o.t").alias("truth_at"), F.col("_o.y").alias("truth_y"))
+
+
 def daily_oos_metrics(store: DataFrame, truth: DataFrame, until: DateLike,
                       truth_key: str = "customer_id", max_length_sec: int | None = None) -> DataFrame:
     """Metrics per (model_name, model_version_id, execution_day) against truth inside each validity interval.
