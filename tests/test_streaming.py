@@ -53,3 +53,31 @@ def test_dedup_and_volume_survive_restart(spark, sf001):
              .agg(F.count(F.lit(1)).alias("requests")))
     assert vol.select("hour_start", "model_name", "requests").exceptAll(batch).count() == 0
     assert vol.agg(F.sum("requests")).first()[0] == want.count()
+
+
+def test_histograms_survive_restart(spark, sf001):
+    from tidemark.functions.features import DEFAULT_SPEC, CountBins
+    from tidemark.operators import monitoring as mon
+
+    source = os.path.join(sf001, "serving_requests.parquet")
+    schema = spark.read.parquet(source).schema
+    staging = tempfile.mkdtemp(prefix="hist-parts-")
+    os.makedirs(f"{staging}/in")
+    _split(spark, source, staging, 3)
+    parts = sorted(os.listdir(f"{staging}/in"))
+    folder = tempfile.mkdtemp(prefix="hist-")
+    os.makedirs(f"{folder}/in")
+    bins = {"pageviews": CountBins(0.0, 50.0)}
+    for k in (1, 3):
+        for p in parts[:k]:
+            if not os.path.exists(f"{folder}/in/{p}"):
+                shutil.copyfile(f"{staging}/in/{p}", f"{folder}/in/{p}")
+        stream = rq.request_stream(spark, f"{folder}/in", schema, max_files_per_trigger=1)
+        rq.run_to_end(rq.write_changelog(rq.daily_histograms(stream, DEFAULT_SPEC, bins), f"{folder}/log",
+                                         f"{folder}/ck"))
+    got = rq.latest(spark, f"{folder}/log", ["window_start", "model_name", "feature", "bin"])
+    rows = spark.read.parquet(source).distinct()
+    want = mon.histogram(rows, DEFAULT_SPEC, bins, by=[F.date_trunc("day", "ts").alias("window_start"), "model_name"])
+    cols = ["window_start", "model_name", "feature", "bin", "n"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
