@@ -74,6 +74,7 @@ CASES = {
     "attribution_skew": (pm.attribution_skew, pm.ATTRIBUTION_SKEW_SQL),
     "request_latency_report": (pm.request_latency_report, pm.REQUEST_LATENCY_REPORT_SQL),
     "truth_arrival_lag": (pm.truth_arrival_lag, pm.TRUTH_ARRIVAL_LAG_SQL),
+    "sampled_skew_estimate": (pm.sampled_skew_estimate, pm.SAMPLED_SKEW_ESTIMATE_SQL),
 }
 
 

@@ -353,3 +353,19 @@ SELECT source, day, CAST(count(*) AS BIGINT) AS rows,
        CAST(sum(us) AS DOUBLE) / count(us) / 3600000000.0 AS mean_lag_hours, max(us) / 3600000000.0 AS max_lag_hours
 FROM d GROUP BY source, day
 """
+
+
+SAMPLED_SKEW_ESTIMATE_SQL = _BINNED.replace("{rows_cte}", """rows AS (
+        SELECT 'p' AS side, os, country, is_mobile, pageviews FROM base
+        UNION ALL SELECT 'q', os, country, is_mobile, pageviews FROM (SELECT DISTINCT * FROM serving_requests)
+        WHERE CAST(('0x' || substr(md5('7:' || request_id), 1, 8)) AS UBIGINT) / 4294967296.0 < 0.1)""").replace(
+    "{group}", "side,") + """,
+    counts AS (SELECT side, feature, bin, count(*) AS n FROM binned GROUP BY ALL),
+    shares AS (SELECT side, feature, bin, n, n / sum(n) OVER (PARTITION BY side, feature) AS s FROM counts),
+    u AS (SELECT coalesce(p.feature, q.feature) AS feature, coalesce(p.s, 0) AS p, coalesce(q.s, 0) AS q
+          FROM (SELECT * FROM shares WHERE side = 'p') p
+          FULL OUTER JOIN (SELECT * FROM shares WHERE side = 'q') q ON p.feature = q.feature AND p.bin = q.bin),
+    m AS (SELECT feature, CAST(sum(n) AS BIGINT) AS sampled_rows FROM shares WHERE side = 'q' GROUP BY feature)
+SELECT u.feature, m.sampled_rows, max(abs(p - q)) AS distance
+FROM u JOIN m USING (feature) WHERE u.feature IN ('os', 'country', 'is_mobile') GROUP BY u.feature, m.sampled_rows
+"""
