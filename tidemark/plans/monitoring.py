@@ -175,17 +175,17 @@ WHERE CAST(('0x' || substr(md5('7:' || request_id), 1, 8)) AS UBIGINT) / 4294967
 
 
 def _distances(spark: SparkSession, tables_dir: str, kind: str, baseline: tuple[DateLike, DateLike],
-               target: tuple[DateLike, DateLike], spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Distances of ``target`` from ``baseline``; count bins always come from the training data."""
-    bins = mon.fit_bins(_rows(spark, tables_dir, TRAINING), spec)
+               target: tuple[DateLike, DateLike], bins: dict, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """Distances of ``target`` from ``baseline``; count bins come from the training data."""
     out = mon.skew(_rows(spark, tables_dir, baseline), _rows(spark, tables_dir, target), spec, bins)
     return out.select(F.lit(kind).alias("kind"), "feature", "distance")
 
 
 def threshold_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Skew (January against March) and drift (February against March) distances above their thresholds."""
-    d = (_distances(spark, tables_dir, mon.SKEW, TRAINING, SCORING)
-         .unionByName(_distances(spark, tables_dir, mon.DRIFT, PREVIOUS, SCORING)))
+    bins = mon.fit_bins(_rows(spark, tables_dir, TRAINING), DEFAULT_SPEC)
+    d = (_distances(spark, tables_dir, mon.SKEW, TRAINING, SCORING, bins)
+         .unionByName(_distances(spark, tables_dir, mon.DRIFT, PREVIOUS, SCORING, bins)))
     found = mon.anomalies(d, read_table(spark, tables_dir, "monitor_thresholds"))
     return found.select("kind", "feature", "distance", "threshold")
 
