@@ -56,8 +56,10 @@ def section_tokens(text: Column, ranks: bytes, sections: Column | None = None, r
     if rule not in RULES:
         raise ValueError(f"rule must be one of {RULES}")
 
+    by_line = sections is None
+
     def spans(data: np.ndarray, given: list | None) -> tuple[np.ndarray, np.ndarray]:
-        if sections is None:
+        if by_line:
             cuts = np.concatenate([[0], np.flatnonzero(data == 10) + 1, [len(data)]])
             return cuts[:-1], cuts[1:]
         chars = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))  # byte offset of each character
@@ -68,7 +70,7 @@ def section_tokens(text: Column, ranks: bytes, sections: Column | None = None, r
         encoding, lengths = _encoding(ranks, pattern)
         values, sizes = [], [0]
         for text, part in zip(texts.to_pylist(), given.to_pylist() if given is not None else [None] * len(texts)):
-            if text is not None and (sections is None or part is not None):
+            if text is not None and (by_line or part is not None):
                 starts, stops = spans(np.frombuffer(text.encode(), np.uint8), part)
                 ends = lengths[encoding.encode_ordinary(text)].cumsum() if text else np.zeros(0, np.int64)
                 values.append(allocate(ends, starts, np.maximum(starts, stops), rule))
