@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.text import trimmed
+
 NULL_BIN = "null"
 
 
@@ -26,7 +28,7 @@ def category(value: Column, dtype: T.DataType) -> Column:
         return (F.when(value == F.lit(True), F.lit("true"))
                 .when(value == F.lit(False), F.lit("false"))
                 .otherwise(F.lit(NULL_BIN)))
-    text = F.lower(F.trim(value.cast("string")))
+    text = F.lower(trimmed(value.cast("string")))
     return F.when(text.isNull() | (text == F.lit("")), F.lit(NULL_BIN)).otherwise(text)
 
 
@@ -57,7 +59,7 @@ class CountBins:
 
 def count_range(df: DataFrame, column: str) -> tuple[float | None, float | None]:
     """[min, max] of a count column's non-negative values: two scalars for the bin edges."""
-    row = (df.where(F.col(column) >= 0)
+    row = (df.where((F.col(column) >= 0) & ~F.isnan(F.col(column).cast("double")))
            .agg(F.min(column).alias("lo"), F.max(column).alias("hi"))
            .first())
     lo, hi = row["lo"], row["hi"]

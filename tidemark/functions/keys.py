@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tidemark.functions.text import trimmed
+
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 
 
@@ -27,7 +29,7 @@ def key_as_text(df: DataFrame, column: str) -> Column:
 
 def trimmed_key(value: Column) -> Column:
     """Key with surrounding white space removed; empty text becomes null."""
-    t = F.trim(value)
+    t = trimmed(value)
     return F.when(t == F.lit(""), F.lit(None).cast("string")).otherwise(t)
 
 
@@ -36,7 +38,7 @@ def key_problem(value: Column) -> Column:
 
     A key is fine when, after trimming white space, it is one or more ASCII digits.
     """
-    t = F.trim(value)
+    t = trimmed(value)
     return (F.when(value.isNull(), F.lit("null"))
             .when(t == F.lit(""), F.lit("empty"))
             .when(~t.rlike("^[0-9]+$"), F.lit("format")))

@@ -26,8 +26,11 @@ def model_versions(runs: DataFrame) -> DataFrame:
 
 
 def metric_value(metrics_json: Column, name: str) -> Column:
-    """A metric read from a JSON object of name -> number."""
-    return F.element_at(F.from_json(metrics_json, "map<string,double>"), F.lit(name))
+    """A metric read from a JSON object of name -> number; null when the name is absent, -1 when it has no number."""
+    texts, numbers = (F.from_json(metrics_json, f"map<string,{kind}>") for kind in ("string", "double"))
+    # a NaN is read as a number only, text beside other metrics as text only
+    return F.coalesce(F.element_at(texts, F.lit(name)).try_cast("double"), F.element_at(numbers, F.lit(name)),
+                      F.when(F.map_contains_key(texts, name), F.lit(-1.0)))
 
 
 def passes(value: Column, threshold: float) -> Column:

@@ -117,45 +117,12 @@ def drift(rows: DataFrame, spec: FeatureSpec, bins: dict[str, CountBins], period
     return joined.select(period_name, "feature", distance(spec, F.col("shares"), F.col("_before")).alias("distance"))
 
 
-#: Largest threshold table turned into a literal map; a larger one is joined.
-THRESHOLD_LITERAL_ROWS = 10_000
-
-
 def resolve_thresholds(distances: DataFrame, thresholds: DataFrame, default_kinds: Sequence[str] = (SKEW,)) -> DataFrame:
     """Attach each (kind, feature)'s threshold: its own row, else the kind's default when above 0.
 
-    Only kinds in ``default_kinds`` have a default; a feature with no
-    threshold gets null and is never flagged.  A threshold table of checked
-    small size becomes a literal map inside the expression (no join); a
-    larger one is joined.
+    Only kinds in ``default_kinds`` have a default; a feature with no threshold gets null
+    and is never flagged.  A null threshold counts as absent.
     """
-    small = thresholds.select("kind", "feature", "threshold").limit(THRESHOLD_LITERAL_ROWS + 1).collect()
-    if len(small) <= THRESHOLD_LITERAL_ROWS:
-        own: dict[tuple[str, str], float] = {}
-        default: dict[str, float] = {}
-        for r in small:
-            if r.feature is None:
-                if r.kind in default_kinds:
-                    default[r.kind] = max(default.get(r.kind, r.threshold), r.threshold)
-            else:
-                key = (r.kind, r.feature)
-                own[key] = max(own.get(key, r.threshold), r.threshold)
-
-        def key_of(k) -> Column:
-            if isinstance(k, tuple):
-                return F.struct(F.lit(k[0]).alias("kind"), F.lit(k[1]).alias("feature"))
-            return F.lit(k)
-
-        def lookup(table: dict, key: Column) -> Column:
-            if not table:
-                return F.lit(None).cast("double")
-            m = F.create_map(*[x for k, v in table.items() for x in (key_of(k), F.lit(float(v)))])
-            return F.element_at(m, key)
-
-        own_t = lookup(own, F.struct(F.col("kind").alias("kind"), F.col("feature").alias("feature")))
-        default_t = lookup(default, F.col("kind"))
-        chosen = F.coalesce(own_t, F.when(default_t > 0, default_t))
-        return distances.withColumn("threshold", chosen)
     own_df = thresholds.where(F.col("feature").isNotNull()).groupBy("kind", "feature").agg(
         F.max("threshold").alias("_own"))
     default_df = (thresholds.where(F.col("feature").isNull() & F.col("kind").isin(*default_kinds))

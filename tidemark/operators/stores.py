@@ -236,7 +236,8 @@ def clean_metrics(metrics: Mapping[str, object]) -> dict[str, float]:
 
 def finite_metrics_json(metrics_json: Column) -> Column:
     """The same JSON object with every non-finite value replaced by -1 (computed in the JVM)."""
-    m = F.from_json(metrics_json, "map<string,double>")
+    texts, numbers = (F.from_json(metrics_json, f"map<string,{kind}>") for kind in ("string", "double"))
+    m = F.coalesce(F.transform_values(texts, lambda k, v: v.try_cast("double")), numbers)  # a bare NaN is read as a number only
     fixed = F.transform_values(m, lambda k, v: F.when(
         v.isNull() | F.isnan(v) | (F.abs(v) == F.lit(float("inf"))), F.lit(-1.0)).otherwise(v))
     return F.to_json(fixed)

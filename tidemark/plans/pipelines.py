@@ -112,6 +112,7 @@ def run_batch_prediction(spark: SparkSession, tables_dir: str, store: st.Predict
     partition, dropped = st.write_run(store, labels, executed_at, window_sec, model, ident, version,
                                       annotations=annotations, reads_store=False)
     part = partition.select(*BATCH_COLUMNS)
+    dropped += keyed.count() - part.count()  # repeated entities, of which the latest row was kept
     return BatchRun(part, table, int(dropped), anomalies_path, written)
 
 

@@ -22,11 +22,13 @@ from tidemark.streaming import requests as rq
 
 TRAINING = ("2025-01-01", "2025-02-01")
 
+#: Files a micro-batch takes, so that a long backlog is worked off in steps.
+FILES_PER_TRIGGER = 100
 
-def _stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+
+def _stream(spark: SparkSession, tables_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
     ensure_utc(spark)
-    schema = spark.read.parquet(table_path(tables_dir, "serving_requests")).schema
-    return rq.request_stream(spark, tables_dir, schema, glob="serving_requests.parquet")
+    return rq.table_stream(spark, table_path(tables_dir, "serving_requests"), files_per_trigger)
 
 
 def _baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -64,8 +66,8 @@ def stream_request_volume(spark: SparkSession, tables_dir: str, folder: str | No
 STREAM_REQUEST_VOLUME_SQL = """
 WITH r AS (SELECT DISTINCT * FROM serving_requests)
 SELECT time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, model_name, CAST(count(*) AS BIGINT) AS requests,
-       CAST(count(DISTINCT nullif(trim(entity_id), '')) AS BIGINT) AS entities,
-       CAST(count(*) FILTER (WHERE nullif(trim(entity_id), '') IS NULL) AS BIGINT) AS anonymous
+       CAST(count(DISTINCT nullif(entity_id, '')) AS BIGINT) AS entities,
+       CAST(count(*) FILTER (WHERE nullif(entity_id, '') IS NULL) AS BIGINT) AS anonymous
 FROM r GROUP BY ALL
 """
 

@@ -94,18 +94,11 @@ def formatted_date_extract(rows: DataFrame, base: DateLike, days: int = 1, fmt:
 
 def sql_window_extract(spark: SparkSession, template: str, base: DateLike | None = None,
                        days: int = 1, fmt: str | None = None) -> DataFrame:
-    """Run a user SQL template with ``:min_date`` and ``:max_date`` bound as parameters.
+    """Run a user's SQL with ``{min_date}`` and ``{max_date}`` replaced by the window's dates.
 
-    Quoted placeholders ``'{min_date}'`` / ``'{max_date}'`` are turned into
-    parameter markers, so values are never pasted into SQL text.  With ``fmt``
-    the bounds are text in that format, else DATE values.
+    They are replaced wherever they stand, also inside longer quoted text; all other text
+    stays as written.  Dates are ``yyyy-MM-dd`` or in the format ``fmt``.
     """
-    sql = (template.replace("'{min_date}'", ":min_date").replace("'{max_date}'", ":max_date")
-           .replace("{min_date}", ":min_date").replace("{max_date}", ":max_date"))
-    if fmt:
-        lo_s, hi_s = formatted_bounds(base or today_utc(), days, fmt)
-        args = {"min_date": lo_s, "max_date": hi_s}
-    else:
-        lo, hi = window_bounds(base, days)
-        args = {"min_date": lo.date(), "max_date": hi.date()}
-    return spark.sql(sql, args=args)
+    lo, hi = formatted_bounds(base or today_utc(), days, fmt or "yyyy-MM-dd")
+    return spark.sql(template.replace("{min_date}", lo).replace("{max_date}", hi))
+

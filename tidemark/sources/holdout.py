@@ -29,7 +29,10 @@ def _item(v: Column, i: int, kind: str) -> Column:
                 .when(t == F.lit("false"), F.lit(False))
                 .otherwise(F.lit(None).cast("boolean")))
     if kind == "count":
-        return F.try_variant_get(v, path, "double").cast("long")
+        kind_of = F.schema_of_variant(F.try_variant_get(v, path, "variant"))
+        text = F.try_variant_get(v, path, "string")
+        # integers keep all their digits; fractions are cut; booleans are no numbers
+        return F.when(kind_of != "BOOLEAN", F.coalesce(text.try_cast("decimal(38,0)").try_cast("long"), text.try_cast("double").try_cast("long")))
     raise ValueError(kind)
 
 

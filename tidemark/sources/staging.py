@@ -53,7 +53,13 @@ def typed_staging_load(spark: SparkSession, rows: DataFrame, schema: T.StructTyp
     for f in schema.fields:
         src = F.col(f.name)
         cast = src.try_cast(f.dataType)
-        lossy = src.isNotNull() & (cast.isNull() | (cast.cast(rows.schema[f.name].dataType) != src))
+        source = rows.schema[f.name].dataType
+        if isinstance(source, T.StringType) and isinstance(f.dataType, T.NumericType):
+            # "1" and "1.0" are one number: compare what the texts say
+            changed = cast.try_cast("decimal(38,18)") != src.try_cast("decimal(38,18)")
+        else:
+            changed = cast.cast(source) != src
+        lossy = src.isNotNull() & (cast.isNull() | F.coalesce(changed, F.lit(False)))
         checks.append(F.count_if(lossy).alias(f.name))
         cols.append(cast.alias(f.name))
     bad = rows.agg(*checks).first().asDict()
@@ -75,7 +81,7 @@ def export_table(spark: SparkSession, rows: DataFrame, location: str, table: str
     text_options = {"timestampFormat": TEXT_TIMESTAMP_FORMAT}
     if fmt == "csv":
         # Values are exported as stored: keep header names and surrounding white space.
-        text_options.update(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+        text_options.update(header="true", multiLine="true", escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
     writer = rows.write.mode("overwrite").format(fmt)
     if fmt in ("csv", "json"):
         writer = writer.options(**text_options)

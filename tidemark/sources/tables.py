@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 #: Tables the jobs read, one Parquet dataset each.
 TABLES = ("feature_rows", "ground_truth", "predictions", "serving_requests", "holdout_lines",
-          "training_runs", "train_metrics", "monitor_thresholds")
+          "training_runs", "train_metrics", "monitor_thresholds", "prediction_scores", "serving_responses")
 
 
 def table_path(tables_dir: str, name: str) -> str:

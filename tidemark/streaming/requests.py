@@ -27,7 +27,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.features import CountBins, FeatureSpec, melt_bins
-from tidemark.functions.keys import trimmed_key
 from tidemark.functions.sampling import keep_sample
 from tidemark.functions.scoring import LogitScorer, threshold_label
 from tidemark.operators import monitoring as mon
@@ -46,6 +45,17 @@ def request_stream(spark: SparkSession, folder: str, schema: T.StructType, glob:
     return reader.parquet(folder)
 
 
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A request table as a stream, whether ``path`` is one file or a folder of part files."""
+    schema = spark.read.parquet(path).schema
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(location).isDirectory():
+        return request_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
+    folder, _, name = path.rpartition("/")
+    return request_stream(spark, folder, schema, name, max_files_per_trigger)
+
+
 def dedup_requests(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Client retries (rows sharing a request id, equal in every column) once.
 
@@ -94,7 +104,7 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], only: DataFrame
     """
     log = spark.read.parquet(path)
     if only is not None:
-        log = log.join(F.broadcast(only), only.columns, "left_semi")
+        log = log.join(only, only.columns, "left_semi")
     cols = [c for c in log.columns if c not in (*keys, "_batch")]
     best = log.groupBy(*keys).agg(F.max_by(F.struct(*cols), F.col("_batch")).alias("_r"))
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
@@ -104,11 +114,11 @@ def score_log(stream: DataFrame, scorer: LogitScorer, versions: DataFrame, cutof
     """request_id, ts, entity_id, model_name, score, y_pred, model_version_id for each distinct request.
 
     ``versions`` (model_name, model_version_id) is a static table with one row
-    per model, so it is broadcast into the stream.
+    per model, so a join adds them.
     """
     scored = dedup_requests(stream).withColumn("score", scorer.score())
     scored = scored.withColumn("y_pred", threshold_label(F.col("score"), cutoff))
-    joined = scored.join(F.broadcast(versions), "model_name", "left")
+    joined = scored.join(versions, "model_name", "left")
     return joined.select("request_id", "ts", "entity_id", "model_name", "score", "y_pred", "model_version_id")
 
 
@@ -118,7 +128,7 @@ def hourly_volume(stream: DataFrame) -> DataFrame:
     Counting per entity first makes distinct entities a plain count at read
     time; the aggregate combines partially, so a hot entity costs one row per task.
     """
-    keyed = dedup_requests(stream).withColumn("_entity", trimmed_key(F.col("entity_id")))
+    keyed = dedup_requests(stream).withColumn("_entity", F.when(F.col("entity_id") != "", F.col("entity_id")))
     return (keyed.groupBy(F.window("ts", "1 hour").alias("w"), "model_name", "_entity")
             .agg(F.count(F.lit(1)).alias("requests"))
             .select(F.col("w.start").alias("hour_start"), "model_name", F.col("_entity").alias("entity"), "requests"))
