@@ -76,6 +76,12 @@ def test_pieces_equal_the_library_and_round_trip(docs, tokenizers):
         assert row.size == "stay"
 
 
+def test_pieces_do_not_depend_on_how_texts_are_cut(docs, tokenizers):
+    model = pieces.read_model(tokenizers)
+    small, large = (pieces.encode(F.col("text"), model, size) for size in (50, 10**9))
+    assert docs.select(small.alias("a"), large.alias("b")).filter("not a <=> b").count() == 0
+
+
 def test_decoding_equals_the_library_for_any_ids(spark, tokenizers):
     from sentencepiece import SentencePieceProcessor
 

@@ -18,6 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -75,7 +76,7 @@ class WordEncoder:
         """Whether merging ``first + second`` leaves the border between them in place."""
         known = self.allowed.get((first, second))
         if known is None:
-            if len(self.allowed) > 1_000_000:
+            if len(self.allowed) > 400_000:
                 self.allowed.clear()
             known = self.allowed[first, second] = self._border_holds(first, second)
         return known
@@ -138,12 +139,20 @@ def _encoder(model: bytes) -> WordEncoder:
     return WordEncoder(model)
 
 
-def encode(text: Column, model: bytes) -> Column:
+def _parts(texts: pa.Array, size: int) -> list[pa.Array]:
+    """Consecutive slices of about ``size`` bytes; a longer text is a slice of its own."""
+    ends = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).cumsum()
+    cuts = np.unique([0, *np.searchsorted(ends, np.arange(size, int(ends[-1]) if len(ends) else 0, size)), len(texts)])
+    return [texts.slice(a, b - a) for a, b in zip(cuts, cuts[1:])] or [texts]
+
+
+def encode(text: Column, model: bytes, part_bytes: int = 6_000_000) -> Column:
     """Array of piece ids; null for a null text, empty for an empty one.
 
-    For models that keep the text as it is and put one space before it.
+    For models that keep the text as it is and put one space before it.  ``part_bytes``
+    bounds the text whose words a task holds at once.
     """
-    def batch(texts: pa.Array) -> pa.Array:
+    def part(texts: pa.Array) -> pa.Array:
         encoder = _encoder(model)
         rows = [None if t is None else (" " + t.replace(_MARK, " ")).encode() if t else b"" for t in texts.to_pylist()]
         data = b"".join(r or b"" for r in rows)
@@ -166,6 +175,11 @@ def encode(text: Column, model: bytes) -> Column:
         empty = np.append([r is None for r in rows], False)
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32(), mask=empty), taken.flatten())
 
+    def batch(texts: pa.Array) -> pa.Array:
+        encoded = pa.concat_arrays([part(p) for p in _parts(texts, part_bytes)])
+        pa.default_memory_pool().release_unused()
+        return encoded
+
     return F.arrow_udf(batch, "array<int>")(text)
 
 
