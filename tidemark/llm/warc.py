@@ -72,13 +72,15 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str
     large = pages.filter(F.col("size") >= shared_bytes).select("id", "sha1")
     shared = large.groupBy("sha1").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     revisits = large.join(shared, "sha1").filter("id < refers_to").select("id", "sha1", "refers_to").distinct()
-    records = pages.join(revisits, ["id", "sha1"], "left").select(
-        "id", F.col("id").cast("string").alias("page"), "url", "sha1", "size", F.col("refers_to").cast("string").alias("refers_to"),
-        F.when(F.col("refers_to").isNull(), F.col("body").cast("binary")).alias("body"))
+    # A page's reference travels as a row of its own and is sorted in front of the page, so
+    # that payloads are shuffled once, for the order of the archive.
+    references = revisits.select("id", "sha1", F.col("refers_to").cast("string").alias("refers_to")).sortWithinPartitions("id", "sha1")
+    records = pages.withColumn("body", F.col("body").cast("binary")).unionByName(references, allowMissingColumns=True)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _filesystem(path)
         part, done = TaskContext.get().partitionId(), []
+        reference = {"page": None, "sha1": None}
         out, name, temporary, count, size, digest = None, "", "", 0, 0, hashlib.sha256()
 
         def close():
@@ -87,7 +89,11 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str
             done.append((f"{path}/{name}", count, size, digest.hexdigest()))
 
         for batch in batches:
-            for row in batch.select(["page", "url", "sha1", "size", "refers_to", "body"]).to_pylist():
+            for row in batch.to_pylist():
+                if row["refers_to"]:
+                    reference = row
+                    continue
+                same = (row["page"], row["sha1"]) == (reference["page"], reference["sha1"])
                 if out is None:
                     name, count, size, digest = f"pages-{part:06d}-{len(done):04d}.warc.gz", 0, 0, hashlib.sha256()
                     temporary = f"{root}/.{name}.{uuid.uuid4().hex}"
@@ -95,7 +101,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str
                     out = files.open_output_stream(temporary)
                 packer = zlib.compressobj(wbits=31)  # a gzip member of its own for each record
                 data = packer.compress(page_record(row["page"], row["url"], row["body"] or b"", row["sha1"], row["size"],
-                                                   row["refers_to"], date)) + packer.flush()
+                                                   reference["refers_to"] if same else None, date)) + packer.flush()
                 out.write(data)
                 digest.update(data)
                 count, size = count + 1, size + len(data)
@@ -106,7 +112,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str
             close()
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*done)) or [[]] * 4, _FILE)], schema=_FILE)
 
-    ordered = records.repartitionByRange("id").sortWithinPartitions("id", "sha1", "url").drop("id")
+    ordered = records.repartitionByRange("id").sortWithinPartitions("id", "sha1", F.desc_nulls_last("refers_to"), "url").select(
+        F.col("id").cast("string").alias("page"), "url", "sha1", "size", "refers_to", "body")
     return stored(ordered.mapInArrow(write, "path string, records long, bytes long, sha256 string"), "warc-manifest")
 
 
