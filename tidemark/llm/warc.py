@@ -89,7 +89,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str
             done.append((f"{path}/{name}", count, size, digest.hexdigest()))
 
         for batch in batches:
-            for row in batch.to_pylist():
+            for row in (r for at in range(0, len(batch), 200) for r in batch.slice(at, 200).to_pylist()):
                 if row["refers_to"]:
                     reference = row
                     continue
