@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.store import stored
+from tidemark.llm.store import small_batches, stored
 from tidemark.session import run_dir
 
 _SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -66,6 +66,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str
     compressed bytes.  A null payload is empty; rows without an id are always responses,
     and so are several rows with one largest id.
     """
+    small_batches(pages.sparkSession)
     body = F.coalesce(F.col(payload).cast("string"), F.lit(""))
     pages = pages.select(F.col(id_col).alias("id"), F.col(url).cast("string").alias("url"), body.alias("body"),
                          F.sha1(body.cast("binary")).alias("sha1"), F.octet_length(body).cast("long").alias("size"))
@@ -89,7 +90,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str
             done.append((f"{path}/{name}", count, size, digest.hexdigest()))
 
         for batch in batches:
-            for row in (r for at in range(0, len(batch), 200) for r in batch.slice(at, 200).to_pylist()):
+            for row in batch.to_pylist():
                 if row["refers_to"]:
                     reference = row
                     continue
@@ -157,7 +158,7 @@ def read_archive(manifest: DataFrame, payloads: bool = True, batch_bytes: int =
                         if not payloads:
                             record["payload"] = None
                         rows.append(record)
-                        size += len(record["payload"] or b"") + 200
+                        size += len(record["payload"] or b"") + 2_000  # what the other fields take as objects
                         if size >= batch_bytes:
                             yield pa.RecordBatch.from_pylist(rows, _RECORD)
                             rows, size = [], 0
