@@ -23,6 +23,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from tidemark.llm.store import small_batches
+
 _MARK = "▁"  # stands for a space inside pieces
 _NEVER = float("inf")
 
@@ -214,6 +216,7 @@ def encoded_documents(spark, tables_dir: str, tokenizer_dir: str | None = None)
 
 def with_pieces(docs: DataFrame, model: bytes, text: str = "text") -> DataFrame:
     """Add ``pieces``, ``n_pieces`` and ``round_trip`` (null for a null text) to ``docs``."""
+    small_batches(docs.sparkSession)
     encoded = docs.withColumn("pieces", encode(F.col(text), model))
     return encoded.withColumns({"n_pieces": F.when(F.col("pieces").isNotNull(), F.size("pieces")),
                                 "round_trip": decode(F.col("pieces"), model) == F.translate(F.col(text), _MARK, " ")})

@@ -147,7 +147,7 @@ def parse_archive(stream) -> Iterator[dict]:
 
 
 def read_archive(manifest: DataFrame, payloads: bool = True, batch_bytes: int = 32_000_000) -> DataFrame:
-    """The records of the files in a manifest, one file per task at a time."""
+    """The records of the files in a manifest.  Files are dealt to as many tasks as there are files."""
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
@@ -164,7 +164,8 @@ def read_archive(manifest: DataFrame, payloads: bool = True, batch_bytes: int =
                             rows, size = [], 0
                     yield pa.RecordBatch.from_pylist(rows, _RECORD)
 
-    spread = manifest.select("path").repartition(F.col("path"))
+    # a number is given because Spark would otherwise join these few short rows into one task
+    spread = manifest.select("path").repartition(max(1, manifest.count()), "path")
     return spread.mapInArrow(read, "record_id string, record_type string, target_uri string, payload_bytes long, "
                                    "payload_digest string, refers_to string, payload binary")
 
