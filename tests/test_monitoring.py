@@ -10,20 +10,27 @@ from tidemark.functions.sampling import keep_sample
 from tidemark.operators import monitoring as mon
 
 
-def _maps(spark, p, q):
-    df = spark.createDataFrame([(p, q)], "p map<string,double>, q map<string,double>")
-    return df.select(mon.linf_distance(F.col("p"), F.col("q")).alias("l"),
-                     mon.js_distance(F.col("p"), F.col("q")).alias("j")).first()
+def _distances(spark, p, q):
+    """L-infinity and Jensen-Shannon distance of two histograms given as bin -> count."""
+    def profile(counts):
+        return spark.createDataFrame([(f, b, n) for f in ("os", "pageviews") for b, n in counts.items()],
+                                     "feature string, bin string, n bigint")
+    got = {r.feature: r.distance for r in mon.compare_profiles(profile(p), profile(q), FeatureSpec()).collect()}
+    return got["os"], got["pageviews"]
 
 
 def test_distance_examples(spark):
-    r = _maps(spark, {"a": 0.5, "b": 0.5}, {"a": 0.9, "b": 0.1})
-    assert r.l == pytest.approx(0.4)
-    assert r.j == pytest.approx(0.146793, abs=1e-6)
-    same = _maps(spark, {"a": 0.3, "b": 0.7}, {"a": 0.3, "b": 0.7})
-    assert same.l == 0 and same.j == pytest.approx(0.0, abs=1e-15)
-    apart = _maps(spark, {"a": 1.0}, {"b": 1.0})
-    assert apart.l == 1.0 and apart.j == pytest.approx(1.0)
+    assert _distances(spark, {"a": 5, "b": 5}, {"a": 9, "b": 1}) == pytest.approx((0.4, 0.146793), abs=1e-6)
+    assert _distances(spark, {"a": 3, "b": 7}, {"a": 30, "b": 70}) == pytest.approx((0, 0), abs=1e-15)
+    assert _distances(spark, {"a": 1}, {"b": 1}) == pytest.approx((1, 1))
+    assert _distances(spark, {"a": 1}, {"a": 1, "b": 3}) == pytest.approx((0.75, 0.548795), abs=1e-6)
+
+
+def test_many_categories_and_a_null_group(spark):
+    base = spark.range(100_000).select(F.lit("os").alias("feature"), F.col("id").cast("string").alias("bin"), F.lit(1).cast("long").alias("n"))
+    one = spark.createDataFrame([(None, "os", "7", 4), ("x", "os", "new", 1)], "g string, feature string, bin string, n bigint")
+    got = {r.g: r.distance for r in mon.compare_profiles(one, base, FeatureSpec(), ["g"]).collect()}
+    assert got == {None: pytest.approx(1 - 1e-5), "x": 1.0}
 
 
 def test_category_normalisation(spark):

@@ -1,10 +1,9 @@
 """Feature profiles, skew and drift distances, thresholds and anomalies.
 
-A profile is a histogram per feature: ``(groups..., feature, bin, n)``.  For
-comparison each (group, feature) histogram is folded into one map of bin ->
-share; two maps are then compared with higher-order functions over the union
-of their bins.  The maps are small (one entry per bin), the only join is an
-equi-join on the feature (and group) keys, and nothing pairs rows.
+A profile is a histogram per feature: ``(groups..., feature, bin, n)``.  Two profiles
+are compared bin by bin: their shares are stacked, summed per bin, and the bins' terms
+are aggregated per feature.  Every step is an aggregate or an equi-join, so a feature
+may have any number of categories.
 
 Distances:
 
@@ -15,6 +14,8 @@ Distances:
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,58 +38,46 @@ def histogram(rows: DataFrame, spec: FeatureSpec, bins: dict[str, CountBins],
     return melted.groupBy(*group, "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
 
 
-def share_maps(hist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """by..., feature, rows, shares (map bin -> n / rows)."""
-    g = hist.groupBy(*by, "feature").agg(
-        F.sum("n").alias("rows"),
-        F.map_from_entries(F.collect_list(F.struct("bin", "n"))).alias("counts"))
-    return g.select(*by, "feature", "rows",
-                    F.transform_values("counts", lambda k, v: v / F.col("rows")).alias("shares"))
+def shares(hist: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """by..., feature, bin, rows (of the whole histogram), share (n / rows)."""
+    keys = [*by, "feature"]
+    totals = hist.groupBy(*[F.col(k).alias(f"_{k}") for k in keys]).agg(F.sum("n").alias("rows"))
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+    return hist.join(totals, same).select(*keys, "bin", "rows", (F.col("n") / F.col("rows")).alias("share"))
 
 
-def _share(m: Column, k: Column) -> Column:
-    return F.coalesce(F.element_at(m, k), F.lit(0.0))
+def _js_term(p: Column, q: Column) -> Column:
+    """One bin's part of the Jensen-Shannon divergence, base 2; zero shares add 0."""
+    half = lambda a: F.when(a > 0, 0.5 * a * F.log2(2 * a / (p + q))).otherwise(0.0)
+    return half(p) + half(q)
 
 
-def linf_distance(p: Column, q: Column) -> Column:
-    """Largest |p - q| over the union of both maps' bins."""
-    keys = F.array_union(F.map_keys(p), F.map_keys(q))
-    return F.coalesce(F.array_max(F.transform(keys, lambda k: F.abs(_share(p, k) - _share(q, k)))), F.lit(0.0))
+def share_distances(target: DataFrame, baseline: DataFrame, spec: FeatureSpec, by: Sequence[str] = ()) -> DataFrame:
+    """by..., feature, rows, distance of the target's shares from the baseline's.
 
-
-def _kl_term(a: Column, m: Column) -> Column:
-    return F.when(a > 0, a * F.log2(a / m)).otherwise(F.lit(0.0))
-
-
-def js_distance(p: Column, q: Column) -> Column:
-    """Jensen-Shannon divergence, base 2, of two share maps; zero shares add 0."""
-    keys = F.array_union(F.map_keys(p), F.map_keys(q))
-
-    def add(acc: Column, k: Column) -> Column:
-        a, b = _share(p, k), _share(q, k)
-        m = (a + b) / F.lit(2.0)
-        return acc + F.lit(0.5) * _kl_term(a, m) + F.lit(0.5) * _kl_term(b, m)
-
-    return F.aggregate(keys, F.lit(0.0), add)
-
-
-def distance(spec: FeatureSpec, p: Column, q: Column) -> Column:
-    """L-infinity for categorical features, Jensen-Shannon for counts, by the feature column."""
-    is_num = F.col("feature").isin(*spec.numeric) if spec.numeric else F.lit(False)
-    return F.when(is_num, js_distance(p, q)).otherwise(linf_distance(p, q))
+    The baseline has a row for every bin that each target group is to be compared with,
+    under the same group columns.  The distance is L-infinity for categorical features and
+    Jensen-Shannon for counts.  Groups without target rows are left out.
+    """
+    zero = F.lit(0.0)
+    p = target.select(*by, "feature", "bin", "rows", F.col("share").alias("p"), zero.alias("q"))
+    q = baseline.select(*by, "feature", "bin", F.lit(None).cast("long").alias("rows"), zero.alias("p"), F.col("share").alias("q"))
+    bins = p.unionByName(q).groupBy(*by, "feature", "bin").agg(F.max("rows").alias("rows"), F.sum("p").alias("p"), F.sum("q").alias("q"))
+    numeric = F.col("feature").isin(*spec.numeric) if spec.numeric else F.lit(False)
+    return bins.groupBy(*by, "feature").agg(
+        F.max("rows").alias("rows"), F.max(F.abs(F.col("p") - F.col("q"))).alias("_largest"),
+        F.sum(_js_term(F.col("p"), F.col("q"))).alias("_divergence")).where("rows IS NOT NULL").select(
+        *by, "feature", "rows", F.when(numeric, F.col("_divergence")).otherwise(F.col("_largest")).alias("distance"))
 
 
 def compare_profiles(target: DataFrame, baseline: DataFrame, spec: FeatureSpec,
                      by: Sequence[str] = ()) -> DataFrame:
-    """by..., feature, distance: each target group's histograms against the baseline's.
+    """by..., feature, rows, distance: each target group's histograms against the baseline's.
 
     ``target`` and ``baseline`` are histograms; the baseline has no group columns.
     """
-    t = share_maps(target, by)
-    b = share_maps(baseline).select("feature", F.col("shares").alias("base"))
-    joined = t.join(b, "feature", "left").withColumn(
-        "base", F.coalesce(F.col("base"), F.create_map().cast("map<string,double>")))
-    return joined.select(*by, "feature", "rows", distance(spec, F.col("shares"), F.col("base")).alias("distance"))
+    groups = target.select(*by, "feature").distinct()
+    return share_distances(shares(target, by), groups.join(shares(baseline), "feature"), spec, by)
 
 
 def skew(baseline_rows: DataFrame, target_rows: DataFrame, spec: FeatureSpec,
@@ -108,13 +97,14 @@ def drift(rows: DataFrame, spec: FeatureSpec, bins: dict[str, CountBins], period
     first period has no predecessor and gives no row.
     """
     hist = histogram(rows.withColumn(period_name, period), spec, bins, by=[period_name])
-    maps = share_maps(hist, [period_name])
-    periods = maps.select(period_name).distinct()
-    prev = periods.withColumn("_prev", F.lag(period_name).over(Window.orderBy(period_name)))
-    cur = maps.join(prev, period_name)
-    before = maps.select(F.col(period_name).alias("_prev"), "feature", F.col("shares").alias("_before"))
-    joined = cur.join(before, ["_prev", "feature"])
-    return joined.select(period_name, "feature", distance(spec, F.col("shares"), F.col("_before")).alias("distance"))
+    current = shares(hist, [period_name])
+    periods = hist.select(period_name).distinct()
+    following = periods.select(F.col(period_name).alias("_previous"), F.lead(period_name).over(
+        Window.orderBy(period_name)).alias("_next")).where("_previous IS NOT NULL AND _next IS NOT NULL")
+    before = current.join(following, F.col(period_name) == F.col("_previous")).select(
+        F.col("_next").alias(period_name), "feature", "bin", "share")
+    later = current.join(following.select(F.col("_next").alias(period_name)), period_name, "left_semi")
+    return share_distances(later, before, spec, [period_name]).select(period_name, "feature", "distance")
 
 
 def resolve_thresholds(distances: DataFrame, thresholds: DataFrame, default_kinds: Sequence[str] = (SKEW,)) -> DataFrame:

@@ -93,8 +93,7 @@ def stream_skew_monitor(spark: SparkSession, tables_dir: str, folder: str | None
     train = _baseline(spark, tables_dir)
     bins = mon.fit_bins(train, DEFAULT_SPEC)
     base_path = f"{out}/baseline"
-    (mon.share_maps(mon.histogram(train, DEFAULT_SPEC, bins))
-     .select("feature", F.col("shares").alias("base")).write.mode("overwrite").parquet(base_path))
+    mon.histogram(train, DEFAULT_SPEC, bins).write.mode("overwrite").parquet(base_path)
     thresholds = read_table(spark, tables_dir, "monitor_thresholds")
     hist_log, dist_log = f"{out}/histograms", f"{out}/distances"
 

@@ -154,14 +154,10 @@ def daily_histograms(stream: DataFrame, spec: FeatureSpec, bins: dict[str, Count
             .select(F.col("w.start").alias("window_start"), *by, "feature", "bin", "n"))
 
 
-def skew_from_histograms(hist: DataFrame, baseline_maps: DataFrame, spec: FeatureSpec,
+def skew_from_histograms(hist: DataFrame, baseline: DataFrame, spec: FeatureSpec,
                          thresholds: DataFrame) -> DataFrame:
-    """window_start, feature, distance, threshold, anomaly from daily histograms and the baseline."""
-    maps = mon.share_maps(hist, ["window_start"])
-    joined = maps.join(baseline_maps, "feature", "left").withColumn(
-        "base", F.coalesce(F.col("base"), F.create_map().cast("map<string,double>")))
-    d = joined.select("window_start", F.lit(mon.SKEW).alias("kind"), "feature",
-                      mon.distance(spec, F.col("shares"), F.col("base")).alias("distance"))
+    """window_start, feature, distance, threshold, anomaly from daily histograms and the baseline's."""
+    d = mon.compare_profiles(hist, baseline, spec, ["window_start"]).withColumn("kind", F.lit(mon.SKEW))
     resolved = mon.resolve_thresholds(d, thresholds)
     return resolved.select("window_start", "feature", "distance", "threshold",
                            F.coalesce(F.col("distance") > F.col("threshold"), F.lit(False)).alias("anomaly"))
