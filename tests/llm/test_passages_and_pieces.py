@@ -123,6 +123,18 @@ def test_notices_with_typing_errors():
     assert find("") == (0, [], [])
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under CC BY-NC 4.0", ["cc-by-nc"]), ("Licenced undr CC BY-NC", ["cc-by-nc"]),
+    ("Licensed under CC BY 4.0", []), ("Licensed under CC BY-SA 4.0", []), ("Licensed under CC BY-ND", []),
+    ("Licensed under the Apache License, Version 2.0", ["apache-2.0"]), ("licensed under the Apache Licence version 2 (the", ["apache-2.0"]),
+    ("Licensed under the Apache License, Version 1.1", []),
+    ("under the terms of the GNU Lesser General Public Licence", ["lgpl"]),
+    ("under the terms of the GNU Library General Public License", ["lgpl"]),
+    ("under the terms of the GNU Affero General Public License", [])])
+def test_notices_of_related_licences(text, labels):
+    assert [m["label"] for m in notices.find_in_text(text.encode(), {}, notices.NOTICES, 10)[2]] == labels
+
+
 def test_text_signals_by_hand():
     got = dict(zip(quality.SIGNALS, quality.text_signals("é b c\né b c\n\n\nx# é b".encode())))
     assert (got["n_words"], got["word_chars"], got["n_symbols"], got["n_dup_lines"], got["n_repeat_words"]) == (9, 10, 1, 1, 6)

@@ -3,7 +3,8 @@
 A notice of length m may differ from its standard wording by k = m // ``letters_per_edit``
 inserted, dropped or changed characters.  Cut into k + 1 pieces, any such copy still
 holds one piece unchanged, so plain searches for the pieces find every candidate place;
-bounded-error matching of the whole notice then decides and gives the span.
+bounded-error matching of the whole notice then decides and gives the span.  Words in
+square brackets tell a licence from its relatives and must stand there without an error.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 
 #: Wording of short licence notices (lower case, words joined by one space), and their labels.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "licensed under the apache license version [2] 0": "apache-2.0",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
     "redistribution and use in source and binary forms": "bsd",
     "subject to the terms of the mozilla public license": "mpl",
-    "under the terms of the gnu lesser general public license": "lgpl",
+    "under the terms of the gnu [lesser] general public license": "lgpl",
+    "under the terms of the gnu [library] general public license": "lgpl",
     "licensed under the gnu general public license": "gpl",
-    "licensed under cc by nc": "cc-by-nc",
+    "licensed under cc by [nc]": "cc-by-nc",
     "creative commons attribution": "cc-by",
     "all rights reserved": "reserved",
     "released into the public domain": "public-domain",
@@ -50,12 +52,16 @@ def _found(text: bytes, part: bytes):
 
 
 @lru_cache(maxsize=1000)
-def _search(notice: bytes, letters_per_edit: int) -> tuple[int, list[tuple[int, bytes]], regex.Pattern]:
-    """Edits allowed, the (offset, piece) seeds, and the pattern that tolerates the edits."""
+def _search(marked: str, letters_per_edit: int) -> tuple[bytes, int, list[tuple[int, bytes]], regex.Pattern]:
+    """The plain notice, edits allowed, the (offset, piece) seeds, and the pattern that tolerates the edits."""
+    notice = marked.replace("[", "").replace("]", "").encode()
     edits = len(notice) // letters_per_edit
     cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
     seeds = [(a, notice[a:b]) for a, b in zip(cuts, cuts[1:])]
-    return edits, seeds, regex.compile(b"(?b)(?:%b){e<=%d}" % (regex.escape(notice), edits))
+    parts = regex.split(rb" ?\[(.*?)\]", marked.encode())  # every second one is exact
+    pattern = b"".join(b" %b(?![^ ])" % regex.escape(part) if i % 2 else b"(?:%b){e<=%d}" % (regex.escape(part), edits)
+                       for i, part in enumerate(parts) if part)
+    return notice, edits, seeds, regex.compile(b"(?b)" + pattern)
 
 
 def find_in_text(text: bytes, phrases: dict[str, str], notices: dict[str, str],
@@ -66,16 +72,15 @@ def find_in_text(text: bytes, phrases: dict[str, str], notices: dict[str, str],
     places = [{"label": label, "word": plain.count(b" ", 0, at)}
               for phrase, label in phrases.items() for at in _found(plain, b" %b " % phrase.encode())]
     matches = []
-    for notice, label in notices.items():
-        notice = notice.encode()
-        edits, seeds, pattern = _search(notice, letters_per_edit)
+    for marked, label in notices.items():
+        notice, edits, seeds, pattern = _search(marked, letters_per_edit)
         starts = sorted({max(0, at - offset - edits) for offset, seed in seeds for at in _found(plain, seed)})
         done = 0  # notices do not overlap themselves
         for start in starts:
             if start + edits < done:
                 continue
             hit = pattern.search(plain, max(start, done), start + len(notice) + 3 * edits)
-            if hit:
+            if hit and sum(hit.fuzzy_counts) <= edits:
                 done = hit.end()
                 changed = sum(hit.fuzzy_counts)
                 first = plain.count(b" ", 0, hit.start() + 1) - (plain[hit.start()] != 32)
