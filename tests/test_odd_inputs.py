@@ -70,6 +70,13 @@ def test_streams_read_a_table_of_part_files(spark, sf001):
         assert got.count() == requests.select("request_id").distinct().count()
 
 
+def test_streams_keep_all_rows_of_many_files_that_span_all_dates(spark, sf001):
+    folder = run_dir(spark, "parts")
+    requests = spark.read.parquet(os.path.join(sf001, "serving_requests.parquet"))
+    requests.repartition(2 * streams.FILES_PER_TRIGGER + 20).write.parquet(f"{folder}/serving_requests.parquet")
+    assert_same(streams.stream_dedup_requests(spark, folder), sf001, streams.STREAM_DEDUP_REQUESTS_SQL)
+
+
 def test_batch_run_reports_repeated_entities(spark, sf001):
     run = pipelines.run_batch_prediction(spark, sf001, store_copy(spark, sf001))
     keyed = spark.read.parquet(os.path.join(sf001, "feature_rows.parquet")).where(

@@ -7,6 +7,8 @@ returns its final result read back from the sink.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,9 +28,9 @@ TRAINING = ("2025-01-01", "2025-02-01")
 FILES_PER_TRIGGER = 100
 
 
-def _stream(spark: SparkSession, tables_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+def _streams(spark: SparkSession, tables_dir: str, out: str) -> Iterator[DataFrame]:
     ensure_utc(spark)
-    return rq.table_stream(spark, table_path(tables_dir, "serving_requests"), files_per_trigger)
+    return rq.table_streams(spark, table_path(tables_dir, "serving_requests"), f"{out}/ordered", FILES_PER_TRIGGER)
 
 
 def _baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +40,8 @@ def _baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_dedup_requests(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Every distinct request once, written as files by a checkpointed stream."""
     out = folder or run_dir(spark, "streams/dedup")
-    rq.run_to_end(rq.write_files(rq.dedup_requests(_stream(spark, tables_dir)), f"{out}/data", f"{out}/checkpoint"))
+    for requests in _streams(spark, tables_dir, out):
+        rq.run_to_end(rq.write_files(rq.dedup_requests(requests), f"{out}/data", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/data")
 
 
@@ -49,16 +52,17 @@ def stream_score_log(spark: SparkSession, tables_dir: str, folder: str | None =
     """The scoring log: each distinct request scored by its model's default version."""
     out = folder or run_dir(spark, "streams/score_log")
     versions = mdl.default_versions(read_table(spark, tables_dir, "training_runs"))
-    logged = rq.score_log(_stream(spark, tables_dir), STANDARD_SCORER, versions)
-    rq.run_to_end(rq.write_files(logged, f"{out}/data", f"{out}/checkpoint"))
+    for requests in _streams(spark, tables_dir, out):
+        logged = rq.score_log(requests, STANDARD_SCORER, versions)
+        rq.run_to_end(rq.write_files(logged, f"{out}/data", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/data")
 
 
 def stream_request_volume(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """Requests, distinct entities and anonymous requests per hour and model."""
     out = folder or run_dir(spark, "streams/volume")
-    per_entity = rq.hourly_volume(_stream(spark, tables_dir))
-    rq.run_to_end(rq.write_changelog(per_entity, f"{out}/changelog", f"{out}/checkpoint"))
+    for requests in _streams(spark, tables_dir, out):
+        rq.run_to_end(rq.write_changelog(rq.hourly_volume(requests), f"{out}/changelog", f"{out}/checkpoint"))
     current = rq.latest(spark, f"{out}/changelog", ["hour_start", "model_name", "entity"])
     return rq.volume_report(current)
 
@@ -76,8 +80,9 @@ def stream_request_histograms(spark: SparkSession, tables_dir: str, folder: str
     """Daily histograms of every feature per model, maintained by the stream."""
     out = folder or run_dir(spark, "streams/histograms")
     bins = mon.fit_bins(_baseline(spark, tables_dir), DEFAULT_SPEC)
-    hist = rq.daily_histograms(_stream(spark, tables_dir), DEFAULT_SPEC, bins)
-    rq.run_to_end(rq.write_changelog(hist, f"{out}/changelog", f"{out}/checkpoint"))
+    for requests in _streams(spark, tables_dir, out):
+        hist = rq.daily_histograms(requests, DEFAULT_SPEC, bins)
+        rq.run_to_end(rq.write_changelog(hist, f"{out}/changelog", f"{out}/checkpoint"))
     current = rq.latest(spark, f"{out}/changelog", ["window_start", "model_name", "feature", "bin"])
     return current.select(F.to_date("window_start").alias("day"), "model_name", "feature", "bin", "n")
 
@@ -105,8 +110,9 @@ def stream_skew_monitor(spark: SparkSession, tables_dir: str, folder: str | None
         d.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
             f"{dist_log}/_batch={int(batch_id)}")
 
-    hist = rq.daily_histograms(_stream(spark, tables_dir), DEFAULT_SPEC, bins, by=(), sample=(seed, sample_rate))
-    rq.run_to_end(rq.write_changelog(hist, hist_log, f"{out}/checkpoint", then=distances))
+    for requests in _streams(spark, tables_dir, out):
+        hist = rq.daily_histograms(requests, DEFAULT_SPEC, bins, by=(), sample=(seed, sample_rate))
+        rq.run_to_end(rq.write_changelog(hist, hist_log, f"{out}/checkpoint", then=distances))
     return rq.latest(spark, dist_log, ["window_start", "feature"]).select(
         "window_start", "feature", "distance", "threshold", "anomaly")
 

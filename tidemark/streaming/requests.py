@@ -19,7 +19,8 @@ Sinks:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,6 +57,29 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return request_stream(spark, folder, schema, name, max_files_per_trigger)
 
 
+def table_streams(spark: SparkSession, path: str, folder: str, files_per_step: int) -> Iterator[DataFrame]:
+    """A request table as streams to run to their end one after another on one checkpoint.
+
+    Up to ``files_per_step`` files are one micro-batch, in which nothing is late.  With more,
+    the watermark moves between batches while any file may hold requests of any time.  The
+    requests are then first written to ``folder`` by ``ts``, and each stream takes the next
+    stretch of time, so none is dropped as late.
+    """
+    requests = spark.read.parquet(path)
+    files = len(requests.inputFiles())
+    if files <= files_per_step or requests.isEmpty():
+        yield table_stream(spark, path, files_per_step)
+        return
+    ordered = f"{folder}/{uuid.uuid4().hex[:12]}"
+    (requests.repartitionByRange(files, "ts", "request_id")
+     .withColumn("_step", F.floor(F.spark_partition_id() / files_per_step).cast("int"))
+     .write.partitionBy("_step").parquet(ordered))
+    steps = spark.read.parquet(ordered).select("_step").distinct().collect()
+    for step in sorted(row["_step"] for row in steps):
+        # a pattern, because a restarted query may first repeat a batch of another folder's files
+        yield request_stream(spark, f"{ordered}/_step={{{step}}}", requests.schema, max_files_per_trigger=files_per_step)
+
+
 def dedup_requests(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
     """Client retries (rows sharing a request id, equal in every column) once.
 
