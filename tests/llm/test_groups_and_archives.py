@@ -127,6 +127,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert private.pseudonymize(docs, "other").filter("doc_id = 0").first().text != rows[0].text
 
 
+def test_cards_beside_other_numbers(spark):
+    # well-known test numbers of card makers; the texts around them are made up for the test
+    visa, amex = "4111 1111 1111 1111", "3782 822463 10005"
+    plan = lambda texts: private.pseudonymize(spark.createDataFrame(list(enumerate(texts)), "id int, text string"), "k", replaced="n").orderBy("id")
+    new_visa, new_amex = (r.text for r in plan([visa, amex]).collect())
+    assert new_visa != visa and new_amex != amex
+    cases = ["{v} 12/27", "{v} 123", "{v}-123", "12 {v}", "2027 {v}", "5551234567 {v}", "{v} 2027 12", "no {v} 12a", "{v} {v}", "{a} {v} 7", "5 6 7 {a}",
+             "{v} 10.0.0.999", "1234 5678 9012 3456 78", "7 " * 3000 + "{v}", "1" * 50_000]
+    for case, row in zip(cases, plan([c.format(v=visa, a=amex) for c in cases]).collect()):
+        assert (row.text, row.n) == (case.format(v=new_visa, a=new_amex), case.count("{")), case[:40]
+    kept = plan([f"{visa} 2024-02-03", f"{visa} 10.0.0.1", f"{visa} 12@example.org"]).collect()
+    assert all(r.n == 2 and r.text.startswith(new_visa + " ") for r in kept)
+
+
 def test_permutation_never_merges_values(spark):
     size = [F.lit(n).cast("long") for n in (13, 9)]
     pairs = spark.range(13 * 9).select(private.permuted(F.floor(F.col("id") / 9), F.pmod("id", F.lit(9)), *size, F.lit("k"), "t").alias("p"))

@@ -22,8 +22,11 @@ FORMATS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]?\d{4}(?!\d)",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-])",
 }
+#: Numbers in a row, of which some may be the parts of cards; values of other formats end the row.
+_NUMBERS = r"\d++(?:-\d++)*+(?![\w-])"
+FORMATS["card"] = (r"(?<![\w.-])(?=\d(?:[ -]?\d){12})(?!\d{20})" + _NUMBERS
+                   + rf"(?: (?!{FORMATS['email']}|{FORMATS['address']}|{FORMATS['date']}){_NUMBERS})*+")
 
 _ANY = "|".join(FORMATS.values())
 _FIRST_DAY, _DAYS = "1900-01-01", (270, 271)  # 73,170 days, up to May 2100
@@ -86,7 +89,56 @@ def _card(value: Column, key: Column) -> Column:
     number = _permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
     with_check = _let(number, lambda n: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(n, c.cast("string"))),
                                                  _luhn)[0])
-    return F.when(_luhn(digits), _let(with_check, lambda d: _filled(value, d))).otherwise(value)
+    return _let(with_check, lambda d: _filled(value, d))
+
+
+def _card_places(groups: Column) -> Column:
+    """First group and number of groups of each card in a row of digit groups.
+
+    A card has 13 to 19 digits that pass the Luhn check, and begins and ends with a group.
+    The whole row is tried first.  Other runs may pass by chance: one of a usual form (16
+    digits, or 15 that begin with 34 or 37) goes before those that overlap it, then the longest.
+    """
+    digits = lambda at, n: _digits(F.array_join(F.slice(groups, at, n), ""))
+    passes = lambda d: F.length(d).between(13, 19) & _luhn(d)
+    last = F.size(groups)
+
+    def runs(at: Column) -> Column:
+        sized = F.transform(F.sequence(F.lit(1), F.least(F.lit(19), last - at + 1)),
+                            lambda n: F.struct(n.alias("n"), digits(at, n).alias("digits")))
+        return F.transform(F.filter(sized, lambda r: passes(r["digits"])),
+                           lambda r: F.struct(r["digits"].rlike("^([0-9]{16}|3[47][0-9]{13})$").alias("usual"), r["n"].alias("n")))
+
+    def chosen(found: Column) -> Column:
+        def step(state: Column, at: Column) -> Column:
+            free = F.filter(found[at - 1], lambda r: r["usual"] | ~F.exists(
+                F.flatten(F.slice(found, at + 1, r["n"] - 1)), lambda other: other["usual"]))
+            return F.when(at < state["next"], state).otherwise(_let(F.array_max(free)["n"], lambda n: F.when(n.isNull(), state).otherwise(
+                F.struct((at + n).alias("next"), F.concat(state["places"], F.array(F.struct(at.alias("at"), n.alias("n")))).alias("places")))))
+
+        none = F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<at:int,n:int>>").alias("places"))
+        return F.aggregate(F.sequence(F.lit(1), last), none, step)["places"]
+
+    whole = F.array(F.struct(F.lit(1).alias("at"), last.alias("n")))
+    return F.when(passes(digits(F.lit(1), last)), whole).otherwise(_let(F.transform(F.sequence(F.lit(1), last), runs), chosen))
+
+
+def _cards(value: Column, key: Column) -> Column:
+    """The row of numbers with every card replaced, and how many cards changed."""
+    def replaced(groups: Column) -> Column:
+        text = lambda at, n: F.array_join(F.slice(groups, at, n), "")
+
+        def joined(places: Column) -> Column:
+            ends = F.concat(F.array(F.lit(1)), F.transform(places, lambda p: p["at"] + p["n"]))
+            cards = F.transform(places, lambda p: _let(text(p["at"], p["n"]), lambda old: F.struct(old.alias("old"), _card(old, key).alias("new"))))
+            return _let(cards, lambda c: F.struct(
+                F.concat(F.array_join(F.transform(places, lambda p, i: F.concat(text(ends[i], p["at"] - ends[i]), c[i]["new"])), ""),
+                         text(F.element_at(ends, -1), F.size(groups))).alias("new"),
+                F.size(F.filter(c, lambda x: x["old"] != x["new"])).alias("n")))
+
+        return _let(_card_places(groups), joined)
+
+    return _let(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), replaced)
 
 
 def _phone(value: Column, key: Column) -> Column:
@@ -126,13 +178,17 @@ def _secret(value: Column, key: Column) -> Column:
 
 
 def pseudonym(value: Column, key: Column) -> Column:
-    """Pseudonym of one found value; a value that fails its format's validation stays as it is."""
-    return (F.when(value.contains("@"), _email(value, key))
+    """Struct of what replaces one found value (``new``) and the number of values changed in it (``n``).
+
+    A value that fails its format's validation stays as it is.
+    """
+    one = (F.when(value.contains("@"), _email(value, key))
             .when(value.startswith("+"), _phone(value, key))
             .when(value.rlike(r"^\d{1,3}\."), _address(value, key))
             .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, key))
-            .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), _secret(value, key))
-            .otherwise(_card(value, key)))
+            .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), _secret(value, key)))
+    changed = lambda new: F.struct(new.alias("new"), (new != value).cast("int").alias("n"))
+    return _let(one, lambda new: F.when(new.isNull(), _cards(value, key)).otherwise(changed(new)))
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", replaced: str | None = None) -> DataFrame:
@@ -146,14 +202,14 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", replaced: str |
     secret = F.lit(key)
     whole = F.col(text)
     changes = F.transform(F.regexp_extract_all(whole, F.lit(_ANY), F.lit(0)),
-                          lambda value: F.struct(value.alias("old"), pseudonym(value, secret).alias("new")))
+                          lambda value: pseudonym(value, secret))
     changes = F.when(whole.rlike("[0-9@]"), changes)  # every format has a digit or an @
     found = docs.withColumn("_changes", changes)
     gaps = F.split(whole, _ANY, -1)
     rebuilt = F.array_join(F.zip_with(gaps, F.col("_changes.new"), lambda gap, new: F.concat(gap, F.coalesce(new, F.lit("")))), "")
     columns = {text: F.when(F.size("_changes") > 0, rebuilt).otherwise(whole)}
     if replaced:
-        columns[replaced] = F.coalesce(F.size(F.filter("_changes", lambda c: c["old"] != c["new"])), F.lit(0)).cast("long")
+        columns[replaced] = F.coalesce(F.aggregate("_changes.n", F.lit(0), lambda a, n: a + n), F.lit(0)).cast("long")
     return found.withColumns(columns).drop("_changes")
 
 
