@@ -164,6 +164,17 @@ def test_benchmark_items_are_found_exact_and_reworded(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == expected
 
 
+def test_reworded_item_in_a_third_of_the_documents_is_found(spark):
+    rng = random.Random(4)
+    word = lambda: "".join(rng.choices("abcdefghijk", k=5))
+    item = [word() for _ in range(25)]
+    copy = " ".join(w for k, w in enumerate(item) if k not in (2, 7, 11, 16))
+    docs = [(i, " ".join([word() for _ in range(60)] + [copy] * (i % 3 == 0) + [word() for _ in range(40)])) for i in range(60)]
+    found = contamination.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"),
+                                            spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r.doc_id for r in found.collect()} == set(range(0, 60, 3))
+
+
 def test_common_subsequence_equals_the_table():
     rng = random.Random(4)
     for _ in range(200):
