@@ -70,11 +70,22 @@ def test_streams_read_a_table_of_part_files(spark, sf001):
         assert got.count() == requests.select("request_id").distinct().count()
 
 
-def test_streams_keep_all_rows_of_many_files_that_span_all_dates(spark, sf001):
-    folder = run_dir(spark, "parts")
+def test_streams_read_only_new_files_and_lose_no_old_rows(spark, sf001, monkeypatch):
+    """Files that span all dates, worked off in several steps, then one more file."""
+    monkeypatch.setattr(streams, "FILES_PER_STEP", 3)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    folder, out = run_dir(spark, "parts"), run_dir(spark, "parts-out")
     requests = spark.read.parquet(os.path.join(sf001, "serving_requests.parquet"))
-    requests.repartition(2 * streams.FILES_PER_TRIGGER + 20).write.parquet(f"{folder}/serving_requests.parquet")
-    assert_same(streams.stream_dedup_requests(spark, folder), sf001, streams.STREAM_DEDUP_REQUESTS_SQL)
+    last = F.col("ts") >= "2025-03-30"
+    try:
+        requests.where(~last).repartition(150).write.parquet(f"{folder}/serving_requests.parquet")
+        streams.stream_dedup_requests(spark, folder, out)
+        requests.where(last).coalesce(1).write.mode("append").parquet(f"{folder}/serving_requests.parquet")
+        assert_same(streams.stream_dedup_requests(spark, folder, out), sf001, streams.STREAM_DEDUP_REQUESTS_SQL)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    sorted_rows = [spark.read.parquet(f"{out}/backlog/0/sorted/batch={n:09d}").count() for n in range(2)]
+    assert sorted_rows == [requests.where(~last).count(), requests.where(last).count()]
 
 
 def test_batch_run_reports_repeated_entities(spark, sf001):

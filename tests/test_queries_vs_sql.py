@@ -71,6 +71,8 @@ CASES = {
     "rerun_partition_replace": (pp.rerun_partition_replace, pp.RERUN_PARTITION_REPLACE_SQL),
     "holdout_gate_and_record": (pp.holdout_gate_and_record, pp.HOLDOUT_GATE_AND_RECORD_SQL),
     "stream_skew_monitor": (pstr.stream_skew_monitor, pstr.STREAM_SKEW_MONITOR_SQL),
+    "stream_served_log": (pstr.stream_served_log, pstr.STREAM_SERVED_LOG_SQL),
+    "served_score_check": (pstr.served_score_check, pstr.SERVED_SCORE_CHECK_SQL),
     "attribution_skew": (pm.attribution_skew, pm.ATTRIBUTION_SKEW_SQL),
     "request_latency_report": (pm.request_latency_report, pm.REQUEST_LATENCY_REPORT_SQL),
     "truth_arrival_lag": (pm.truth_arrival_lag, pm.TRUTH_ARRIVAL_LAG_SQL),

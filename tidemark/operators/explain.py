@@ -139,14 +139,18 @@ def max_explanation(explained: DataFrame, key: str = "entity_id", column: str =
     return explained.groupBy(key).agg(F.max(column).alias(column))
 
 
+def shares_of_sums(sums: DataFrame, features: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+    """by..., feature, share: a feature's column divided by the sum of all features' columns (0 when all are 0)."""
+    value = lambda f: F.coalesce(F.col(f), F.lit(0.0))
+    total = sum(map(value, features), F.lit(0.0))
+    return sums.select(*by, F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.coalesce(F.try_divide(value(f), total), F.lit(0.0)).alias("share"))
+        for f in features])))
+
+
 def attribution_shares(frame: DataFrame, phi: Mapping[str, Column], features: Sequence[str]) -> DataFrame:
     """feature, share: a feature's mean |phi| divided by the sum of those means (0 when all are 0)."""
-    means = frame.agg(*[F.avg(F.abs(phi[f])).alias(f) for f in features])
-    total = sum((F.coalesce(F.col(f), F.lit(0.0)) for f in features), F.lit(0.0))
-    return means.select(F.inline(F.array(*[
-        F.struct(F.lit(f).alias("feature"),
-                 F.coalesce(F.try_divide(F.coalesce(F.col(f), F.lit(0.0)), total), F.lit(0.0)).alias("share"))
-        for f in features])))
+    return shares_of_sums(frame.agg(*[F.avg(F.abs(phi[f])).alias(f) for f in features]), features)
 
 
 def attribution_skew(train: DataFrame, scoring: DataFrame, scorer: LogitScorer,

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.keys import key_as_text
 from tidemark.functions.metrics import METRICS, evaluate
+from tidemark.functions.scoring import DEFAULT_CUTOFF, threshold_label
 from tidemark.operators.evaluation import first_truth_within, interval_end_micros, micros
 from tidemark.sources.extract import DateLike, ts_lit
 
@@ -93,3 +94,19 @@ def version_comparison(judged: DataFrame, old: str, new: str, cutoff: float = 0.
         for name, v in (("old", old), ("new", new))]
     return sides[0].join(sides[1], "metric").join(days, F.col("days") > 0).select(
         "metric", "days", "old_rows", "new_rows", "old_value", "new_value", (F.col("new_value") - F.col("old_value")).alias("delta"))
+
+
+def score_differences(served: DataFrame, logged: DataFrame, cutoff: float = DEFAULT_CUTOFF) -> DataFrame:
+    """Per (day of ts, model_name, served_version): requests, mean and largest difference, and changed labels.
+
+    ``served`` is the log of requests with their answers, ``logged`` has the score that each
+    ``request_id`` should have got.  Requests without an answer have a null version and no
+    differences; a served NaN counts as 0.
+    """
+    score = F.nanvl(F.col("score"), F.lit(0.0))
+    off = F.abs(score - F.col("_logged"))
+    changed = threshold_label(score, cutoff) != threshold_label(F.col("_logged"), cutoff)
+    joined = served.join(logged.select("request_id", F.col("score").alias("_logged")), "request_id")
+    return (joined.groupBy(F.to_date("ts").alias("day"), "model_name", F.col("model_version_id").alias("served_version"))
+            .agg(F.count(F.lit(1)).alias("requests"), F.avg(off).alias("mean_diff"), F.max(off).alias("max_diff"),
+                 F.when(F.col("served_version").isNotNull(), F.count_if(F.col("score").isNotNull() & changed)).alias("label_changes")))

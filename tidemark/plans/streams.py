@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 
 from tidemark.functions.features import DEFAULT_SPEC
 from tidemark.functions.scoring import STANDARD_SCORER
+from tidemark.operators import explain as ex
 from tidemark.operators import models as mdl
 from tidemark.operators import monitoring as mon
+from tidemark.operators.scores import score_differences
 from tidemark.plans.monitoring import REQUEST_ROWS_BINNED, _BINNED
 from tidemark.session import ensure_utc, run_dir
 from tidemark.sources import extract as xt
@@ -24,13 +26,14 @@ from tidemark.streaming import requests as rq
 
 TRAINING = ("2025-01-01", "2025-02-01")
 
-#: Files a micro-batch takes, so that a long backlog is worked off in steps.
-FILES_PER_TRIGGER = 100
+#: Sorted files that one step of a long backlog takes.
+FILES_PER_STEP = 100
 
 
 def _streams(spark: SparkSession, tables_dir: str, out: str) -> Iterator[DataFrame]:
     ensure_utc(spark)
-    return rq.table_streams(spark, table_path(tables_dir, "serving_requests"), f"{out}/ordered", FILES_PER_TRIGGER)
+    return (requests for requests, in rq.table_streams(
+        spark, [table_path(tables_dir, "serving_requests")], f"{out}/backlog", FILES_PER_STEP))
 
 
 def _baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,8 +94,8 @@ def stream_skew_monitor(spark: SparkSession, tables_dir: str, folder: str | None
                         sample_rate: float = 1.0, seed: int = 7) -> DataFrame:
     """Per UTC day of requests and feature: distance from training data, threshold and anomaly flag.
 
-    Each micro-batch updates the day histograms, then recomputes the distances
-    of the days it touched from the current histograms of those days.
+    Each micro-batch updates the day histograms, then the distances of the days it touched.
+    A day's anomalies are written to ``anomalies`` under ``folder`` once, when the day closes.
     """
     out = folder or run_dir(spark, "streams/skew")
     train = _baseline(spark, tables_dir)
@@ -100,23 +103,81 @@ def stream_skew_monitor(spark: SparkSession, tables_dir: str, folder: str | None
     base_path = f"{out}/baseline"
     mon.histogram(train, DEFAULT_SPEC, bins).write.mode("overwrite").parquet(base_path)
     thresholds = read_table(spark, tables_dir, "monitor_thresholds")
-    hist_log, dist_log = f"{out}/histograms", f"{out}/distances"
 
-    def distances(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        touched = batch.select("window_start").distinct()
-        current = rq.latest(session, hist_log, ["window_start", "feature", "bin"], only=touched)
-        d = rq.skew_from_histograms(current, session.read.parquet(base_path), DEFAULT_SPEC, thresholds)
-        d.withColumn("_batch", F.lit(int(batch_id)).cast("long")).write.mode("overwrite").parquet(
-            f"{dist_log}/_batch={int(batch_id)}")
+    def compare(days: DataFrame) -> DataFrame:
+        return rq.skew_from_histograms(days, days.sparkSession.read.parquet(base_path), DEFAULT_SPEC, thresholds)
 
     for requests in _streams(spark, tables_dir, out):
         hist = rq.daily_histograms(requests, DEFAULT_SPEC, bins, by=(), sample=(seed, sample_rate))
-        rq.run_to_end(rq.write_changelog(hist, hist_log, f"{out}/checkpoint", then=distances))
-    return rq.latest(spark, dist_log, ["window_start", "feature"]).select(
+        rq.run_to_end(rq.watch_windows(hist, out, ["feature", "bin"], compare))
+    return _distances(spark, out)
+
+
+def _distances(spark: SparkSession, out: str) -> DataFrame:
+    return rq.latest(spark, f"{out}/distances", ["window_start", "feature"]).select(
         "window_start", "feature", "distance", "threshold", "anomaly")
 
 
+def stream_attribution_skew(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Per UTC day of requests and feature: how far its share of the model's attribution moved from training.
+
+    Works like ``stream_skew_monitor``, on sums of absolute attributions instead of histograms.
+    """
+    out = folder or run_dir(spark, "streams/attribution")
+    train, features = _baseline(spark, tables_dir), STANDARD_SCORER.all_features
+    baseline = ex.baseline_row(train, STANDARD_SCORER)
+    base_path = f"{out}/baseline"
+    ex.attribution_shares(train, ex.exact_shapley(train, STANDARD_SCORER, baseline), features).write.mode("overwrite").parquet(base_path)
+    thresholds = read_table(spark, tables_dir, "monitor_thresholds")
+
+    def compare(days: DataFrame) -> DataFrame:
+        return rq.attribution_skew_of_days(days, days.sparkSession.read.parquet(base_path), features, thresholds)
+
+    for requests in _streams(spark, tables_dir, out):
+        rq.run_to_end(rq.watch_windows(rq.daily_attributions(requests, STANDARD_SCORER, baseline), out, [], compare))
+    return _distances(spark, out)
+
+
+def stream_served_log(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Every request with the answer it got within an hour, from the streams of requests and answers."""
+    ensure_utc(spark)
+    out = folder or run_dir(spark, "streams/served")
+    for requests, responses in rq.table_streams(
+            spark, [table_path(tables_dir, name) for name in ("serving_requests", "serving_responses")],
+            f"{out}/backlog", FILES_PER_STEP, [("received_at", "request_id"), ("responded_at", "request_id")]):
+        rq.run_to_end(rq.write_changelog(rq.served_answers(requests, responses), f"{out}/changelog", f"{out}/checkpoint"))
+    return rq.served_log(rq.latest(spark, f"{out}/changelog", ["hour", "request_id"]))
+
+
+STREAM_SERVED_LOG_SQL = """
+SELECT r.request_id, r.ts, r.entity_id, r.model_name, a.responded_at, a.model_version_id, a.score
+FROM (SELECT DISTINCT * FROM serving_requests) r LEFT JOIN LATERAL (
+    SELECT * FROM serving_responses s
+    WHERE s.request_id = r.request_id AND s.responded_at BETWEEN r.received_at AND r.received_at + INTERVAL 1 HOUR
+    ORDER BY s.responded_at, CASE WHEN isnan(s.score) THEN 0 ELSE s.score END DESC, s.model_version_id LIMIT 1) a ON true
+"""
+
+
+def served_score_check(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
+    """Per day, model and serving version: how far the scores served are from those in the scoring log."""
+    out = folder or run_dir(spark, "streams/score_check")
+    served = stream_served_log(spark, tables_dir, f"{out}/served")
+    return score_differences(served, stream_score_log(spark, tables_dir, f"{out}/logged"))
+
+
+SERVED_SCORE_CHECK_SQL = """
+WITH l AS (SELECT DISTINCT request_id,
+                  1 / (1 + exp(-(-2.3 + 0.55 * ln(1 + CASE WHEN pageviews IS NULL OR pageviews < 0 THEN 0 ELSE pageviews END)
+                                 + 0.8 * CASE WHEN is_mobile THEN 1 ELSE 0 END))) AS logged FROM serving_requests),
+d AS (SELECT s.*, l.logged, CASE WHEN isnan(s.score) THEN 0 ELSE s.score END AS served
+      FROM (""" + STREAM_SERVED_LOG_SQL + """) s JOIN l USING (request_id))
+SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, model_name, model_version_id AS served_version, count(*) AS requests,
+       avg(abs(served - logged)) AS mean_diff, max(abs(served - logged)) AS max_diff,
+       CASE WHEN model_version_id IS NOT NULL THEN count(*) FILTER (WHERE (served > 0.1) <> (logged > 0.1)) END AS label_changes
+FROM d GROUP BY ALL
+"""
+
+
 STREAM_SCORE_LOG_SQL = """
 WITH r AS (SELECT DISTINCT * FROM serving_requests),
 gate AS (

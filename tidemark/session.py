@@ -71,3 +71,9 @@ def run_dir(spark: SparkSession, purpose: str, run_id: str | None = None) -> str
     """A fresh folder for one run of one job, under the shared folder."""
     rid = run_id or uuid.uuid4().hex[:12]
     return f"{shared_dir(spark)}/{purpose}/{rid}"
+
+
+def file_system(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it expects it."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -14,13 +14,13 @@ Sinks:
   writes the rows it changed to its own folder ``_batch=N`` (a replayed batch
   overwrites its folder, so replays are idempotent), and the current result
   is the latest row per key.  Open windows are therefore visible at any time,
-  not only after the watermark closes them.
+  not only after the watermark closes them.  Monitors also write the anomalies of each
+  window once, when it closes.
 """
 
 from __future__ import annotations
 
-import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,9 +31,14 @@ from tidemark.functions.features import CountBins, FeatureSpec, melt_bins
 from tidemark.functions.sampling import keep_sample
 from tidemark.functions.scoring import LogitScorer, threshold_label
 from tidemark.operators import monitoring as mon
+from tidemark.operators.explain import exact_shapley, shares_of_sums
+from tidemark.session import file_system
 
 LATENESS = "3 days"
 
+#: Marks a sorted step that its streams have read to the end.
+STREAMED = "_STREAMED"
+
 
 def request_stream(spark: SparkSession, folder: str, schema: T.StructType, glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -47,37 +52,72 @@ def request_stream(spark: SparkSession, folder: str, schema: T.StructType, glob:
 
 
 def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A request table as a stream, whether ``path`` is one file or a folder of part files."""
+    """A table as a stream, whether ``path`` is one file or a folder of part files."""
     schema = spark.read.parquet(path).schema
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    files = location.getFileSystem(spark._jsc.hadoopConfiguration())
+    files, location = file_system(spark, path)
     if files.getFileStatus(location).isDirectory():
         return request_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     folder, _, name = path.rpartition("/")
     return request_stream(spark, folder, schema, name, max_files_per_trigger)
 
 
-def table_streams(spark: SparkSession, path: str, folder: str, files_per_step: int) -> Iterator[DataFrame]:
-    """A request table as streams to run to their end one after another on one checkpoint.
+def sorted_steps(spark: SparkSession, path: str, folder: str, files_per_step: int, order: Sequence[str]) -> list[str]:
+    """Sort what a table has gained since the last call by time; all steps so far, oldest first.
 
-    Up to ``files_per_step`` files are one micro-batch, in which nothing is late.  With more,
-    the watermark moves between batches while any file may hold requests of any time.  The
-    requests are then first written to ``folder`` by ``ts``, and each stream takes the next
-    stretch of time, so none is dropped as late.
+    A stream of its own notices new files, so older ones are neither read nor sorted again.
     """
-    requests = spark.read.parquet(path)
-    files = len(requests.inputFiles())
-    if files <= files_per_step or requests.isEmpty():
-        yield table_stream(spark, path, files_per_step)
+    def write(batch: DataFrame, batch_id: int) -> None:
+        target = f"{folder}/sorted/batch={batch_id:09d}"
+        files, done = file_system(spark, f"{target}/_SUCCESS")
+        if files.exists(done):
+            return  # repeated after a stop: streams may have read this folder already
+        step = F.format_string("%06d", F.floor(F.spark_partition_id() / files_per_step).cast("int"))
+        (batch.repartitionByRange(*order).withColumn("step", step)
+         .write.mode("overwrite").partitionBy("step").parquet(target))
+
+    run_to_end(table_stream(spark, path).writeStream.foreachBatch(write).trigger(availableNow=True)
+               .option("checkpointLocation", f"{folder}/sorted-checkpoint").start())
+    files, steps = file_system(spark, f"{folder}/sorted/batch=*/step=*")
+    return sorted(status.getPath().toString() for status in files.globStatus(steps) or [])
+
+
+def step_stream(spark: SparkSession, step: str, schema: T.StructType) -> DataFrame:
+    # a pattern, because a restarted query may first repeat a batch of another folder's files
+    return request_stream(spark, f"{step[:-1]}{{{step[-1]}}}", schema)
+
+
+def streamed(spark: SparkSession, step: str) -> bool:
+    files, mark = file_system(spark, f"{step}/{STREAMED}")
+    return files.exists(mark)
+
+
+def mark_streamed(spark: SparkSession, step: str) -> None:
+    files, mark = file_system(spark, f"{step}/{STREAMED}")
+    files.create(mark, True).close()
+
+
+def table_streams(spark: SparkSession, paths: Sequence[str], folder: str, files_per_step: int,
+                  orders: Sequence[Sequence[str]] = (("ts", "request_id"),)) -> Iterator[list[DataFrame]]:
+    """The new rows of tables as streams to run to their end one after another on one checkpoint.
+
+    A query's watermark moves between micro-batches, and any file may hold rows of any time.
+    New rows are therefore sorted by time first, and each stream takes the next
+    ``files_per_step`` files of them, so that none is dropped as late.  Several tables advance
+    side by side; one that has no further step waits at its last.
+    """
+    schemas = [spark.read.parquet(path).schema for path in paths]
+    steps = [sorted_steps(spark, path, f"{folder}/{number}", files_per_step, order)
+             for number, (path, order) in enumerate(zip(paths, orders))]
+    if not all(steps):  # an empty table: its stream still creates the output
+        yield [table_stream(spark, path) for path in paths]
         return
-    ordered = f"{folder}/{uuid.uuid4().hex[:12]}"
-    (requests.repartitionByRange(files, "ts", "request_id")
-     .withColumn("_step", F.floor(F.spark_partition_id() / files_per_step).cast("int"))
-     .write.partitionBy("_step").parquet(ordered))
-    steps = spark.read.parquet(ordered).select("_step").distinct().collect()
-    for step in sorted(row["_step"] for row in steps):
-        # a pattern, because a restarted query may first repeat a batch of another folder's files
-        yield request_stream(spark, f"{ordered}/_step={{{step}}}", requests.schema, max_files_per_trigger=files_per_step)
+    for turn in range(max(map(len, steps))):
+        now = [own[min(turn, len(own) - 1)] for own in steps]
+        if all(streamed(spark, step) for step in now):
+            continue
+        yield [step_stream(spark, step, schema) for step, schema in zip(now, schemas)]
+        for step in now:
+            mark_streamed(spark, step)
 
 
 def dedup_requests(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
@@ -146,6 +186,37 @@ def score_log(stream: DataFrame, scorer: LogitScorer, versions: DataFrame, cutof
     return joined.select("request_id", "ts", "entity_id", "model_name", "score", "y_pred", "model_version_id")
 
 
+def served_answers(requests: DataFrame, responses: DataFrame, lateness: str = "74 hours") -> DataFrame:
+    """Per request id and hour: the request received in that hour, and the answers that may belong to it.
+
+    An answer belongs to a request received up to an hour before, so it is filed under its own
+    hour and the one before; request and answers then meet in one aggregate, whichever comes
+    first, and requests without an answer are there from the start.  Each stream has its own
+    watermark and the slower one counts.  It is two hours longer than the three days that rows
+    may be late, because of the hours under which they are filed.
+    """
+    hour = lambda column: F.date_trunc("hour", column)
+    asked = requests.select(hour("received_at").alias("hour"), "request_id",
+                            F.struct("received_at", "ts", "entity_id", "model_name").alias("request"))
+    rank = F.struct("responded_at", (-F.nanvl("score", F.lit(0.0))).alias("order"), "model_version_id", "score")
+    answered = responses.select(F.explode(F.array(hour("responded_at"), hour("responded_at") - F.expr("interval 1 hour"))).alias("hour"),
+                                "request_id", rank.alias("answer"))
+    both = asked.withWatermark("hour", lateness).unionByName(answered.withWatermark("hour", lateness), allowMissingColumns=True)
+    return both.groupBy("hour", "request_id").agg(F.max("request").alias("request"), F.collect_set("answer").alias("answers"))
+
+
+def served_log(filed: DataFrame) -> DataFrame:
+    """Every request once with the first answer it got within an hour, or with nulls.
+
+    Of answers at one instant the one with the highest score counts, then the smallest version.
+    """
+    start, at = F.col("request.received_at"), lambda a: a["responded_at"]
+    fitting = F.filter("answers", lambda a: (at(a) >= start) & (at(a) <= start + F.expr("interval 1 hour")))
+    return filed.where("request IS NOT NULL").select(
+        "request_id", "request.ts", "request.entity_id", "request.model_name", F.array_min(fitting).alias("a")).select(
+        "request_id", "ts", "entity_id", "model_name", "a.responded_at", "a.model_version_id", "a.score")
+
+
 def hourly_volume(stream: DataFrame) -> DataFrame:
     """Per (hour, model, entity key): requests.  Anonymous requests share the null key.
 
@@ -168,14 +239,40 @@ def volume_report(per_entity: DataFrame) -> DataFrame:
 
 def daily_histograms(stream: DataFrame, spec: FeatureSpec, bins: dict[str, CountBins],
                      by: Sequence[str] = ("model_name",), sample: tuple[int, float] | None = None) -> DataFrame:
-    """Per (UTC day window, by..., feature, bin): n distinct requests."""
+    """Per (UTC day window, by..., feature, bin): n distinct requests, and the latest event time."""
     rows = dedup_requests(stream)
     if sample is not None:
         seed, rate = sample
         rows = rows.where(keep_sample(seed, F.col("request_id"), rate))
-    melted = melt_bins(rows, spec, bins, keep=[F.window("ts", "1 day").alias("w"), *by])
-    return (melted.groupBy("w", *by, "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
-            .select(F.col("w.start").alias("window_start"), *by, "feature", "bin", "n"))
+    melted = melt_bins(rows, spec, bins, keep=[F.window("ts", "1 day").alias("w"), F.col("ts").alias("_ts"), *by])
+    return (melted.groupBy("w", *by, "feature", "bin").agg(F.count(F.lit(1)).alias("n"), F.max("_ts").alias("last_ts"))
+            .select(F.col("w.start").alias("window_start"), *by, "feature", "bin", "n", "last_ts"))
+
+
+def watch_windows(totals: DataFrame, folder: str, keys: Sequence[str], compare: Callable[[DataFrame], DataFrame],
+                  lateness: str = LATENESS, available_now: bool = True) -> StreamingQuery:
+    """Keep the distances of daily windows up to date and write each window's anomalies once, when it closes.
+
+    ``totals`` has a row per ``window_start`` and ``keys`` with ``last_ts``, its latest event time.
+    ``compare`` turns the totals of some windows into rows with ``window_start``, ``feature`` and
+    ``anomaly``.  Under ``folder`` lie the logs ``totals`` and ``distances``, and ``anomalies``.  A window
+    is closed once the latest event time lies ``lateness`` beyond its end: the stream drops its later rows.
+    What a batch closes follows from the logs alone, so a repeated batch writes the same rows again.
+    """
+    end = F.col("window_start") + F.expr("interval 1 day") + F.expr(f"interval {lateness}")
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        session, number = batch.sparkSession, F.lit(int(batch_id)).cast("long")
+        log, distances = f"{folder}/totals", f"{folder}/distances"
+        current = latest(session, log, ["window_start", *keys], only=batch.select("window_start").distinct())
+        compare(current).withColumn("_batch", number).write.mode("overwrite").parquet(f"{distances}/_batch={int(batch_id)}")
+        seen = session.read.parquet(log).where(F.col("_batch") <= number)
+        before, now = seen.agg(F.max(F.when(F.col("_batch") < number, F.col("last_ts"))), F.max("last_ts")).first()
+        closed = (end <= F.lit(now)) & (F.lit(before is None) | (end > F.lit(before)))
+        (latest(session, distances, ["window_start", "feature"]).where(closed & F.col("anomaly"))
+         .write.mode("overwrite").parquet(f"{folder}/anomalies/_batch={int(batch_id)}"))
+
+    return write_changelog(totals, f"{folder}/totals", f"{folder}/checkpoint", available_now, then=update)
 
 
 def skew_from_histograms(hist: DataFrame, baseline: DataFrame, spec: FeatureSpec,
@@ -187,3 +284,22 @@ def skew_from_histograms(hist: DataFrame, baseline: DataFrame, spec: FeatureSpec
                            F.coalesce(F.col("distance") > F.col("threshold"), F.lit(False)).alias("anomaly"))
 
 
+
+
+def daily_attributions(stream: DataFrame, scorer: LogitScorer, baseline: Mapping[str, object]) -> DataFrame:
+    """Per UTC day window: requests, the sum of each feature's absolute attribution, and the latest event time."""
+    rows = dedup_requests(stream)
+    phi = exact_shapley(rows, scorer, baseline)
+    sums = [F.sum(F.abs(phi[f])).alias(f) for f in scorer.all_features]
+    return (rows.groupBy(F.window("ts", "1 day").alias("w")).agg(F.count(F.lit(1)).alias("n"), *sums, F.max("ts").alias("last_ts"))
+            .select(F.col("w.start").alias("window_start"), "n", *scorer.all_features, "last_ts"))
+
+
+def attribution_skew_of_days(days: DataFrame, train: DataFrame, features: Sequence[str], thresholds: DataFrame) -> DataFrame:
+    """window_start, feature, distance, threshold, anomaly: how far each day's attribution shares are from ``train``'s."""
+    d = shares_of_sums(days, features, ["window_start"]).join(train.withColumnRenamed("share", "_train"), "feature")
+    d = d.select("window_start", "feature", F.abs(F.col("share") - F.col("_train")).alias("distance"),
+                 F.lit(mon.ATTRIBUTION_SKEW).alias("kind"))
+    return mon.resolve_thresholds(d, thresholds).select(
+        "window_start", "feature", "distance", "threshold",
+        F.coalesce(F.col("distance") > F.col("threshold"), F.lit(False)).alias("anomaly"))
