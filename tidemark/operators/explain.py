@@ -14,7 +14,7 @@ from __future__ import annotations
 import itertools
 import math
 import random
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,8 +25,38 @@ from tidemark.functions.scoring import LogitScorer
 EXPLANATION_TYPE = "array<struct<feature:string,value:double>>"
 
 
+def lower_median(rows: DataFrame, column: str, n: int, lo: float, hi: float) -> float:
+    """The smallest value that at least half of ``column``'s ``n`` values, all in [lo, hi], do not exceed.
+
+    Each pass counts the values in about a thousand equal steps of the range that holds the median,
+    and goes on with that step, so memory does not grow with the number of distinct values.
+    """
+    rank, value = (n + 1) // 2, F.col(column)
+    while lo < hi:
+        step = F.floor((value.cast("double") - F.lit(float(lo))) / F.lit((float(hi) - float(lo)) / 1000))
+        counts = (rows.where((value >= F.lit(lo)) & (value <= F.lit(hi))).groupBy(step.alias("step"))
+                  .agg(F.count(F.lit(1)), F.min(value), F.max(value)).orderBy("step").collect())
+        for _, count, lo, hi in counts:
+            if rank <= count:
+                break
+            rank -= count
+    return lo
+
+
+def most_common(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
+    """Each column's most common trimmed, lower-cased value; ties give the smallest.
+
+    Values are counted before they meet, so a column may have any number of them.
+    """
+    pairs = F.inline(F.array(*[F.struct(F.lit(c).alias("column"), category(F.col(c), rows.schema[c].dataType).alias("value"))
+                               for c in columns]))
+    counts = rows.select(pairs).groupBy("column", "value").agg((-F.count(F.lit(1))).alias("n"))
+    return {r["column"]: r["best"]["value"] for r in
+            counts.groupBy("column").agg(F.min(F.struct("n", "value")).alias("best")).collect()}
+
+
 def baseline_row(train: DataFrame, scorer: LogitScorer) -> dict[str, object]:
-    """A reference row summarising the training data, as Python scalars from one aggregate.
+    """A reference row summarising the training data, as Python scalars.
 
     Counts take the lower median of their non-negative values, flags the more
     common value (ties false), text the most common trimmed, lower-cased value
@@ -34,23 +64,19 @@ def baseline_row(train: DataFrame, scorer: LogitScorer) -> dict[str, object]:
     """
     kinds = {n: k for n, k, _ in getattr(scorer, "terms", ())}
     types = {f.name: f.dataType.simpleString() for f in train.schema.fields}
-    aggs, readers = [], {}
-    for i, name in enumerate(scorer.all_features):
-        alias = f"_b{i}"
-        dtype = types.get(name)
-        if kinds.get(name) == "log_count" or dtype in ("bigint", "int"):
-            aggs.append(F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{name}`) "
-                               f"FILTER (WHERE `{name}` >= 0)").alias(alias))
-            readers[name] = (alias, lambda v: None if v is None else int(v))
-        elif dtype == "boolean":
-            aggs.append(F.struct(F.count_if(F.col(name) == F.lit(True)).alias("t"),
-                                 F.count_if(F.col(name) == F.lit(False)).alias("f")).alias(alias))
-            readers[name] = (alias, lambda v: bool(v["t"] > v["f"]))
-        else:
-            aggs.append(F.mode(category(F.col(name), train.schema[name].dataType), deterministic=True).alias(alias))
-            readers[name] = (alias, lambda v: v)
-    row = train.agg(*aggs).first()
-    return {name: read(row[alias]) for name, (alias, read) in readers.items()}
+    counts = [f for f in scorer.all_features if kinds.get(f) == "log_count" or types.get(f) in ("bigint", "int")]
+    flags = [f for f in scorer.all_features if f not in counts and types.get(f) == "boolean"]
+    texts = [f for f in scorer.all_features if f not in counts and f not in flags]
+    usable = {f: F.when((F.col(f) >= 0) & ~F.isnan(F.col(f).cast("double")), F.col(f)) for f in counts}
+    summary = train.agg(F.count(F.lit(1)), *[F.struct(F.count(c), F.min(c), F.max(c)) for c in usable.values()],
+                        *[F.count_if(F.col(f)) > F.count_if(~F.col(f)) for f in flags]).first()[1:]
+    found: dict[str, object] = dict(zip(flags, summary[len(counts):]))
+    for name, (n, lo, hi) in zip(counts, summary):
+        found[name] = int(lower_median(train, name, n, lo, hi)) if n else None
+    if texts:
+        common = most_common(train, texts)
+        found |= {f: common.get(f) for f in texts}
+    return {f: found[f] for f in scorer.all_features}
 
 
 def _literal(value: object, like: str, frame: DataFrame) -> Column:
@@ -129,6 +155,32 @@ def sampled_shapley(frame: DataFrame, scorer: LogitScorer, baseline: Mapping[str
     return {f: (sums[f] / F.lit(float(paths))) if f in relevant else F.lit(0.0) for f in feats}
 
 
+def explain_model(rows: DataFrame, score: Callable[[DataFrame], DataFrame], baseline: Mapping[str, object],
+                  features: Sequence[str], key: str = "entity_id", paths: int = 10, seed: int = 0) -> DataFrame:
+    """key, score, base_score and explanation of any model's scores, as ``sampled_shapley`` defines them.
+
+    ``score`` adds a column ``score`` to rows with ``key``, ``coalition`` and the features, and keeps
+    the first two.  Every row is scored once for each mix of its own values and the baseline's that
+    the feature orders pass through, at most two to the power of the number of features.  ``key`` is
+    unique.
+    """
+    parts: dict[frozenset[str], dict[str, float]] = {}
+    for order in feature_orders(features, paths, seed):
+        for at, feature in enumerate(order):
+            for members, sign in ((order[:at + 1], 1), (order[:at], -1)):
+                own = parts.setdefault(frozenset(members), dict.fromkeys(features, 0.0))
+                own[feature] += sign / paths
+    mixes = sorted(parts, key=lambda members: (len(members), sorted(members)))
+    mixed = rows.select(key, F.inline(F.array(*[F.struct(F.lit(number).alias("coalition"), *[
+        (F.col(f) if f in members else _literal(baseline[f], f, rows)).alias(f) for f in features])
+        for number, members in enumerate(mixes)])))
+    part = lambda f: F.element_at(F.array(*[F.lit(parts[m][f]) for m in mixes]), F.col("coalition") + 1)
+    of = lambda number: F.max(F.when(F.col("coalition") == number, F.col("score")))
+    return score(mixed).groupBy(key).agg(
+        of(len(mixes) - 1).alias("score"), of(0).alias("base_score"),
+        explanation_column({f: F.sum(part(f) * F.col("score")) for f in features}, features).alias("explanation"))
+
+
 def explanation_column(phi: Mapping[str, Column], features: Sequence[str]) -> Column:
     """The list of (feature, value) in feature order."""
     return F.array(*[F.struct(F.lit(f).alias("feature"), phi[f].cast("double").alias("value")) for f in features])

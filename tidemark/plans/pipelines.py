@@ -9,6 +9,7 @@ same rows.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import logging
 import uuid
 from collections.abc import Sequence
@@ -31,7 +32,7 @@ from tidemark.operators.holdout import evaluate_holdout
 from tidemark.plans import evaluation as pe
 from tidemark.plans import scoring as ps_scoring
 from tidemark.plans import stores as ps
-from tidemark.session import ensure_utc, run_dir
+from tidemark.session import ensure_utc, exists, run_dir
 from tidemark.sources import extract as xt
 from tidemark.sources import staging as sg
 from tidemark.sources.holdout import parse_holdout
@@ -55,10 +56,6 @@ class BatchRun:
     anomalies: DataFrame
 
 
-def model_id_of(store_rows: DataFrame, model: str) -> str:
-    return ps.run_identity(store_rows, model)["model_id"]
-
-
 def run_batch_prediction(spark: SparkSession, tables_dir: str, store: st.PredictionStore,
                          model: str = "purchase_propensity", model_id: str | None = None,
                          executed_at: str = "2025-03-01", days: int = 1, window_sec: int = 86400,
@@ -84,7 +81,7 @@ def run_batch_prediction(spark: SparkSession, tables_dir: str, store: st.Predict
     keyed = sc.with_entity(frozen).withColumn("score", scorer.score())
     latest = sc.latest_per_entity(keyed)
     version = mdl.default_version_of(read_table(spark, tables_dir, "training_runs"), model)
-    ident = model_id or model_id_of(read_table(spark, tables_dir, "predictions"), model)
+    ident = model_id or ps.model_id_of(read_table(spark, tables_dir, "train_metrics"), model)
 
     # Monitoring first: its report is a small scalar that goes into the same write.
     train = rows.where(xt.in_window("ts", *TRAINING))
@@ -222,8 +219,11 @@ def holdout_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 def holdout_gate_and_record(spark: SparkSession, tables_dir: str, model_id: str = "7301554622018",
                             model_name: str = "purchase_propensity", model_version_id: str = "4",
                             target: str = "accuracy", threshold: float = 0.7,
-                            clock: dt.datetime | None = None) -> DataFrame:
-    """Standard scorer on the holdout, promotion decision, and a train-metrics row on a pass."""
+                            clock: dt.datetime | None = None, metrics_store: str | None = None) -> DataFrame:
+    """Standard scorer on the holdout, promotion decision, and a train-metrics row on a pass.
+
+    The row goes to ``metrics_store``, a folder of train metrics; without one, to a copy of the table.
+    """
     ensure_utc(spark)
     scored = holdout_records(spark, tables_dir).withColumn("score", STANDARD_SCORER.score())
     scored = scored.withColumn("y_pred", threshold_label(F.col("score")))
@@ -232,7 +232,7 @@ def holdout_gate_and_record(spark: SparkSession, tables_dir: str, model_id: str
         raise mdl.MissingMetricError(f"target metric {target!r} was not computed")
     value = result[target]
     passed = value is not None and value != -1 and value >= threshold
-    path = ps.metrics_store_copy(spark, tables_dir)
+    path = metrics_store or ps.metrics_store_copy(spark, tables_dir)
     if passed:
         row = spark.createDataFrame(
             [(model_id, model_version_id, model_name, clock or st.utc_now(),
@@ -264,45 +264,115 @@ def train_classifier(spark: SparkSession, tables_dir: str, model: str = "purchas
         "file_name", "line_no", "y", "y_pred")
 
 
-def training_run(spark: SparkSession, tables_dir: str, model: str = "purchase_propensity",
-                 window: tuple[str, str] = TRAINING, target_metric: str = "accuracy",
-                 threshold: float = 0.6, run_id: str | None = None, clock: dt.datetime | None = None) -> DataFrame:
-    """Export, fit, version, evaluate on holdout, gate and record one training run."""
+@dataclass(frozen=True)
+class TrainingRun:
+    """One recorded training run."""
+
+    run_id: str
+    version: str
+    artifact: str
+    metrics: dict[str, float]
+    promoted: bool
+
+
+def run_training(spark: SparkSession, tables_dir: str, stores: ps.ModelStores, model: str = "purchase_propensity",
+                 window: tuple[str, str] = TRAINING, target_metric: str = "accuracy", threshold: float = 0.6,
+                 run_id: str | None = None, clock: dt.datetime | None = None) -> TrainingRun:
+    """Export, fit, version, evaluate on holdout, gate and record one training run in the given stores.
+
+    A ``run_id`` names one run: repeating it adds nothing and gives the recorded result again.
+    """
     ensure_utc(spark)
     rid = run_id or f"run-{uuid.uuid4().hex[:8]}"
-    now = clock or st.utc_now()
-    rows = read_table(spark, tables_dir, "feature_rows").where(xt.in_window("ts", *window))
-    exported = sg.export_table(spark, rows, run_dir(spark, "exports", rid), "training_data_" + rid.replace("-", "_"))
-    fitted = tr.fit_classifier(exported, DEFAULT_SPEC)
-    artifact = tr.save_model(fitted, f"{run_dir(spark, 'models', rid)}/model")
+    runs = stores.runs(spark)
+    if runs.where(F.col("run_id") == rid).isEmpty():
+        rows = read_table(spark, tables_dir, "feature_rows").where(xt.in_window("ts", *window))
+        exported = sg.export_table(spark, rows, run_dir(spark, "exports", rid), "training_data_" + rid.replace("-", "_"))
+        # a folder of its own, also when an earlier attempt under this id was cut short
+        artifact = tr.save_model(tr.fit_classifier(exported, DEFAULT_SPEC), run_dir(spark, f"models/{rid}"))
+        holdout = holdout_records(spark, tables_dir).where(F.col("y").isin(0.0, 1.0))
+        result = evaluate_holdout(tr.apply_model(tr.load_model(artifact), holdout, keep=("y",)), METRICS).first()
+        record = (rid, model, clock or st.utc_now(), artifact, list(DEFAULT_SPEC.names), "y",
+                  st.metrics_text({m: result[m] for m in METRICS}), "shapley")
+        spark.createDataFrame([record], runs.schema).write.mode("append").parquet(stores.training_runs)
+        runs = stores.runs(spark)
+    run = runs.where(F.col("run_id") == rid).first()
+    version = str(mdl.model_versions(runs).where(F.col("run_id") == rid).first()["version"])
+    metrics = json.loads(run["holdout_metrics"])
+    promoted = metrics[target_metric] != -1 and metrics[target_metric] >= threshold
+    recorded = stores.metrics(spark).where(
+        (F.col("model_name") == model) & (F.col("model_version_id") == version) & (F.col("timestamp") == F.lit(run["created_at"])))
+    if promoted and recorded.isEmpty():
+        row = (ps.model_id_of(stores.metrics(spark), model), version, model, run["created_at"], run["holdout_metrics"])
+        st.append_rows(spark, stores.train_metrics, spark.createDataFrame([row], st.TRAIN_METRICS_SCHEMA), st.TRAIN_METRICS_SCHEMA)
+    return TrainingRun(rid, version, run["artifact_path"], metrics, promoted)
 
-    runs_path = run_dir(spark, "training_runs")
-    runs = read_table(spark, tables_dir, "training_runs")
-    runs.write.mode("errorifexists").parquet(runs_path)
-    version = runs.where(F.col("model_name") == F.lit(model)).count() + 1
 
-    holdout = holdout_records(spark, tables_dir).where(F.col("y").isin(0.0, 1.0))
-    scored = tr.apply_model(tr.load_model(artifact), holdout, keep=("y",))
-    result = evaluate_holdout(scored, METRICS).first().asDict()
-    value = result[target_metric]
-    promoted = value is not None and value != -1 and value >= threshold
-
-    record = spark.createDataFrame(
-        [(rid, model, now, artifact, list(DEFAULT_SPEC.names), "y", st.metrics_text({m: result[m] for m in METRICS}),
-          "shapley")], runs.schema)
-    record.write.mode("append").parquet(runs_path)
-    if promoted:
-        path = ps.metrics_store_copy(spark, tables_dir)
-        model_id = model_id_of(read_table(spark, tables_dir, "predictions"), model)
-        row = spark.createDataFrame([(model_id, str(version), model, now,
-                                      st.metrics_text({m: result[m] for m in METRICS}))], st.TRAIN_METRICS_SCHEMA)
-        st.append_rows(spark, path, row, st.TRAIN_METRICS_SCHEMA)
+def training_run(spark: SparkSession, tables_dir: str, model: str = "purchase_propensity",
+                 window: tuple[str, str] = TRAINING, target_metric: str = "accuracy",
+                 threshold: float = 0.6, run_id: str | None = None, clock: dt.datetime | None = None,
+                 stores: ps.ModelStores | None = None) -> DataFrame:
+    """What one training run achieved; see ``run_training``.  Without ``stores`` it acts on copies of the tables."""
+    run = run_training(spark, tables_dir, stores or ps.stores_copy(spark, tables_dir, model), model, window, target_metric,
+                       threshold, run_id, clock)
     return spark.createDataFrame(
-        [(model, str(version), *[float(result[m]) for m in METRICS], bool(promoted))],
+        [(model, run.version, *[float(run.metrics[m]) for m in METRICS], run.promoted)],
         "model_name string, model_version_id string, accuracy double, precision double, recall double, "
         "f1 double, promoted boolean")
 
 
+def score_with_default(spark: SparkSession, rows: DataFrame, stores: ps.ModelStores, model: str,
+                       target_metric: str, threshold: float) -> tuple[DataFrame, str]:
+    """``rows`` with the ``score`` of the model's default version, and that version.
+
+    The saved model is loaded once and runs inside the JVM; tasks get it with their plan.  A
+    version whose artifact is gone is scored with the standard scorer.
+    """
+    runs = stores.runs(spark)
+    version = mdl.default_version_of(runs, model, target_metric, threshold)
+    numbered = mdl.model_versions(runs).where((F.col("model_name") == model) & (F.col("version") == int(version)))
+    artifact = runs.join(numbered.select("run_id"), "run_id").first()["artifact_path"]
+    if exists(spark, f"{artifact}/metadata"):
+        return tr.apply_model(tr.load_model(artifact), rows, keep=rows.columns).drop("y_pred"), version
+    return rows.withColumn("score", STANDARD_SCORER.score()), version
+
+
+def train_promote_score(spark: SparkSession, tables_dir: str, model: str = "purchase_propensity",
+                        executed_at: str = "2025-03-01", threshold: float = 0.6, days: int = 1, window_sec: int = 86400,
+                        cutoff: float = DEFAULT_CUTOFF, run_id: str | None = None,
+                        stores: ps.ModelStores | None = None) -> DataFrame:
+    """Train and gate a new version, then score a day's customers with whichever version is the default now.
+
+    The run is recorded in the given stores, where later runs find a promoted version, and replaces
+    only its own partition of the prediction store.  Without ``stores`` it acts on copies.
+    """
+    ensure_utc(spark)
+    stores = stores or ps.stores_copy(spark, tables_dir, model, executed_at)
+    run = run_training(spark, tables_dir, stores, model, threshold=threshold, run_id=run_id)
+    rows = xt.date_window_extract(read_table(spark, tables_dir, "feature_rows"), executed_at, days)
+    scored, version = score_with_default(spark, sc.with_entity(rows), stores, model, "accuracy", threshold)
+    path = run_dir(spark, "scored")
+    sc.latest_per_entity(scored).select("entity_id", "score", threshold_label(F.col("score"), cutoff).alias("y_pred")).write.parquet(path)
+    written = spark.read.parquet(path)
+    st.write_run(stores.predictions, written.select("entity_id", "y_pred"), executed_at, window_sec, model,
+                 ps.model_id_of(stores.metrics(spark), model), version, reads_store=False)
+    return written.select("entity_id", "score", "y_pred", F.lit(version).alias("model_version_id"),
+                          F.lit(float(run.metrics["accuracy"])).alias("holdout_accuracy"))
+
+
+def explain_trained_model(spark: SparkSession, tables_dir: str, executed_at: str = "2025-03-01", artifact: str | None = None) -> DataFrame:
+    """Explain a saved model's scores of a day's customers; without an artifact a model is trained first."""
+    ensure_utc(spark)
+    rows = read_table(spark, tables_dir, "feature_rows")
+    train = rows.where(xt.in_window("ts", *TRAINING))
+    path = artifact or tr.save_model(tr.fit_classifier(train, DEFAULT_SPEC), run_dir(spark, "models"))
+    saved = tr.load_model(path)
+    latest = ps_scoring.batch_input(spark, tables_dir, executed_at)
+    features = STANDARD_SCORER.all_features
+    return ex.explain_model(latest, lambda mixed: tr.apply_model(saved, mixed, keep=("entity_id", "coalition")),
+                            ex.baseline_row(train, STANDARD_SCORER), features)
+
+
 def monitored_batch_score(spark: SparkSession, tables_dir: str, executed_at: str = "2025-03-01", days: int = 1,
                           scorer: LogitScorer = STANDARD_SCORER) -> DataFrame:
     """One pass over a frozen scoring input giving scores, explanations, profiles, distances and anomalies.

@@ -260,7 +260,7 @@ FROM k WHERE raw_key IS NULL OR NOT regexp_full_match(trim(raw_key), '[0-9]+')
 """
 
 
-def _batch_input(spark: SparkSession, tables_dir: str, base: str = "2025-03-01", days: int = 1) -> DataFrame:
+def batch_input(spark: SparkSession, tables_dir: str, base: str = "2025-03-01", days: int = 1) -> DataFrame:
     rows = sc.with_entity(xt.date_window_extract(_read(spark, tables_dir, "feature_rows"), base, days))
     return sc.latest_per_entity(rows.withColumn("score", STANDARD_SCORER.score()))
 
@@ -268,7 +268,7 @@ def _batch_input(spark: SparkSession, tables_dir: str, base: str = "2025-03-01",
 def sampled_shapley(spark: SparkSession, tables_dir: str, base: str = "2025-03-01", paths: int = 10,
                     seed: int = 17) -> DataFrame:
     """entity_id, explanation from 10 sampled feature orders, one row per scored entity of the run."""
-    rows = _batch_input(spark, tables_dir, base)
+    rows = batch_input(spark, tables_dir, base)
     train = _read(spark, tables_dir, "feature_rows").where(xt.in_window("ts", *TRAINING))
     ref = ex.baseline_row(train, STANDARD_SCORER)
     feats = STANDARD_SCORER.all_features

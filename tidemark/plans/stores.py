@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,6 +38,37 @@ def metrics_store_copy(spark: SparkSession, tables_dir: str) -> str:
     return st.new_metrics_store(spark, run_dir(spark, "train_metrics"), read_table(spark, tables_dir, "train_metrics"))
 
 
+@dataclass(frozen=True)
+class ModelStores:
+    """The records that training and scoring act on: folders of training runs and train metrics, and the predictions."""
+
+    training_runs: str
+    train_metrics: str
+    predictions: st.PredictionStore
+
+    def runs(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.training_runs)
+
+    def metrics(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(st.TRAIN_METRICS_SCHEMA).parquet(self.train_metrics)
+
+
+def model_id_of(train_metrics: DataFrame, model: str) -> str:
+    """The id in a model's latest train metrics; a model without any goes by its name."""
+    latest = train_metrics.where(F.col("model_name") == model).agg(F.max_by("model_id", "timestamp")).first()[0]
+    return latest or model
+
+
+def stores_copy(spark: SparkSession, tables_dir: str, model: str, executed_at: str | None = None) -> ModelStores:
+    """Private copies of the stores; of the predictions only the partition that a run at ``executed_at`` replaces."""
+    ensure_utc(spark)
+    runs = run_dir(spark, "training_runs")
+    read_table(spark, tables_dir, "training_runs").write.parquet(runs)
+    day = F.lit(executed_at).cast("date")
+    rows = read_table(spark, tables_dir, "predictions").where((F.col("model_name") == model) & (F.col("execution_day") == day))
+    return ModelStores(runs, metrics_store_copy(spark, tables_dir), st.PredictionStore.create(spark, run_dir(spark, "store"), rows))
+
+
 def run_identity(store_rows: DataFrame, model: str) -> dict:
     """The model_id and version most of a model's stored rows carry."""
     row = (store_rows.where(F.col("model_name") == F.lit(model))

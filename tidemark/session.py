@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 _LOCAL_DEFAULTS = {
@@ -77,3 +78,14 @@ def file_system(spark: SparkSession, path: str):
     """The Hadoop file system that holds ``path``, and the path as it expects it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is something at ``path``; also false where no file system knows its scheme."""
+    try:
+        files, location = file_system(spark, path)
+        return files.exists(location)
+    except Py4JJavaError as error:
+        if "UnsupportedFileSystem" in error.java_exception.getClass().getName():
+            return False
+        raise
