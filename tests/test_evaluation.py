@@ -175,3 +175,34 @@ def test_day_aligned_lookup_matches_window_lookup_and_brute_force(spark):
                for r in ev.first_truth_within(p, t, by_day=by_day).collect()]
         key = lambda r: tuple(str(x) for x in r)
         assert sorted(got, key=key) == sorted(want, key=key)
+
+
+def test_mixed_intervals_each_take_their_own_way(spark):
+    """Whole-day and other intervals in one table give what a plain search gives."""
+    import random
+    rng = random.Random(5)
+    start = utc(2025, 2, 1)
+    rows = [(str(rng.randint(1, 4)), "m", start + dt.timedelta(days=rng.randint(0, 9), minutes=rng.choice([0, 0, 61])),
+             rng.choice([86400, 604800, 5000]), rng.randint(0, 1)) for _ in range(60)]
+    truths = [(rng.randint(1, 4), float(rng.randint(0, 1)), start + dt.timedelta(minutes=rng.randint(0, 20_000))) for _ in range(40)]
+    truth = truth_rows(spark, truths).withColumn("entity_id", F.col("customer_id").cast("string"))
+    found = ev.first_truth_within(store_rows(spark, rows), truth)
+    want = []
+    for entity, _, at, length, _ in rows:
+        inside = [t for c, _, t in truths if str(c) == entity and at <= t < at + dt.timedelta(seconds=length)]
+        want.append((entity, at, length, min(inside, default=None)))
+    instant = lambda t: t and t.astimezone(dt.timezone.utc)
+    got = [(r.entity_id, instant(r.prediction_execution_date), r.prediction_window_sec, instant(r.truth_at)) for r in found.collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_latest_row_before_any_instant(spark):
+    start = utc(2025, 2, 1)
+    hours = lambda h: start + dt.timedelta(hours=h)
+    rows = spark.createDataFrame([(k, hours(h)) for k in "ab" for h in (0, 5, 30, 31, 200)], "k string, ts timestamp")
+    points = [(k, hours(h)) for k in "abc" for h in (0, 24, 30, 31, 32, 48, 199, 240)]
+    best = F.struct((-F.unix_micros("ts")).alias("order"), F.col("ts").alias("seen"))
+    found = ev.latest_before(spark.createDataFrame(points, "k string, at timestamp"), rows, best, key="k", at="at").collect()
+    instant = lambda t: t.astimezone(dt.timezone.utc)
+    got = {(r.k, instant(r["at"])): r.found and instant(r.found.seen) for r in found}
+    assert got == {(k, at): max((hours(h) for h in (0, 5, 30, 31, 200) if hours(h) < at and k != "c"), default=None) for k, at in points}

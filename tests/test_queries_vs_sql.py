@@ -26,6 +26,7 @@ CASES = {
     "evaluated_model_identity": (pe.evaluated_model_identity, pe.EVALUATED_MODEL_IDENTITY_SQL),
     "baseline_metrics_lookup": (pe.baseline_metrics_lookup, pe.BASELINE_METRICS_LOOKUP_SQL),
     "daily_oos_metrics": (pe.daily_oos_metrics, pe.DAILY_OOS_METRICS_SQL),
+    "segment_metrics": (pe.segment_metrics, pe.SEGMENT_METRICS_SQL),
     "label_coverage": (pe.label_coverage, pe.LABEL_COVERAGE_SQL),
     "oos_all_models": (pe.oos_all_models, pe.OOS_ALL_MODELS_SQL),
     "store_key_audit": (pe.store_key_audit, pe.STORE_KEY_AUDIT_SQL),
@@ -86,7 +87,7 @@ def test_job_equals_sql(spark, sf001, name):
     assert_same(job(spark, sf001), sf001, sql)
 
 
-@pytest.mark.parametrize("name", ["match_ground_truth", "daily_oos_metrics", "feature_profile", "dedup_predictions"])
+@pytest.mark.parametrize("name", ["match_ground_truth", "daily_oos_metrics", "segment_metrics", "feature_profile", "dedup_predictions"])
 def test_job_equals_sql_on_odd_rows(spark, odd_dir, name):
     job, sql = CASES[name]
     assert_same(job(spark, odd_dir), odd_dir, sql)

@@ -18,11 +18,13 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.functions.keys import key_as_text
+from tidemark.functions.features import category
+from tidemark.functions.keys import key_as_text, trimmed_key
 from tidemark.functions.metrics import METRICS, evaluate
+from tidemark.operators.models import metric_value
 from tidemark.sources.extract import DateLike, in_window, ts_lit, utc_instant
 
 log = logging.getLogger(__name__)
@@ -150,7 +152,7 @@ def first_truth_within(rows: DataFrame, truth: DataFrame, *, key: str = "entity_
     Adds ``truth_at`` and ``truth_y`` (null when there is none); ties at one
     instant go to the largest value, null and NaN last.
 
-    Plan: truth is first reduced to one row per (key, instant) with a partial
+    For arbitrary intervals, truth is first reduced to one row per (key, instant) with a partial
     aggregate.  Rows and truth are then cut into (key, time bucket) groups; a
     truth row is copied into the buckets whose rows can reach it (at most
     ``max_length / bucket + 2`` copies).  Inside each group a descending-time
@@ -158,26 +160,33 @@ def first_truth_within(rows: DataFrame, truth: DataFrame, *, key: str = "entity_
     a linear, spill-safe window with no pairing of rows and truth.  Bucketing
     bounds the group size by one key's rows over a few days, not its lifetime.
 
-    When every interval starts at a UTC midnight and lasts whole days (the
-    store's runs do), ``by_day`` plans the lookup with aggregates and
-    equi-joins only (see ``_first_truth_by_day``); by default a scalar check
-    on the rows decides.
+    Intervals that start at a UTC midnight and last whole days (the store's runs do) are looked
+    up with aggregates and equi-joins only (see ``_first_truth_by_day``).  Each row takes the
+    way that its own interval allows, whatever the others do; ``by_day`` sends all rows one way.
     """
-    if max_length_sec is None or by_day is None:
-        aligned = ((micros(F.col(start)) % F.lit(DAY * 1_000_000) == 0)
-                   & (F.col(length_sec) > 0) & (F.col(length_sec) % F.lit(DAY) == 0))
-        stats = rows.agg(F.max(length_sec).alias("m"), F.count_if(~aligned).alias("u")).first()
-        if max_length_sec is None:
-            max_length_sec = int(stats["m"] or 0)
-        if by_day is None:
-            by_day = stats["u"] == 0
+    columns = {"key": key, "start": start, "length_sec": length_sec, "truth_key": truth_key,
+               "truth_time": truth_time, "truth_value": truth_value}
+    whole_days = F.coalesce((micros(F.col(start)) % F.lit(DAY * 1_000_000) == 0) & (F.col(length_sec) > 0)
+                            & (F.col(length_sec) % F.lit(DAY) == 0), F.lit(False))
+    if by_day is None and bucket_sec is None:
+        longest = rows.where(~whole_days).agg(F.max(length_sec)).first()[0]
+        by_days = _first_truth_by_day(rows.where(whole_days), truth, **columns)
+        if longest is None:
+            return by_days
+        return by_days.unionByName(_first_truth_by_bucket(rows.where(~whole_days), truth, longest, DAY, **columns))
     if by_day:
-        return _first_truth_by_day(rows, truth, key=key, start=start, length_sec=length_sec,
-                                   truth_key=truth_key, truth_time=truth_time, truth_value=truth_value)
-    if bucket_sec is None:
-        # One-day groups: a hot entity's rows are spread over one group per day,
-        # at the price of a few more truth copies for week-long intervals.
-        bucket_sec = DAY
+        return _first_truth_by_day(rows, truth, **columns)
+    longest = max_length_sec or rows.agg(F.max(length_sec)).first()[0] or 0
+    return _first_truth_by_bucket(rows, truth, longest, bucket_sec or DAY, **columns)
+
+
+def _first_truth_by_bucket(rows: DataFrame, truth: DataFrame, max_length_sec: int, bucket_sec: int, *, key: str, start: str,
+                           length_sec: str, truth_key: str, truth_time: str, truth_value: str) -> DataFrame:
+    """``first_truth_within`` for any intervals of at most ``max_length_sec``.
+
+    With one-day buckets a hot entity's rows are spread over one group per day, at the price of a
+    few more truth copies for week-long intervals.
+    """
     b = F.lit(bucket_sec * 1_000_000)
     span = F.lit(int(max_length_sec) * 1_000_000)
 
@@ -200,7 +209,6 @@ def first_truth_within(rows: DataFrame, truth: DataFrame, *, key: str = "entity_
                                    "_k", "_b", "_time", "_kind", "_found")
     both = keyed.unionByName(truth_side)
 
-    from pyspark.sql import Window
     w = (Window.partitionBy("_k", "_b").orderBy(F.col("_time").desc(), F.col("_kind").desc())
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     scanned = both.withColumn("_next", F.last("_found", ignorenulls=True).over(w))
@@ -240,13 +248,12 @@ def _first_truth_by_day(rows: DataFrame, truth: DataFrame, *, key: str, start: s
     return joined.select(*rows.columns, F.col("_o.t").alias("truth_at"), F.col("_o.y").alias("truth_y"))
 
 
-def daily_oos_metrics(store: DataFrame, truth: DataFrame, until: DateLike,
-                      truth_key: str = "customer_id", max_length_sec: int | None = None) -> DataFrame:
-    """Metrics per (model_name, model_version_id, execution_day) against truth inside each validity interval.
+def judged_predictions(store: DataFrame, truth: DataFrame, until: DateLike, truth_key: str = "customer_id",
+                       max_length_sec: int | None = None) -> DataFrame:
+    """Store rows whose interval ends by ``until``, with ``y_actual`` from truth inside their own interval.
 
     A row's label is the earliest truth of its entity within [E, E + window);
-    none, null or NaN gives 0.  Only intervals ending by ``until`` count; store
-    repeats count each time.
+    none, null or NaN gives 0.  Store repeats stay; rows without an entity don't.
     """
     rows = store.where(F.col("entity_id").isNotNull()
                        & (interval_end_micros() <= micros(ts_lit(until))))
@@ -255,10 +262,60 @@ def daily_oos_metrics(store: DataFrame, truth: DataFrame, until: DateLike,
     t = truth.where(F.col(truth_key).isNotNull() & (F.col("observed_at") < ts_lit(until)))
     t = t.select(key_as_text(t, truth_key).alias("entity_id"), "observed_at", "y_actual")
     found = first_truth_within(rows, t, max_length_sec=max_length_sec)
-    pairs = found.withColumn("y_actual", default_label(F.col("truth_y")))
+    return found.withColumn("y_actual", default_label(F.col("truth_y")))
+
+
+def daily_oos_metrics(store: DataFrame, truth: DataFrame, until: DateLike,
+                      truth_key: str = "customer_id", max_length_sec: int | None = None) -> DataFrame:
+    """Metrics per (model_name, model_version_id, execution_day); see ``judged_predictions``."""
+    pairs = judged_predictions(store, truth, until, truth_key, max_length_sec)
     return evaluate_pairs(pairs, by=("model_name", "model_version_id", "execution_day"))
 
 
+def latest_before(points: DataFrame, rows: DataFrame, best: Column, *, key: str, at: str, ts: str = "ts") -> DataFrame:
+    """For every distinct (``key``, ``at``): ``found``, the least ``best`` among the key's rows of the last day
+    with rows before ``at``; null without any.
+
+    ``best`` is a struct that puts later rows first.  Rows are reduced to one per key and day before
+    they meet the points, and only a key's days are put in order, so neither a busy key nor a long
+    history gathers rows in one task, and no row is paired with a point.  Only points that do not lie
+    at a UTC midnight look into the rows of their own day, key and day by key and day.
+    """
+    day = lambda column: F.floor(micros(F.col(column)) / F.lit(DAY * 1_000_000))
+    points = points.select(F.col(key).alias("_k"), F.col(at).alias("_at"), day(at).alias("_d")).where("_k IS NOT NULL").distinct()
+    rows = rows.select(F.col(key).alias("_k"), F.col(ts).alias("_at"), day(ts).alias("_d"), best.alias("_best")).where("_k IS NOT NULL")
+    nothing = F.lit(None).cast(rows.schema["_best"].dataType)
+
+    daily = rows.groupBy("_k", "_d").agg(F.min("_best").alias("_best")).withColumn("_row", F.lit(1))
+    asked = points.select("_k", "_d").distinct().select("_k", "_d", nothing.alias("_best"), F.lit(0).alias("_row"))
+    earlier = Window.partitionBy("_k").orderBy("_d", "_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = daily.unionByName(asked).withColumn("_before", F.last("_best", ignorenulls=True).over(earlier)).where("_row = 0")
+
+    inside = points.where(micros(F.col("_at")) > F.col("_d") * F.lit(DAY * 1_000_000))
+    same_day = rows.join(inside.select("_k", "_d").distinct(), ["_k", "_d"], "left_semi").withColumn("_row", F.lit(1))
+    so_far = Window.partitionBy("_k", "_d").orderBy("_at", "_row").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    within = same_day.unionByName(inside.select("_k", "_at", "_d", nothing.alias("_best"), F.lit(0).alias("_row"))).withColumn(
+        "_within", F.min("_best").over(so_far)).where("_row = 0")
+    found = points.join(before.select("_k", "_d", "_before"), ["_k", "_d"]).join(
+        within.select("_k", "_at", "_within"), ["_k", "_at"], "left")
+    return found.select(F.col("_k").alias(key), F.col("_at").alias(at), F.coalesce("_within", "_before").alias("found"))
+
+
+def segment_metrics(pairs: DataFrame, rows: DataFrame, features: Sequence[str], key: str = "customer_id") -> DataFrame:
+    """Metrics per (model_name, model_version_id, feature, value) of the features that the customer had at the time.
+
+    They come from the entity's latest row before the execution date; ties: the latest load, then
+    the smallest values.  'unseen' stands for no earlier row.
+    """
+    values = [category(F.col(f), rows.schema[f].dataType).alias(f) for f in features]
+    best = F.struct((-micros(F.col("ts"))).alias("_t"), (-micros(F.col("loaded_at"))).alias("_l"), *values)
+    known = latest_before(pairs, rows.withColumn("entity_id", trimmed_key(F.col(key))), best, key="entity_id", at="prediction_execution_date")
+    joined = pairs.join(known, ["entity_id", "prediction_execution_date"], "left")
+    melted = joined.select("model_name", "model_version_id", "y_pred", "y_actual", F.inline(F.array(*[
+        F.struct(F.lit(f).alias("feature"), F.coalesce(F.col("found")[f], F.lit("unseen")).alias("value")) for f in features])))
+    return evaluate_pairs(melted, by=("model_name", "model_version_id", "feature", "value"))
+
+
 def label_coverage(store: DataFrame, truth: DataFrame, as_of: DateLike,
                    truth_key: str = "customer_id", max_length_sec: int | None = None) -> DataFrame:
     """Per (model_name, execution_day): rows, matured by T, matured with any truth loaded by T, share."""
@@ -315,12 +372,9 @@ def metric_degradation(daily: DataFrame, train_metrics: DataFrame) -> DataFrame:
     oos = sums.withColumns(metric_columns())
     latest = (train_metrics.groupBy("model_name", "model_version_id")
               .agg(F.max_by("metrics", "timestamp").alias("metrics")))
-    parsed = latest.select("model_name", "model_version_id",
-                           F.from_json("metrics", "map<string,double>").alias("m"))
-    joined = oos.join(parsed, ["model_name", "model_version_id"], "left")
+    joined = oos.join(latest, ["model_name", "model_version_id"], "left")
     rows = joined.select("model_name", "model_version_id", F.inline(F.array(*[
-        F.struct(F.lit(m).alias("metric"), F.col(m).alias("oos"),
-                 F.element_at(F.col("m"), F.lit(m)).alias("train_raw")) for m in METRICS])))
+        F.struct(F.lit(m).alias("metric"), F.col(m).alias("oos"), metric_value(F.col("metrics"), m).alias("train_raw")) for m in METRICS])))
     train = F.when(F.col("train_raw").isNull() | F.isnan("train_raw") | (F.col("train_raw") == -1),
                    F.lit(None).cast("double")).otherwise(F.col("train_raw"))
     return rows.select("model_name", "model_version_id", "metric", "oos", train.alias("train"),

@@ -229,6 +229,34 @@ DAILY_OOS_METRICS_SQL = (
     f"SELECT model_name, model_version_id, execution_day, n, tp, fp, fn, tn, {_METRICS} FROM c")
 
 
+def segment_metrics(spark: SparkSession, tables_dir: str, until: DateLike = DAILY_UNTIL,
+                    features: Sequence[str] = ("os", "country", "is_mobile")) -> DataFrame:
+    """Metrics per version and customer segment, to find the segments in which a model fails."""
+    store, truth, rows = _tables(spark, tables_dir, "predictions", "ground_truth", "feature_rows")
+    return ev.segment_metrics(ev.judged_predictions(store, truth, until), rows, features)
+
+
+_SEGMENT_PAIRS = _DAILY_PAIRS.replace("p.execution_day, p.y_pred", "p.execution_day, p.y_pred, p.entity_id, p.prediction_execution_date")
+
+SEGMENT_METRICS_SQL = f"""
+WITH judged AS ({_SEGMENT_PAIRS.replace('{until}', DAILY_UNTIL)}),
+f AS (SELECT trim(customer_id) AS entity_id, ts, loaded_at,
+             coalesce(nullif(lower(trim(os)), ''), 'null') AS os, coalesce(nullif(lower(trim(country)), ''), 'null') AS country,
+             coalesce(CAST(is_mobile AS VARCHAR), 'null') AS is_mobile FROM feature_rows),
+points AS (SELECT DISTINCT entity_id, prediction_execution_date FROM judged),
+last AS (SELECT entity_id, prediction_execution_date, os, country, is_mobile
+         FROM points JOIN f USING (entity_id) WHERE f.ts < prediction_execution_date
+         QUALIFY row_number() OVER (PARTITION BY entity_id, prediction_execution_date
+                                    ORDER BY ts DESC, loaded_at DESC, os, country, is_mobile) = 1),
+wide AS (SELECT j.*, l.os, l.country, l.is_mobile FROM judged j LEFT JOIN last l USING (entity_id, prediction_execution_date)),
+pairs AS (SELECT model_name, model_version_id, y_pred, y_actual, 'os' AS feature, coalesce(os, 'unseen') AS value FROM wide
+          UNION ALL SELECT model_name, model_version_id, y_pred, y_actual, 'country', coalesce(country, 'unseen') FROM wide
+          UNION ALL SELECT model_name, model_version_id, y_pred, y_actual, 'is_mobile', coalesce(is_mobile, 'unseen') FROM wide),
+c AS ({_COUNTS.replace('{by}', 'model_name, model_version_id, feature, value')})
+SELECT model_name, model_version_id, feature, value, n, tp, fp, fn, tn, {_METRICS} FROM c
+"""
+
+
 def label_coverage(spark: SparkSession, tables_dir: str, as_of: DateLike = DAILY_UNTIL) -> DataFrame:
     """How many stored predictions have matured by T, and how many of those found truth loaded by T."""
     store, truth = _tables(spark, tables_dir, "predictions", "ground_truth")

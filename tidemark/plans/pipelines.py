@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tidemark.functions.features import DEFAULT_SPEC
 from tidemark.functions.metrics import METRICS
 from tidemark.functions.scoring import DEFAULT_CUTOFF, STANDARD_SCORER, LogitScorer, threshold_label
+from tidemark.operators import backtest as bt
 from tidemark.operators import evaluation as ev
 from tidemark.operators import explain as ex
 from tidemark.operators import models as mdl
@@ -360,6 +361,15 @@ def train_promote_score(spark: SparkSession, tables_dir: str, model: str = "purc
                           F.lit(float(run.metrics["accuracy"])).alias("holdout_accuracy"))
 
 
+def rolling_backtest(spark: SparkSession, tables_dir: str, first: str = "2025-01-29", last: str = "2025-03-19",
+                     every: int = 7, train_days: int = 28, test_days: int = 7) -> DataFrame:
+    """How a model retrained every ``every`` days does on the days that follow, against always predicting one label."""
+    ensure_utc(spark)
+    begin, end = dt.date.fromisoformat(first), dt.date.fromisoformat(last)
+    cuts = [begin + dt.timedelta(days=d) for d in range(0, (end - begin).days + 1, every)]
+    return bt.rolling_backtest(read_table(spark, tables_dir, "feature_rows"), DEFAULT_SPEC, cuts, train_days, test_days)
+
+
 def explain_trained_model(spark: SparkSession, tables_dir: str, executed_at: str = "2025-03-01", artifact: str | None = None) -> DataFrame:
     """Explain a saved model's scores of a day's customers; without an artifact a model is trained first."""
     ensure_utc(spark)
