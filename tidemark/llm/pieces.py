@@ -14,6 +14,7 @@ predecessor, and following these back from a word's end gives the model's own en
 from __future__ import annotations
 
 import os
+from array import array
 from functools import lru_cache
 
 import numpy as np
@@ -42,15 +43,18 @@ class WordEncoder:
         self.ids = {names[i].replace(_MARK, " "): i for i in plain}
         self.rank = {piece: -loaded.get_score(i) for piece, i in self.ids.items()}
         self.allowed: dict[tuple[str, str], bool] = {}
+        self.known: dict[str, bytes] = {}  # words encoded before, as 32-bit ids
+        self.older: dict[str, bytes] = {}
         self.edges = {}
         for piece in [p for p in self.ids if len(p) == 1]:
             self.edges[piece] = ([(piece, _NEVER)], [(piece, _NEVER)])
         for piece in self.ids:
             if len(piece) > 1:
                 self._merge(piece)
-        self.reach: dict[str, int] = {}  # longest piece that ends in these two characters
+        sizes: dict[str, set[int]] = {}  # by their last three characters
         for piece in self.edges:
-            self.reach[piece[-2:]] = max(len(piece), self.reach.get(piece[-2:], 1))
+            sizes.setdefault(piece[-3:], {1, 2}).add(len(piece))
+        self.sizes = {ending: tuple(sorted(found)) for ending, found in sizes.items()}
         self.text = pa.array([b"" if loaded.is_control(i) else " ⁇ ".encode() if loaded.is_unknown(i)
                               else bytes([int(names[i][3:5], 16)]) if loaded.is_byte(i)
                               else names[i].replace(_MARK, " ").encode() for i in range(size)], pa.binary())
@@ -103,7 +107,7 @@ class WordEncoder:
 
     def encode(self, words: list[str]) -> list[list[int]]:
         """Piece ids of each word; ``words`` must be sorted."""
-        ids, edges, reach, allowed, follows = self.ids, self.edges, self.reach, self.allowed, self.follows
+        ids, edges, sizes, allowed, follows = self.ids, self.edges, self.sizes, self.allowed, self.follows
         result, last, previous = [], [""], ""  # last[i]: the piece that ends the first i characters
         for word in words:
             shared, most = 0, min(len(word), len(previous))
@@ -111,10 +115,11 @@ class WordEncoder:
                 shared += 1
             del last[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                # exactly one piece can end here; mostly the one before goes on, else look from short to long
-                longest = min(end, reach.get(word[max(0, end - 2):end], 1))
-                for size in (len(last[-1]) + 1, *range(1, longest + 1)):
+                # exactly one piece can end here; mostly the one before goes on
+                for size in (len(last[-1]) + 1, *sizes.get(word[max(0, end - 3):end], (1, 2))):
                     start = end - size
+                    if start < 0:
+                        continue
                     piece = word[start:end]
                     if piece in edges and (start == 0 or allowed.get((last[start], piece))
                                            or follows(last[start], piece)):
@@ -135,6 +140,23 @@ class WordEncoder:
             result.append(found[::-1])
         return result
 
+    def encode_distinct(self, words: list[str], most: int = 250_000) -> list[bytes]:
+        """Piece ids of distinct words, as bytes.
+
+        At least the ``most`` words seen last are kept for the next texts, and at most twice as many
+        besides those of ``words``.
+        """
+        older, known = self.older, self.known
+        for word in words:
+            if word not in known and word in older:
+                known[word] = older[word]
+        new = sorted(word for word in words if word not in known)
+        known.update(zip(new, (array("i", ids).tobytes() for ids in self.encode(new))))
+        found = [known[word] for word in words]
+        if len(known) > most:
+            self.older, self.known = known, {}
+        return found
+
 
 @lru_cache(maxsize=2)
 def _encoder(model: bytes) -> WordEncoder:
@@ -166,12 +188,9 @@ def encode(text: Column, model: bytes, part_bytes: int = 6_000_000) -> Column:
             begins[np.concatenate([[0], stops[:-1]])[np.diff(stops, prepend=0) > 0]] = True
         cuts = np.append(np.flatnonzero(begins), len(data)).astype(np.int32)
         words = pa.StringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data)).dictionary_encode()
-        distinct = words.dictionary.to_pylist()
-        order = sorted(range(len(distinct)), key=distinct.__getitem__)
-        encoded = encoder.encode([distinct[i] for i in order])
-        place = np.empty(len(order), np.int64)
-        place[order] = np.arange(len(order))
-        taken = pa.array(encoded, pa.list_(pa.int32())).take(pa.array(place[words.indices.to_numpy()]))
+        encoded = encoder.encode_distinct(words.dictionary.to_pylist())
+        ends = np.cumsum([0, *map(len, encoded)]) // 4
+        taken = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), np.int32))).take(words.indices)
         first_word = np.searchsorted(cuts[:-1], np.concatenate([[0], stops]))
         offsets = taken.offsets.to_numpy()[first_word] if len(taken) else np.zeros(len(rows) + 1, np.int32)
         empty = np.append([r is None for r in rows], False)
