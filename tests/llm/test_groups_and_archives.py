@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 
 import pytest
@@ -141,6 +142,64 @@ def test_cards_beside_other_numbers(spark):
     assert all(r.n == 2 and r.text.startswith(new_visa + " ") for r in kept)
 
 
+def test_pseudonyms_equal_a_plain_computation(spark):
+    """Cards, bank accounts and national numbers, all made up or published as examples."""
+    key = "k"
+
+    def shift(*parts) -> int:
+        return int(hashlib.sha256("|".join(map(str, (key, *parts, key))).encode()).hexdigest()[:15], 16)
+
+    def permuted(digits: str, kind: str) -> str:
+        half, rest = len(digits) // 2, len(digits) - len(digits) // 2
+        a, b = int(digits[:half]), int(digits[half:])
+        for turn in range(1, 6):
+            a = (a + shift(kind, 10 ** half, turn, b)) % 10 ** half
+            b = (b + shift(kind + "'", 10 ** rest, turn, a)) % 10 ** rest
+        return f"{a:0{half}}{b:0{rest}}"
+
+    def fill(pattern: str, digits: str) -> str:
+        left = iter(digits)
+        return "".join(next(left) if c.isdigit() else c for c in pattern)
+
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    def card(text: str) -> str:
+        digits = text.replace(" ", "")
+        start = digits[:4] + permuted(digits[4:-1], "card")
+        return fill(text, next(start + c for c in "0123456789" if luhn(start + c)))
+
+    def account(text: str) -> str:
+        plain = text.replace(" ", "")
+        new = fill(plain[4:], permuted("".join(filter(str.isdigit, plain[4:])), "account"))
+        check = 98 - int("".join(str(int(c, 36)) for c in new + plain[:2] + "00")) % 97
+        return fill(text, "".join(filter(str.isdigit, f"{check:02}{new}")))
+
+    plain = lambda text, kind: fill(text, permuted("".join(filter(str.isdigit, text)), kind))
+    values = {"5555555555554444": card, "3782 822463 10005": card, "6011 1111 1111 1117": card,
+              "GB29 NWBK 6016 1331 9268 19": account, "DE89370400440532013000": account,
+              "(212) 555-0123": lambda t: plain(t, "national phone"), "212.555.0123": lambda t: plain(t, "national phone"),
+              "078-05-1120": lambda t: plain(t, "social security")}
+    rows = [(i, f"a {value}, b") for i, value in enumerate(values)]
+    found = private.pseudonymize(spark.createDataFrame(rows, "id int, text string"), key, replaced="n").orderBy("id").collect()
+    assert [r.text for r in found] == [f"a {change(value)}, b" for value, change in values.items()]
+    assert [r.n for r in found] == [1] * len(values)
+
+
+def test_ordinary_numbers_and_long_texts_stay(spark):
+    rng = random.Random(2)
+    texts = [" ".join(str(rng.randrange(10 ** rng.choice(digits))) for _ in range(12)) for digits in ([4], [1, 2, 3, 4, 5, 6]) for _ in range(250)]
+    texts += [" ".join(f"{rng.randrange(10_000):04}" for _ in range(12)) for _ in range(250)]
+    texts += [" ".join(map(str, range(1, 40))), "GB29 NWBK 6016 1331 9268 18", "4111111111111112", "7536784127813050", "x@" + "a." * 500_000 + "1"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "id int, text string")
+    rows = private.pseudonymize(docs, "k", replaced="n").orderBy("id").collect()
+    changed = [r.text for r in rows if r.n or r.text != texts[r.id]]
+    # four groups beside shorter numbers that pass every test of a card cannot be told from one
+    assert len(changed) <= 10 and not set(changed) & set(texts[500:])
+    dotted = spark.createDataFrame([("x@" + "a." * 500_000 + "com",)], "text string")
+    assert private.pseudonymize(dotted, "k", replaced="n").first().n == 1
+
+
 def test_permutation_never_merges_values(spark):
     size = [F.lit(n).cast("long") for n in (13, 9)]
     pairs = spark.range(13 * 9).select(private.permuted(F.floor(F.col("id") / 9), F.pmod("id", F.lit(9)), *size, F.lit("k"), "t").alias("p"))

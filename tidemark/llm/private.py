@@ -1,8 +1,8 @@
 """Replacing personal data in texts by pseudonyms of the same format.
 
 A keyed permutation (a Feistel network over the valid values of each format) maps card
-numbers to card numbers with a right check digit, phone numbers to phone numbers, IPv4
-addresses to addresses and dates to dates.  One value gets the same pseudonym in every
+numbers to card numbers of the same maker with a right check digit, phone numbers to phone
+numbers, IPv4 addresses to addresses and dates to dates.  One value gets the same pseudonym in every
 document, and two values never share one, so records stay linked.  E-mail names and secret
 tokens have no numeric format; they get keyed digests of their own kind.
 
@@ -11,23 +11,32 @@ Everything is a column expression: texts never leave the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import secrets
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Formats looked for, each tried in this order at every place of a text.
 FORMATS = {
     "secret": r"(?=[A-Fa-f]*+[0-9])(?<=(?i:token|secret|password|passwd|api_key|apikey)[ ]?[=:][ ]?[\"']?)"
               r"[0-9A-Fa-f]{32,64}+(?![0-9A-Za-z])",
-    "email": r"(?<![\w.%+-])\w[\w.%+-]*+@[A-Za-z0-9][A-Za-z0-9-]*+(?:\.[A-Za-z0-9-]++)*\.[A-Za-z]{2,}+",
+    "email": r"(?<![\w.%+-])\w[\w.%+-]*+@[A-Za-z0-9][A-Za-z0-9.-]*\.[A-Za-z]{2,}+",
     "phone": r"(?<![\w+])\+\d{1,3}[ -]?(?:\(\d{2,4}\)|\d{2,4})[ -]?\d{3,4}[ -]?\d{4}(?!\d)",
+    "national phone": r"(?<![\w+.-])(?:\(\d{3}\) ?|\d{3}[-. ])\d{3}[-.]\d{4}(?![\w-]|\.\d)",
+    "social security number": r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])",
     "address": r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?![\w]|\.\d)",
     "date": r"(?<![\w-])\d{4}-\d{2}-\d{2}(?![\w-])",
+    "bank account": r"(?<!\w)[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?!\w)",
+    "card": r"(?<![\w.-])[2-6]\d{12,18}+(?![\w-])",
+    "card groups": r"(?<![\w.-])\d{4}(?:[ -]\d{4}(?!\w|-\d\d-\d\d)){3,}+",
+    "short grouped card": r"(?<![\w.-])3\d{3}(?<space>[ -])\d{6}\k<space>\d{4,5}(?!\w)",
 }
-#: Numbers in a row, of which some may be the parts of cards; values of other formats end the row.
-_NUMBERS = r"\d++(?:-\d++)*+(?![\w-])"
-FORMATS["card"] = (r"(?<![\w.-])(?=\d(?:[ -]?\d){12})(?!\d{20})" + _NUMBERS
-                   + rf"(?: (?!{FORMATS['email']}|{FORMATS['address']}|{FORMATS['date']}){_NUMBERS})*+")
 
+#: Numbers that card makers give out, by their first digits and length.
+CARD_RANGES = (r"^(4\d{12}(\d{3}){0,2}|5[1-5]\d{14}|2(22[1-9]|2[3-9]\d|[3-6]\d\d|7[01]\d|720)\d{12}|3[47]\d{13}"
+               r"|3(0[0-5]|[689]\d)\d{11}|35(2[89]|[3-8]\d)\d{12}|6(011|4[4-9]\d|5\d\d)\d{12,15}|62\d{14,17})$")
+
+_CARD_ROW = r"^\d{4}([ -]\d{4}){3,}$"
 _ANY = "|".join(FORMATS.values())
 _FIRST_DAY, _DAYS = "1900-01-01", (270, 271)  # 73,170 days, up to May 2100
 
@@ -84,61 +93,63 @@ def _luhn(digits: Column) -> Column:
     return F.call_function("luhn_check", digits)
 
 
+def _is_card(digits: Column) -> Column:
+    return digits.rlike(CARD_RANGES) & _luhn(digits)
+
+
+def _new_card(digits: Column, key: Column) -> Column:
+    """Another number that begins with the same four digits and has a right check digit."""
+    middle = _permuted_digits(F.substr(digits, F.lit(5), F.length(digits) - 5), key, "card")
+    return _let(_let(middle, lambda m: F.concat(F.substr(digits, F.lit(1), F.lit(4)), m)), lambda n: F.filter(
+        F.transform(F.sequence(F.lit(0), F.lit(9)), lambda check: F.concat(n, check.cast("string"))), _luhn)[0])
+
+
 def _card(value: Column, key: Column) -> Column:
-    digits = _digits(value)
-    number = _permuted_digits(F.substr(digits, F.lit(1), F.length(digits) - 1), key, "card")
-    with_check = _let(number, lambda n: F.filter(F.transform(F.sequence(F.lit(0), F.lit(9)), lambda c: F.concat(n, c.cast("string"))),
-                                                 _luhn)[0])
-    return _let(with_check, lambda d: _filled(value, d))
+    return _let(_digits(value), lambda d: F.when(_is_card(d), _let(_new_card(d, key), lambda new: _filled(value, new))).otherwise(value))
 
 
-def _card_places(groups: Column) -> Column:
-    """First group and number of groups of each card in a row of digit groups.
+def _card_groups(value: Column, key: Column) -> Column:
+    """A row of four-digit groups that is made up of cards, but for two groups before or after them.
 
-    A card has 13 to 19 digits that pass the Luhn check, and begins and ends with a group.
-    The whole row is tried first.  Other runs may pass by chance: one of a usual form (16
-    digits, or 15 that begin with 34 or 37) goes before those that overlap it, then the longest.
+    Longer rows are tables of numbers, some of which look like cards by chance.
     """
-    digits = lambda at, n: _digits(F.array_join(F.slice(groups, at, n), ""))
-    passes = lambda d: F.length(d).between(13, 19) & _luhn(d)
-    last = F.size(groups)
+    def row(digits: Column) -> Column:
+        groups = F.floor(F.length(digits) / 4).cast("int")
+        cards = lambda skipped: F.floor((groups - skipped) / 4).cast("int")
+        parts = lambda skipped: F.transform(F.sequence(F.lit(0), F.greatest(cards(skipped), F.lit(1)) - 1),
+                                            lambda i: F.substr(digits, 4 * skipped + 16 * i + 1, F.lit(16)))
+        fits = F.filter(F.array(*map(F.lit, range(3))), lambda skipped: (skipped + F.pmod(groups - skipped, F.lit(4)) <= 2)
+                        & F.forall(parts(skipped), _is_card))
+        new = lambda skipped: F.concat(
+            F.substr(digits, F.lit(1), 4 * skipped), F.array_join(F.transform(parts(skipped), lambda part: _new_card(part, key)), ""),
+            F.substr(digits, 4 * skipped + 16 * cards(skipped) + 1, F.length(digits)))
+        return _let(fits, lambda found: F.when(F.size(found) == 0, value).otherwise(_let(new(found[0]), lambda d: _filled(value, d))))
 
-    def runs(at: Column) -> Column:
-        sized = F.transform(F.sequence(F.lit(1), F.least(F.lit(19), last - at + 1)),
-                            lambda n: F.struct(n.alias("n"), digits(at, n).alias("digits")))
-        return F.transform(F.filter(sized, lambda r: passes(r["digits"])),
-                           lambda r: F.struct(r["digits"].rlike("^([0-9]{16}|3[47][0-9]{13})$").alias("usual"), r["n"].alias("n")))
+    return _let(_digits(value), row)
 
-    def chosen(found: Column) -> Column:
-        def step(state: Column, at: Column) -> Column:
-            free = F.filter(found[at - 1], lambda r: r["usual"] | ~F.exists(
-                F.flatten(F.slice(found, at + 1, r["n"] - 1)), lambda other: other["usual"]))
-            return F.when(at < state["next"], state).otherwise(_let(F.array_max(free)["n"], lambda n: F.when(n.isNull(), state).otherwise(
-                F.struct((at + n).alias("next"), F.concat(state["places"], F.array(F.struct(at.alias("at"), n.alias("n")))).alias("places")))))
 
-        none = F.struct(F.lit(1).alias("next"), F.array().cast("array<struct<at:int,n:int>>").alias("places"))
-        return F.aggregate(F.sequence(F.lit(1), last), none, step)["places"]
+def _remainder(text: Column) -> Column:
+    """Remainder by 97 of a text of digits and letters, where A counts as 10 and Z as 35."""
+    def step(sum_: Column, char: Column) -> Column:
+        letter = char.rlike("[A-Z]")
+        return F.pmod(F.when(letter, sum_ * 100 + F.ascii(char) - 55).otherwise(sum_ * 10 + F.ascii(char) - 48), F.lit(97))
+    return F.aggregate(F.split(text, ""), F.lit(0), step)
 
-    whole = F.array(F.struct(F.lit(1).alias("at"), last.alias("n")))
-    return F.when(passes(digits(F.lit(1), last)), whole).otherwise(_let(F.transform(F.sequence(F.lit(1), last), runs), chosen))
 
+def _bank_account(value: Column, key: Column) -> Column:
+    """International account numbers with right check digits; only the digits change."""
+    def changed(plain: Column) -> Column:
+        country, account = F.substr(plain, F.lit(1), F.lit(2)), F.substr(plain, F.lit(5), F.length(plain))
+        new = _let(_permuted_digits(_digits(account), key, "account"), lambda d: _filled(account, d))
+        both = _let(new, lambda n: F.concat(F.lpad((98 - _remainder(F.concat(n, country, F.lit("00")))).cast("string"), 2, "0"), n))
+        right = (_remainder(F.concat(account, F.substr(plain, F.lit(1), F.lit(4)))) == 1) & (F.length(_digits(account)) > 1)
+        return F.when(right, _let(both, lambda b: _filled(value, _digits(b)))).otherwise(value)
 
-def _cards(value: Column, key: Column) -> Column:
-    """The row of numbers with every card replaced, and how many cards changed."""
-    def replaced(groups: Column) -> Column:
-        text = lambda at, n: F.array_join(F.slice(groups, at, n), "")
+    return _let(F.replace(value, F.lit(" "), F.lit("")), changed)
 
-        def joined(places: Column) -> Column:
-            ends = F.concat(F.array(F.lit(1)), F.transform(places, lambda p: p["at"] + p["n"]))
-            cards = F.transform(places, lambda p: _let(text(p["at"], p["n"]), lambda old: F.struct(old.alias("old"), _card(old, key).alias("new"))))
-            return _let(cards, lambda c: F.struct(
-                F.concat(F.array_join(F.transform(places, lambda p, i: F.concat(text(ends[i], p["at"] - ends[i]), c[i]["new"])), ""),
-                         text(F.element_at(ends, -1), F.size(groups))).alias("new"),
-                F.size(F.filter(c, lambda x: x["old"] != x["new"])).alias("n")))
 
-        return _let(_card_places(groups), joined)
-
-    return _let(F.regexp_extract_all(value, F.lit("[0-9]+[ -]?"), F.lit(0)), replaced)
+def _number(value: Column, key: Column, kind: str) -> Column:
+    return _let(_permuted_digits(_digits(value), key, kind), lambda d: _filled(value, d))
 
 
 def _phone(value: Column, key: Column) -> Column:
@@ -178,31 +189,40 @@ def _secret(value: Column, key: Column) -> Column:
 
 
 def pseudonym(value: Column, key: Column) -> Column:
-    """Struct of what replaces one found value (``new``) and the number of values changed in it (``n``).
-
-    A value that fails its format's validation stays as it is.
-    """
-    one = (F.when(value.contains("@"), _email(value, key))
+    """What replaces one found value.  A value that fails its format's validation stays as it is."""
+    return (F.when(value.contains("@"), _email(value, key))
             .when(value.startswith("+"), _phone(value, key))
-            .when(value.rlike(r"^\d{1,3}\."), _address(value, key))
+            .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), _secret(value, key))
+            .when(value.rlike(r"^[A-Z]{2}\d\d"), _bank_account(value, key))
+            .when(value.rlike(r"^(\d{1,3}\.){3}\d{1,3}$"), _address(value, key))
             .when(value.rlike(r"^\d{4}-\d{2}-\d{2}$"), _date(value, key))
-            .when(value.rlike(r"^[0-9A-Fa-f]{32,}$"), _secret(value, key)))
-    changed = lambda new: F.struct(new.alias("new"), (new != value).cast("int").alias("n"))
-    return _let(one, lambda new: F.when(new.isNull(), _cards(value, key)).otherwise(changed(new)))
+            .when(value.rlike(r"^\d{3}-\d{2}-\d{4}$"), _number(value, key, "social security"))
+            .when(value.rlike(r"^\(?\d{3}\)?[-. ]*\d{3}[-.]\d{4}$"), _number(value, key, "national phone"))
+            .when(value.rlike(_CARD_ROW), _card_groups(value, key))
+            .otherwise(_card(value, key)))
+
+
+def given_key(spark: SparkSession) -> str:
+    """The key in ``spark.tidemark.pseudonymKey``; without it, a new one, which links values within one run only."""
+    return spark.conf.get("spark.tidemark.pseudonymKey", None) or secrets.token_hex(32)
 
 
 def pseudonymize(docs: DataFrame, key: str, text: str = "text", replaced: str | None = None) -> DataFrame:
     """Replace personal data in ``text``; all other columns stay.
 
-    Looked for are e-mail addresses, international phone numbers, IPv4 addresses, ISO dates,
-    payment card numbers (13 to 19 digits that pass the Luhn check) and hexadecimal secrets
-    after a name such as ``token``.  ``replaced`` names a column that gets the number of
-    values changed.  A null text stays null, with 0 values changed; an empty one stays empty.
+    Looked for are e-mail addresses, international phone numbers and those written like 212-555-0123,
+    social security numbers, IPv4 addresses, ISO dates, international bank account numbers and
+    payment cards with right check digits, and hexadecimal secrets after a name such as ``token``.
+    ``replaced`` names a column that gets the number of values changed.  A null text stays null, with
+    0 values changed; an empty one stays empty.  Repeated rows are changed alike.  Whoever has the key
+    can undo the pseudonyms; it stands in the query's plan.
     """
     secret = F.lit(key)
     whole = F.col(text)
-    changes = F.transform(F.regexp_extract_all(whole, F.lit(_ANY), F.lit(0)),
-                          lambda value: pseudonym(value, secret))
+    found_values = F.regexp_extract_all(whole, F.lit(_ANY), F.lit(0))
+    changes = F.transform(found_values, lambda value: _let(pseudonym(value, secret), lambda new: F.struct(
+        new.alias("new"), F.when(new == value, 0).when(value.rlike(_CARD_ROW), F.floor(F.length(_digits(value)) / 16).cast("int"))
+        .otherwise(1).alias("n"))))
     changes = F.when(whole.rlike("[0-9@]"), changes)  # every format has a digit or an @
     found = docs.withColumn("_changes", changes)
     gaps = F.split(whole, _ANY, -1)
@@ -213,7 +233,7 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text", replaced: str |
     return found.withColumns(columns).drop("_changes")
 
 
-def pseudonymized_documents(spark, tables_dir: str, key: str = "corpus") -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
     """Every document with its personal data replaced, and how many values that were."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    return pseudonymize(docs.select("doc_id", "text"), key, replaced="n_replaced")
+    return pseudonymize(docs.select("doc_id", "text"), key or given_key(spark), replaced="n_replaced")
