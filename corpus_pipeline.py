@@ -7,12 +7,14 @@ folder with the other tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.contamination import benchmark_matches
 from tidemark.llm.pieces import read_model, with_pieces
-from tidemark.llm.private import pseudonymize
+from tidemark.llm.private import given_key, pseudonymize
 from tidemark.llm.quality import judge_quality
 from tidemark.llm.similarity import similar_documents
 from tidemark.llm.store import stored
@@ -24,22 +26,30 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return judged.filter("quality.kept").select("_row.*")
 
 
+def _without(docs: DataFrame, find: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` without the rows whose ``_key`` is in what ``find`` returns for them.
+
+    The key is the row's own, so repeated rows and rows without an id are told apart.
+    """
+    keyed = stored(docs.withColumn("_key", F.monotonically_increasing_id()), "keyed-documents")
+    return keyed.join(find(keyed).select("_key").distinct(), "_key", "left_anti").select(docs.columns)
+
+
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies; rows without an id stay."""
-    others = similar_documents(docs).filter("doc_id <> class_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
+    """Keep the first row of each group of near copies, equal rows included; rows without text stay."""
+    return _without(docs, lambda keyed: similar_documents(keyed, "_key").filter("_key <> class_id"))
 
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    leaks = benchmark_matches(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet")).select("doc_id")
-    return docs.join(leaks.distinct(), "doc_id", "left_anti").select(docs.columns)
+    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return _without(docs, lambda keyed: benchmark_matches(keyed, items, "_key"))
 
 
 def protect_people(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by pseudonyms; ``n_chars`` follows the new text."""
-    changed = pseudonymize(docs, "corpus")
-    return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns) if "n_chars" in docs.columns else changed
+    changed = pseudonymize(docs, given_key(spark))
+    return changed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else changed
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
