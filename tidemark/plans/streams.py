@@ -173,7 +173,7 @@ d AS (SELECT s.*, l.logged, CASE WHEN isnan(s.score) THEN 0 ELSE s.score END AS
       FROM (""" + STREAM_SERVED_LOG_SQL + """) s JOIN l USING (request_id))
 SELECT CAST(ts AT TIME ZONE 'UTC' AS DATE) AS day, model_name, model_version_id AS served_version, count(*) AS requests,
        avg(abs(served - logged)) AS mean_diff, max(abs(served - logged)) AS max_diff,
-       CASE WHEN model_version_id IS NOT NULL THEN count(*) FILTER (WHERE (served > 0.1) <> (logged > 0.1)) END AS label_changes
+       CASE WHEN max(model_version_id) IS NOT NULL THEN count(*) FILTER (WHERE (served > 0.1) <> (logged > 0.1)) END AS label_changes
 FROM d GROUP BY ALL
 """
 
