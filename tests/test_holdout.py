@@ -25,15 +25,20 @@ def test_parse_types_and_rejects(spark):
         ("test_a.jsonl", 5, '{"X": ["a", true, "US", 1'),
         ("test_a.jsonl", 6, ''),
         ("test_a.jsonl", 7, '[1, 2, 3, 4]'),
+        ("test_a.jsonl", 8, '{"X": ["a", true, "US", 1], "y": true} '),
+        ("test_a.jsonl", 9, '{"X": ["a", true, "US", 1], "y": 1} more'),
+        ("test_a.jsonl", 10, '{"X": ["a", true, "US", 1]}, {"y": 1}'),
+        ("test_a.jsonl", 11, '{"X": ["a", true, "US", 1]}] x'),
+        ("test_a.jsonl", 12, '{"X": ["a", true, "US", 1], "y": 1, "y": 0}'),
         ("train_b.jsonl", 1, '{"X": ["a", true, "US", 1], "y": 1}'),
     ])
     records, rejects = parse_holdout(lines)
     got = {r.line_no: r for r in records.collect()}
-    assert set(got) == {1, 2, 3}
+    assert set(got) == {1, 2, 3, 8} and got[8].y is None
     assert (got[1].os, got[1].is_mobile, got[1].country, got[1].pageviews, got[1].y) == ("ios", True, "US", 11, 1.0)
     assert (got[2].is_mobile, got[2].country, got[2].pageviews, got[2].y) == (False, None, 2, 0.0)
     assert (got[3].os, got[3].is_mobile, got[3].pageviews, got[3].y) == (None, None, None, None)
-    assert sorted(r.line_no for r in rejects.collect()) == [4, 5, 7]
+    assert sorted(r.line_no for r in rejects.collect()) == [4, 5, 7, 9, 10, 11, 12]
 
 
 def test_last_line_without_newline_is_read(spark):

@@ -52,15 +52,16 @@ def test_backfill_is_keyed_idempotent_and_inserts_nothing(spark, store):
                                   "entity_id string, prediction_execution_date timestamp, model_name string, y_actual double")
     n = store.read().count()
     for _ in range(2):
-        out = st.backfill_ground_truth(store, pairs)
+        out = st.backfill_ground_truth(store, st.one_per_key(pairs))
         assert out.count() == n
         got = sorted((r.entity_id, r.model_name, r.execution_day.day, r.y_actual) for r in out.collect())
         assert got == [("1", "m", 15, None), ("1", "m", 16, None), ("1", "x", 15, None),
                        ("2", "m", 15, 1.0), ("2", "m", 15, 1.0)]
 
 
-def test_conflicting_update_keys_change_nothing(spark, store):
-    pairs = spark.createDataFrame([("2", utc(2024, 1, 15), "m", 1.0), ("2", utc(2024, 1, 15), "m", 0.0)],
+@pytest.mark.parametrize("second", [0.0, 1.0])
+def test_repeated_update_keys_change_nothing(spark, store, second):
+    pairs = spark.createDataFrame([("2", utc(2024, 1, 15), "m", 1.0), ("2", utc(2024, 1, 15), "m", second)],
                                   "entity_id string, prediction_execution_date timestamp, model_name string, y_actual double")
     before = _digest(store.path, "never")
     with pytest.raises(st.DuplicateKeyError):

@@ -177,15 +177,21 @@ def _check_unique(updates: DataFrame, keys: Sequence[str]) -> None:
         raise DuplicateKeyError(f"update source holds key {dup[0].asDict()} more than once")
 
 
+def one_per_key(pairs: DataFrame) -> DataFrame:
+    """The distinct keys of the pairs with their ``y_actual``: repeated predictions share one truth."""
+    return pairs.select(*KEY, "y_actual").distinct()
+
+
 def backfill_ground_truth(store: PredictionStore, pairs: DataFrame) -> DataFrame:
     """Set y_actual on (entity_id, prediction_execution_date, model_name) from the pairs.
 
     Other rows keep their values, nothing is inserted, repeated store rows all
-    receive the value, and running twice gives the same store.  A key with
-    two different values in the pairs is an error and changes nothing.
+    receive the value, and running twice gives the same store.  A key that
+    occurs twice in the pairs is an error and changes nothing; ``one_per_key``
+    reduces pairs of repeated predictions.
     Returns the whole store read back.
     """
-    updates = pairs.select(*KEY, F.col("y_actual").cast("double").alias("_new")).distinct()
+    updates = pairs.select(*KEY, F.col("y_actual").cast("double").alias("_new"))
     updates = updates.where(F.col("entity_id").isNotNull())
     _check_unique(updates, KEY)
     updates = updates.withColumn("execution_day", F.to_date("prediction_execution_date"))

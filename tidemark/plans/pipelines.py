@@ -195,7 +195,7 @@ def run_oos_evaluation(spark: SparkSession, tables_dir: str, store: st.Predictio
                                        model, clock or st.utc_now())
     history = st.append_rows(spark, history_path or run_dir(spark, "oos_metrics"), history_rows,
                              st.OOS_METRICS_SCHEMA)
-    updated = st.backfill_ground_truth(store, pairs)
+    updated = st.backfill_ground_truth(store, st.one_per_key(pairs))
     return OosRun(results, pairs_path, truth_dropped, history, updated)
 
 

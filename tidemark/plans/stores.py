@@ -109,7 +109,7 @@ def backfill_ground_truth(spark: SparkSession, tables_dir: str, model: str = pe.
                           window: tuple[str, str] = pe.WINDOW) -> DataFrame:
     """The store after setting y_actual from the window's matched pairs."""
     store = store_copy(spark, tables_dir)
-    out = st.backfill_ground_truth(store, oos_pairs(spark, tables_dir, model, window))
+    out = st.backfill_ground_truth(store, st.one_per_key(oos_pairs(spark, tables_dir, model, window)))
     return out.select(*ev.STORE_COLUMNS, "y_actual")
 
 

@@ -36,19 +36,31 @@ def _item(v: Column, i: int, kind: str) -> Column:
     raise ValueError(kind)
 
 
+def _whole_value(line: Column) -> Column:
+    """The line as one JSON value; null when it is none, or when other text follows the value.
+
+    The parser stops after a first value, so the line is put in a list and its hash after it:
+    only a line that is one value leaves the hash in second place.
+    """
+    mark = F.xxhash64(line)
+    pair = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(pair, "$[1]", "long") == mark, F.try_variant_get(pair, "$[0]", "variant"))
+
+
 def parse_holdout(lines: DataFrame, features: Sequence[str] = HOLDOUT_FEATURES,
                   kinds: dict[str, str] | None = None, prefix: str = "test_") -> tuple[DataFrame, DataFrame]:
     """Split holdout lines into (records, rejects).
 
     ``lines`` has file_name, line_no, line.  Only files whose name starts with
     ``prefix`` are holdout; empty lines are skipped.  Records get one typed
-    column per feature and ``y`` as DOUBLE (null when absent or not numeric).
+    column per feature and ``y`` as DOUBLE (null when absent or not numeric).  An object that
+    gives one name twice has no clear value and is rejected.
     Rejects carry file_name, line_no, line and the reason.
     """
     kinds = {**_TYPES, **(kinds or {})}
     base = (lines.where(F.col("file_name").startswith(prefix))
             .where(F.col("line").isNotNull() & (F.trim(F.col("line")) != F.lit("")))
-            .withColumn("_v", F.try_parse_json(F.col("line"))))
+            .withColumn("_v", _whole_value(F.col("line"))))
     shape = F.schema_of_variant(F.col("_v"))
     n_items = F.array_size(F.try_variant_get(F.col("_v"), "$.X", "array<variant>"))
     reason = (F.when(F.col("_v").isNull() | ~shape.startswith("OBJECT"), F.lit("not a JSON object"))
@@ -58,7 +70,8 @@ def parse_holdout(lines: DataFrame, features: Sequence[str] = HOLDOUT_FEATURES,
     records = tagged.where(F.col("_reason").isNull()).select(
         "file_name", "line_no",
         *[_item(F.col("_v"), i, kinds[name]).alias(name) for i, name in enumerate(features)],
-        F.try_variant_get(F.col("_v"), "$.y", "double").alias("y"),
+        F.when(F.schema_of_variant(F.try_variant_get("_v", "$.y", "variant")) != "BOOLEAN",
+               F.try_variant_get("_v", "$.y", "double")).alias("y"),
     )
     rejects = tagged.where(F.col("_reason").isNotNull()).select(
         "file_name", "line_no", "line", F.col("_reason").alias("reason"))
