@@ -4,10 +4,8 @@ The prediction store is partitioned by ``model_name`` and ``execution_day``
 (the UTC date of ``prediction_execution_date``).  A run owns one partition:
 writing a run replaces exactly that partition, so a rerun leaves no repeated
 keys.  Keyed updates (truth backfill, explanations, skew reports) rewrite
-only the partitions that hold matched rows.  Every rewrite is staged to its
-own folder first and then swapped in with a dynamic partition overwrite, so a
-job never overwrites files it is reading and the staged copy cuts lineage.
-This assumes one writer per partition at a time.
+only the partitions that hold matched rows.  Whatever a change covers, readers
+see it whole or not at all; see ``PredictionStore``.
 
 The train-metrics and out-of-sample-metrics stores are append-only.
 """
@@ -18,14 +16,15 @@ import datetime as dt
 import json
 import logging
 import math
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark.operators.evaluation import STORE_COLUMNS
-from tidemark.session import run_dir
+from tidemark.session import file_system
 from tidemark.sources.extract import DateLike, utc_instant, utc_midnight
 
 log = logging.getLogger(__name__)
@@ -59,30 +58,73 @@ class DuplicateKeyError(ValueError):
     """An update source holds one key twice; applying it would be ambiguous."""
 
 
-#: Characters Spark escapes as %XX in partition folder names.
-_PATH_ESCAPED = set('"#%\'*/:=?\\[]^{') | {chr(c) for c in range(1, 32)} | {chr(127)}
-
-
-def partition_text(value: str) -> str:
-    """A partition value as Spark writes it in a folder name."""
-    return "".join(f"%{ord(c):02X}" if c in _PATH_ESCAPED else c for c in value)
+class ConcurrentWriteError(RuntimeError):
+    """Two jobs changed one store at the same time; the later one can run again."""
 
 
 class PredictionStore:
-    """A partitioned Parquet prediction store at ``path``."""
+    """A partitioned Parquet prediction store at ``path``.
+
+    Written files never change.  Each write puts its partitions in a folder of its own,
+    ``run=.../model_name=.../execution_day=...``, and then commits: one small file, moved into place
+    when complete, lists the folder of every partition from then on.  A reader takes the newest
+    commit, so it sees a change whole or not at all, and a failed job leaves the store as it was.  A table read
+    before a commit keeps its rows.  Writers take turns: of two commits at one moment, the later fails.
+    Folders that no commit needs any more stay until their owner deletes them.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def read(self) -> DataFrame:
-        """All rows with the full column set (annotations null until filled)."""
-        df = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)
+    def _latest(self) -> tuple[int, dict]:
+        """Number and content of the newest commit; 0 and an empty store before the first."""
+        files, folder = file_system(self.spark, f"{self.path}/_commits")
+        names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+        numbers = [int(name) for name in names if name.isdigit()]
+        if not numbers:
+            return 0, {"folders": {}, "notes": {}}
+        stream = files.open(file_system(self.spark, f"{self.path}/_commits/{max(numbers):012}")[1])
+        try:
+            return max(numbers), json.loads(bytes(stream.readAllBytes()))
+        finally:
+            stream.close()
+
+    def _commit(self, number: int, content: dict) -> None:
+        files, target = file_system(self.spark, f"{self.path}/_commits/{number:012}")
+        draft = file_system(self.spark, f"{self.path}/_commits/.{uuid.uuid4().hex}")[1]
+        stream = files.create(draft)
+        stream.write(bytearray(json.dumps(content).encode()))
+        stream.close()
+        if files.exists(target) or not files.rename(draft, target):
+            raise ConcurrentWriteError(f"another job changed {self.path} at the same time")
+
+    def _partition_key(self, model_name: str | None, day: DateLike) -> str:
+        """A partition's folder as Spark names it."""
+        names = self.spark._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils
+        model = names.escapePathName(model_name) if model_name else names.DEFAULT_PARTITION_NAME()
+        return f"model_name={model}/execution_day={utc_instant(day).date().isoformat()}"
+
+    @property
+    def notes(self) -> dict[str, str]:
+        """What jobs noted with their commits, such as how far labels are filled in."""
+        return self._latest()[1]["notes"]
+
+    def read(self, partitions: Iterable[tuple[str, DateLike]] | None = None) -> DataFrame:
+        """All rows, or those of the given (model, day) partitions, with the full column set
+        (annotations null until filled).  No other partition's files are listed or read."""
+        folders = self._latest()[1]["folders"]
+        if partitions is not None:
+            keys = {self._partition_key(*p) for p in partitions}
+            folders = {key: folder for key, folder in folders.items() if key in keys}
+        if not folders:
+            return self.spark.createDataFrame([], STORE_SCHEMA).select(*FULL_COLUMNS)
+        df = self.spark.read.schema(STORE_SCHEMA).option("basePath", self.path).parquet(
+            *[f"{self.path}/{folder}/{key}" for key, folder in sorted(folders.items())])
         return df.select(*FULL_COLUMNS)
 
     def partition(self, model_name: str, day: DateLike) -> DataFrame:
-        d = utc_instant(day).date()
-        return self.read().where((F.col("model_name") == F.lit(model_name)) & (F.col("execution_day") == F.lit(d)))
+        return self.read([(model_name, day)])
 
     @staticmethod
     def conform(rows: DataFrame) -> DataFrame:
@@ -97,55 +139,41 @@ class PredictionStore:
                 raise ValueError(f"store rows lack column {field.name!r}")
         return rows.select(*cols)
 
-    @staticmethod
-    def balanced(rows: DataFrame) -> DataFrame:
-        """Rows laid out for a partitioned write: adaptive execution coalesces small store
-        partitions into few files and splits a large one over several tasks."""
-        return rows.hint("rebalance", *PARTITION)
-
-    def _stage(self, rows: DataFrame, purpose: str) -> DataFrame:
-        staged = run_dir(self.spark, f"staging/{purpose}")
-        self.balanced(self.conform(rows)).write.mode("errorifexists").partitionBy(*PARTITION).parquet(staged)
-        return self.spark.read.schema(STORE_SCHEMA).parquet(staged)
-
-    def replace_partitions(self, rows: DataFrame, purpose: str = "replace", reads_store: bool = True) -> None:
-        """Replace exactly the partitions present in ``rows``; others stay byte for byte.
-
-        Rows computed from the store itself are staged to their own folder
-        first, since a job cannot overwrite files it is reading.  Rows that do
-        not read the store are written straight away; the dynamic overwrite
-        still moves finished files in only when the job commits.
+    def replace_partitions(self, rows: DataFrame, clear: Iterable[tuple[str, DateLike]] = (),
+                           notes: Mapping[str, str] | None = None) -> None:
+        """Replace the partitions present in ``rows``, and empty those in ``clear`` that are not, as one change.
+
+        ``rows`` may be computed from the store itself.  Adaptive execution joins small partitions
+        into few files and splits a large one over several tasks.
         """
-        source = self._stage(rows, purpose) if reads_store else self.balanced(self.conform(rows))
-        (source.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*PARTITION).parquet(self.path))
-
-    def clear_partition(self, model_name: str, day: DateLike) -> None:
-        """Replace one partition with no rows (a run whose input was empty)."""
-        d = utc_instant(day).date().isoformat()
-        folder = f"{self.path}/model_name={partition_text(model_name)}/execution_day={d}"
-        data_cols = [f for f in STORE_SCHEMA.fields if f.name not in PARTITION]
-        empty = self.spark.createDataFrame([], T.StructType(data_cols))
-        empty.coalesce(1).write.mode("overwrite").parquet(folder)
+        folder = f"run=r{uuid.uuid4().hex}"
+        self.conform(rows).hint("rebalance", *PARTITION).write.partitionBy(*PARTITION).parquet(f"{self.path}/{folder}")
+        files, pattern = file_system(self.spark, f"{self.path}/{folder}/model_name=*/execution_day=*")
+        written = ["/".join(f.getPath().toString().rsplit("/", 2)[1:]) for f in files.globStatus(pattern) or []]
+        number, content = self._latest()
+        cleared = {self._partition_key(*p) for p in clear}
+        kept = {key: place for key, place in content["folders"].items() if key not in cleared}
+        self._commit(number + 1, {"folders": kept | dict.fromkeys(written, folder), "notes": content["notes"] | dict(notes or {})})
 
     @classmethod
     def create(cls, spark: SparkSession, path: str, rows: DataFrame) -> "PredictionStore":
         """Write a new store from existing prediction rows (for example an exported table)."""
-        cls.balanced(cls.conform(rows)).write.mode("errorifexists").partitionBy(*PARTITION).parquet(path)
-        return cls(spark, path)
+        store = cls(spark, path)
+        if store._latest()[0]:
+            raise FileExistsError(f"there is a store at {path}")
+        store.replace_partitions(rows)
+        return store
 
 
 def write_run(store: PredictionStore, labels: DataFrame, executed_at: DateLike, window_sec: int,
               model_name: str, model_id: str, model_version_id: str,
-              prediction_type: str = "batch", annotations: Sequence[str] = (),
-              reads_store: bool = True) -> tuple[DataFrame, int]:
+              prediction_type: str = "batch", annotations: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """Commit one run's labels (entity_id, y_pred, and any ``annotations`` columns) as the run's partition.
 
     Null entities are rejected; per entity the row with the largest y_pred is
-    kept.  The run is written once, annotations included.  Labels computed
-    from the store itself are staged first; pass ``reads_store=False`` only
-    when they come from elsewhere (a snapshot).  Returns the partition read
-    back and the number of repeated entity rows dropped.
+    kept.  The run is written once, annotations included; a run without rows
+    empties the partition.  Returns the partition read back and the number of
+    repeated entity rows dropped.
     """
     from tidemark.operators.scoring import stamp_predictions
     extra = [a for a in annotations if a in ANNOTATIONS]
@@ -153,22 +181,17 @@ def write_run(store: PredictionStore, labels: DataFrame, executed_at: DateLike,
     one = valid.groupBy("entity_id").agg(F.max(F.struct("y_pred", *extra)).alias("_b"))
     stamped = stamp_predictions(one.select("entity_id", "_b.*"), executed_at, window_sec, model_name, model_id,
                                 model_version_id, prediction_type, keep=extra)
-    total = valid.count()
-    if total == 0:
-        store.clear_partition(model_name, utc_midnight(executed_at))
-    else:
-        store.replace_partitions(stamped, "run", reads_store=reads_store)
+    store.replace_partitions(stamped, clear=[(model_name, utc_midnight(executed_at))])
     written = store.partition(model_name, utc_midnight(executed_at))
-    dropped = total - written.count()
+    dropped = valid.count() - written.count()
     if dropped:
         log.warning("dropped %d repeated entity rows from run %s/%s", dropped, model_name, executed_at)
     return written.select(*STORE_COLUMNS, *extra), dropped
 
 
-def _touched(store_rows: DataFrame, updates: DataFrame) -> DataFrame:
-    """Store rows of the partitions that the updates touch."""
-    parts = updates.select(*PARTITION).distinct()
-    return store_rows.join(parts, list(PARTITION), "left_semi")
+def touched_rows(store: PredictionStore, updates: DataFrame) -> DataFrame:
+    """Store rows of the partitions that the updates touch: at most one (model, day) pair each comes to the driver."""
+    return store.read([tuple(p) for p in updates.select(*PARTITION).distinct().collect() if p["execution_day"]])
 
 
 def _check_unique(updates: DataFrame, keys: Sequence[str]) -> None:
@@ -195,11 +218,9 @@ def backfill_ground_truth(store: PredictionStore, pairs: DataFrame) -> DataFrame
     updates = updates.where(F.col("entity_id").isNotNull())
     _check_unique(updates, KEY)
     updates = updates.withColumn("execution_day", F.to_date("prediction_execution_date"))
-    current = store.read()
-    rows = _touched(current, updates)
-    merged = rows.join(updates.drop("execution_day"), list(KEY), "left")
+    merged = touched_rows(store, updates).join(updates.drop("execution_day"), list(KEY), "left")
     merged = merged.withColumn("y_actual", F.coalesce(F.col("_new"), F.col("y_actual"))).drop("_new")
-    store.replace_partitions(merged, "backfill")
+    store.replace_partitions(merged)
     return store.read()
 
 
@@ -219,7 +240,7 @@ def attach_to_run(store: PredictionStore, model_name: str, executed_at: DateLike
     else:
         rows = rows.withColumn(column, value)
     if not rows.isEmpty():
-        store.replace_partitions(rows, f"attach-{column}")
+        store.replace_partitions(rows)
     return store.read()
 
 

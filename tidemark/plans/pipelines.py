@@ -108,7 +108,7 @@ def run_batch_prediction(spark: SparkSession, tables_dir: str, store: st.Predict
         annotations.append("feature_skew")
     labels = latest.select(*columns)
     partition, dropped = st.write_run(store, labels, executed_at, window_sec, model, ident, version,
-                                      annotations=annotations, reads_store=False)
+                                      annotations=annotations)
     part = partition.select(*BATCH_COLUMNS)
     dropped += keyed.count() - part.count()  # repeated entities, of which the latest row was kept
     return BatchRun(part, table, int(dropped), anomalies_path, written)
@@ -356,7 +356,7 @@ def train_promote_score(spark: SparkSession, tables_dir: str, model: str = "purc
     sc.latest_per_entity(scored).select("entity_id", "score", threshold_label(F.col("score"), cutoff).alias("y_pred")).write.parquet(path)
     written = spark.read.parquet(path)
     st.write_run(stores.predictions, written.select("entity_id", "y_pred"), executed_at, window_sec, model,
-                 ps.model_id_of(stores.metrics(spark), model), version, reads_store=False)
+                 ps.model_id_of(stores.metrics(spark), model), version)
     return written.select("entity_id", "score", "y_pred", F.lit(version).alias("model_version_id"),
                           F.lit(float(run.metrics["accuracy"])).alias("holdout_accuracy"))
 
