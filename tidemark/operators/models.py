@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.sources.extract import DateLike, ts_lit, utc_instant
+
 DEFAULT_TARGET = "accuracy"
 DEFAULT_THRESHOLD = 0.7
 
@@ -72,6 +74,26 @@ def default_versions(runs: DataFrame, target: str = DEFAULT_TARGET,
     return resolve_default_model(promotion_gate(runs, target, threshold))
 
 
+def default_versions_by_day(runs: DataFrame, first: DateLike, last: DateLike, target: str = DEFAULT_TARGET,
+                            threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
+    """model_name, execution_day, model_version_id: the default version as it was known at each UTC midnight.
+
+    Only runs created before a midnight count for it; days before a model's first run have no row.
+    A version holds from one run to the next, so runs and days are never paired.
+    """
+    runs = runs.where(F.col("created_at") < ts_lit(last))
+    gate = promotion_gate(runs, target, threshold).select("model_name", "version", "passed")
+    known = model_versions(runs).join(gate, ["model_name", "version"]).groupBy(
+        "model_name", F.date_add(F.to_date("created_at"), 1).alias("since")).agg(F.max(F.when(F.col("passed"), F.col("version"))).alias("v"))
+    by_day = Window.partitionBy("model_name").orderBy("since")
+    begin = F.greatest("since", F.lit(utc_instant(first).date()))
+    end = F.coalesce(F.date_sub(F.lead("since").over(by_day), 1), F.lit(utc_instant(last).date()))
+    so_far = F.coalesce(F.max("v").over(by_day.rowsBetween(Window.unboundedPreceding, 0)), F.lit(1))
+    held = known.select("model_name", begin.alias("begin"), end.alias("end"), so_far.cast("string").alias("model_version_id"))
+    return held.where("begin <= end").select(
+        "model_name", F.explode(F.sequence("begin", "end")).alias("execution_day"), "model_version_id")
+
+
 def default_version_of(runs: DataFrame, model: str, target: str = DEFAULT_TARGET,
                        threshold: float = DEFAULT_THRESHOLD, metrics_column: str = "holdout_metrics") -> str:
     """One model's default version as text, in one pass; a model without runs or a run
