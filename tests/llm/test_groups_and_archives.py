@@ -93,9 +93,10 @@ def test_archive_round_trip_is_deterministic(spark):
     rows = [(i, f"http://a.example/{i}?q=ü x\n", "page %d" % i * (i * 40)) for i in range(30)]
     rows += [(100, None, large), (101, "", large), (102, "u", large), (103, "u", "short"), (104, "u", "short"), (105, "u", None)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string").withColumn("id", F.lit("clash"))
-    manifests = [warc.write_archive(p, run_dir(spark, "warc-test"), file_bytes=2_000) for p in (pages, pages)]
+    manifests = [warc.write_archive(p, run_dir(spark, "warc-test"), file_bytes=2_000, range_bytes=9_000)
+                 for p in (pages, pages.repartition(7), pages.orderBy(F.desc("html")).coalesce(1))]
     digests = [sorted((r.path.rpartition("/")[2], r.sha256) for r in m.collect()) for m in manifests]
-    assert digests[0] == digests[1] and len(digests[0]) > 2
+    assert digests[0] == digests[1] == digests[2] and len({name.split("-")[1] for name, _ in digests[0]}) > 2
     got = {int(r.record_id): r for r in warc.read_archive(manifests[0]).collect()}
     assert len(got) == len(rows)
     for number, _, html in rows:
@@ -107,6 +108,15 @@ def test_archive_round_trip_is_deterministic(spark):
             assert (row.record_type, row.refers_to, bytes(row.payload)) == ("response", None, (html or "").encode())
 
 
+def test_pages_without_an_id_are_spread_over_ranges(spark):
+    pages = spark.range(300).select(F.when(F.col("id") % 3 > 0, F.concat(F.lit("p"), F.col("id"))).alias("page_id"), F.lit("u").alias("url"),
+                                    F.repeat(F.col("id").cast("string"), 50).alias("html"))
+    manifest = warc.write_archive(pages, run_dir(spark, "warc-test"), range_bytes=20_000)
+    per_file = [[r.record_id for r in warc.read_archive(manifest.filter(F.col("path") == m.path)).collect()] for m in manifest.orderBy("path").collect()]
+    assert sum(set(ids) == {None} for ids in per_file) > 1
+    assert [i for ids in per_file for i in ids] == [None] * 100 + sorted(f"p{i}" for i in range(300) if i % 3)
+
+
 def test_archive_of_an_empty_table(spark):
     pages = spark.createDataFrame([], "page_id long, url string, html string")
     assert warc.read_archive(warc.write_archive(pages, run_dir(spark, "warc-test"))).count() == 0

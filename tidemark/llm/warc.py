@@ -1,7 +1,8 @@
 """Writing pages as WARC archives, and reading them back.
 
-The archives depend on the pages alone: records are sorted by id over all files, headers and
-digests are made anew from the payload, and no clock or random number enters.  Each task
+The archives depend on the pages alone: records are sorted by id over all files, the borders
+between files follow from ids and payloads, whatever the cluster or the order of the rows,
+headers and digests are made anew, and no clock or random number enters.  Each task
 writes its files under temporary names and renames them when complete; the manifest, which
 Spark commits last, lists the files that belong to the archive, so a reader never sees
 those of a lost or repeated task attempt.
@@ -15,6 +16,7 @@ import hashlib
 import re
 import uuid
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -38,6 +40,27 @@ def _filesystem(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(re.sub(r"^file:/+", "file:///", path))
 
 
+def _place(value: object, sha1: str) -> tuple:
+    """Orders rows by id, then digest, as Spark does: nulls first, text by its bytes."""
+    return value is not None, value.encode() if isinstance(value, str) else value, sha1
+
+
+def range_borders(keys: DataFrame, range_bytes: int, spread: int = 8) -> list[tuple]:
+    """Places (id, sha1) that cut the rows of ``keys`` (id, sha1, size) into ranges of about ``range_bytes``.
+
+    A row is a candidate if a hash of its id and digest says so, with a chance in proportion to its
+    size, so about ``spread`` candidates per range reach the driver and every
+    ``spread``-th is a border.  The same rows always give the same borders.
+    """
+    weight = F.col("size") + 500  # headers
+    ranges = (keys.agg(F.sum(weight)).first()[0] or 0) / range_bytes
+    if ranges <= 1:
+        return []
+    chance = F.pmod(F.xxhash64("id", "sha1"), F.lit(1 << 40)) / float(1 << 40)
+    found = keys.where(chance * range_bytes < weight * spread).select("id", "sha1").distinct().collect()
+    return sorted(_place(r["id"], r["sha1"]) for r in found)[spread - 1::spread]
+
+
 def _header(lines: list[tuple[str, object]]) -> bytes:
     return "".join(f"{name}: {value}\r\n" for name, value in lines if value is not None).encode() + b"\r\n"
 
@@ -58,11 +81,12 @@ def page_record(page_id: str | None, url: str | None, payload: bytes, sha1: str,
 
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str = "url", payload: str = "html",
-                  shared_bytes: int = 1000, file_bytes: int = 256_000_000, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
+                  shared_bytes: int = 1000, file_bytes: int = 256_000_000, range_bytes: int = 128_000_000, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write one record per row under ``path`` and return the manifest of the files.
 
     Of rows with equal payloads of at least ``shared_bytes``, the one with the largest id
-    is a response and the others refer to it.  A file is closed once it has ``file_bytes``
+    is a response and the others refer to it.  Every range of about ``range_bytes`` payload bytes
+    is one task and starts a file, and a file is closed once it has ``file_bytes``
     compressed bytes.  A null payload is empty; rows without an id are always responses,
     and so are several rows with one largest id.
     """
@@ -70,17 +94,22 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str
     body = F.coalesce(F.col(payload).cast("string"), F.lit(""))
     pages = pages.select(F.col(id_col).alias("id"), F.col(url).cast("string").alias("url"), body.alias("body"),
                          F.sha1(body.cast("binary")).alias("sha1"), F.octet_length(body).cast("long").alias("size"))
-    large = pages.filter(F.col("size") >= shared_bytes).select("id", "sha1")
+    keys = stored(pages.select("id", "sha1", "size"), "warc-keys")
+    borders = range_borders(keys, range_bytes)
+    large = keys.filter(F.col("size") >= shared_bytes).select("id", "sha1")
     shared = large.groupBy("sha1").agg(F.max("id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     revisits = large.join(shared, "sha1").filter("id < refers_to").select("id", "sha1", "refers_to").distinct()
     # A page's reference travels as a row of its own and is sorted in front of the page, so
     # that payloads are shuffled once, for the order of the archive.
-    references = revisits.select("id", "sha1", F.col("refers_to").cast("string").alias("refers_to")).sortWithinPartitions("id", "sha1")
+    references = revisits.select("id", "sha1", F.col("refers_to").cast("string").alias("refers_to"))
     records = pages.withColumn("body", F.col("body").cast("binary")).unionByName(references, allowMissingColumns=True)
 
+    def part_of(ids: pa.Array, digests: pa.Array) -> pa.Array:
+        return pa.array([bisect_right(borders, _place(*row)) for row in zip(ids.to_pylist(), digests.to_pylist())], pa.int32())
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _filesystem(path)
-        part, done = TaskContext.get().partitionId(), []
+        part, done = TaskContext.get().partitionId(), []  # tasks are numbered as ranges are
         reference = {"page": None, "sha1": None}
         out, name, temporary, count, size, digest = None, "", "", 0, 0, hashlib.sha256()
 
@@ -113,7 +142,8 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url: str
             close()
         yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(list(zip(*done)) or [[]] * 4, _FILE)], schema=_FILE)
 
-    ordered = records.repartitionByRange("id").sortWithinPartitions("id", "sha1", F.desc_nulls_last("refers_to"), "url").select(
+    part = F.arrow_udf(part_of, "int")("id", "sha1") if borders else F.lit(0)
+    ordered = records.repartitionById(len(borders) + 1, part).sortWithinPartitions("id", "sha1", F.desc_nulls_last("refers_to"), "url").select(
         F.col("id").cast("string").alias("page"), "url", "sha1", "size", "refers_to", "body")
     return stored(ordered.mapInArrow(write, "path string, records long, bytes long, sha256 string"), "warc-manifest")
 
