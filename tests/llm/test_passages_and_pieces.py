@@ -125,12 +125,12 @@ def test_notices_with_typing_errors():
 
 @pytest.mark.parametrize("text, labels", [
     ("Licensed under CC BY-NC 4.0", ["cc-by-nc"]), ("Licenced undr CC BY-NC", ["cc-by-nc"]),
-    ("Licensed under CC BY 4.0", []), ("Licensed under CC BY-SA 4.0", []), ("Licensed under CC BY-ND", []),
+    ("Licensed under CC BY 4.0", ["cc-by"]), ("Licensed under CC BY-SA 4.0", ["cc-by-sa"]), ("Licensed under CC BY-ND", ["cc-by-nd"]),
     ("Licensed under the Apache License, Version 2.0", ["apache-2.0"]), ("licensed under the Apache Licence version 2 (the", ["apache-2.0"]),
     ("Licensed under the Apache License, Version 1.1", []),
     ("under the terms of the GNU Lesser General Public Licence", ["lgpl"]),
     ("under the terms of the GNU Library General Public License", ["lgpl"]),
-    ("under the terms of the GNU Affero General Public License", [])])
+    ("under the terms of the GNU Affero General Public License", ["agpl"])])
 def test_notices_of_related_licences(text, labels):
     assert [m["label"] for m in notices.find_in_text(text.encode(), {}, notices.NOTICES, 10)[2]] == labels
 
@@ -153,3 +153,37 @@ def test_quality_of_odd_rows(docs):
     rows = quality.judge_quality(docs).collect()
     assert all(r.quality.base_failed and not r.quality.kept for r in rows if not (r.text or "").strip())
     assert {r.size for r in rows} == {"stay"} and len(rows) == docs.count()
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Creative Commons Attribution-NonCommercial 4.0", "cc-by-nc"), ("Creative Commons Attribution-ShareAlike", "cc-by-sa"),
+    ("Licensed under the Mozilla Public License 2.0", "mpl"), ("SPDX-License-Identifier: MIT", "mit"),
+    ("SPDX-License-Identifier: GPL-3.0-or-later", "gpl-3.0-or-later"), ("Licensed under CC BY-NC-SA 4.0", "cc-by-nc-sa")])
+def test_closest_notice_wins(text, label):
+    assert [m["label"] for m in notices.find_in_text(text.encode(), {}, notices.NOTICES, 10)[2]] == [label]
+
+
+def test_notices_are_found_wherever_few_edits_lead_to_them():
+    """A plain table of edit distances decides for every notice with random typing errors."""
+    rng = random.Random(8)
+    plain = [n for n in notices.NOTICES if "[" not in n]
+    for _ in range(150):
+        notice = rng.choice(plain)
+        letters = list(notice)
+        for _ in range(rng.randint(0, len(notice) // 10 + 2)):
+            at = rng.randrange(len(letters))
+            letters[at] = rng.choice(["", "x", "q" + letters[at]])
+        copy = "".join(letters)
+        row = [0] * (len(copy) + 7)  # the notice may start anywhere
+        for i, a in enumerate(notice, 1):
+            new = [i]
+            for j, b in enumerate(f" zz {copy} z"[:len(copy) + 6], 1):
+                new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (a != b)))
+            row = new
+        found = notices.find_in_text(f"zz {copy} z".encode(), {}, {notice: "x"}, 10)[2]
+        assert bool(found) == (min(row) <= len(notice) // 10), (notice, copy)
+
+
+def test_long_texts_of_repeated_words_take_seconds():
+    text = b"cc by licensed under " * 25_000
+    assert len(notices.find_in_text(text, notices.PHRASES, notices.NOTICES, 10)[1]) == 25_000

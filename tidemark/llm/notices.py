@@ -5,12 +5,19 @@ inserted, dropped or changed characters.  Cut into k + 1 pieces, any such copy s
 holds one piece unchanged, so plain searches for the pieces find every candidate place;
 bounded-error matching of the whole notice then decides and gives the span.  Words in
 square brackets tell a licence from its relatives and must stand there without an error.
+A notice inside the span of a longer one, as "creative commons attribution" in
+"creative commons attribution noncommercial", does not count.
 """
 
 from __future__ import annotations
 
+import re
+from bisect import bisect_left, bisect_right
 from functools import lru_cache
+from typing import NamedTuple
 
+import ahocorasick
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame
@@ -23,17 +30,55 @@ PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserv
 NOTICES = {
     "licensed under the apache license version [2] 0": "apache-2.0",
     "permission is hereby granted free of charge to any person obtaining a copy": "mit",
+    "released under the [mit] license": "mit",
+    "licensed under the [mit] license": "mit",
     "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
     "subject to the terms of the mozilla public license": "mpl",
+    "licensed under the mozilla public license": "mpl",
     "under the terms of the gnu [lesser] general public license": "lgpl",
     "under the terms of the gnu [library] general public license": "lgpl",
+    "licensed under the gnu [lesser] general public license": "lgpl",
+    "under the terms of the gnu [affero] general public license": "agpl",
+    "licensed under the gnu [affero] general public license": "agpl",
+    "under the terms of the gnu general public license": "gpl",
     "licensed under the gnu general public license": "gpl",
+    "permission is granted to copy distribute and or modify this document": "gfdl",
+    "under the terms of the gnu free documentation license": "gfdl",
+    "made available under the terms of the eclipse public license": "epl",
+    "licensed under the european union public licence": "eupl",
+    "distributed under the boost software license": "boost",
+    "this font software is licensed under the sil open font license": "ofl",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "released into the public domain": "public-domain",
+    "dedicated the work to the public domain by waiving all": "cc0",
+    "licensed under cc [0]": "cc0",
+    "licensed under [cc0]": "cc0",
+    "licensed under cc by": "cc-by",
+    "licensed under cc by [sa]": "cc-by-sa",
+    "licensed under cc by [nd]": "cc-by-nd",
     "licensed under cc by [nc]": "cc-by-nc",
+    "licensed under cc by [nc] [sa]": "cc-by-nc-sa",
+    "licensed under cc by [nc] [nd]": "cc-by-nc-nd",
     "creative commons attribution": "cc-by",
+    "creative commons attribution [sharealike]": "cc-by-sa",
+    "creative commons attribution [share] [alike]": "cc-by-sa",
+    "creative commons attribution [noderivatives]": "cc-by-nd",
+    "creative commons attribution [noderivs]": "cc-by-nd",
+    "creative commons attribution [noncommercial]": "cc-by-nc",
+    "creative commons attribution [non] [commercial]": "cc-by-nc",
+    "creative commons attribution [noncommercial] [sharealike]": "cc-by-nc-sa",
+    "creative commons attribution [noncommercial] [noderivatives]": "cc-by-nc-nd",
+    "creative commons attribution [noncommercial] [noderivs]": "cc-by-nc-nd",
     "all rights reserved": "reserved",
-    "released into the public domain": "public-domain",
 }
 
+#: Licence identifiers that may follow "SPDX-License-Identifier:", each its own label.
+SPDX = ("MIT", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "ISC", "MPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later", "GPL-3.0-only",
+        "GPL-3.0-or-later", "LGPL-2.1-only", "LGPL-2.1-or-later", "LGPL-3.0-only", "LGPL-3.0-or-later", "AGPL-3.0-only",
+        "AGPL-3.0-or-later", "EPL-2.0", "BSL-1.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0", "Unlicense", "Zlib")
+NOTICES |= {"spdx license identifier " + " ".join(f"[{word}]" for word in re.split("[-.]", name.lower())): name.lower() for name in SPDX}
+
 #: Letters A-Z in lower case; every other ASCII character that is no letter or digit is a gap.
 _WORD_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -51,9 +96,22 @@ def _found(text: bytes, part: bytes):
         at = text.find(part, at + 1)
 
 
+class _Notice(NamedTuple):
+    text: bytes
+    edits: int
+    seeds: list[tuple[int, bytes]]  # (offset, piece)
+    exact: list[bytes]
+    triples: list[bytes]  # all runs of three letters
+    pattern: regex.Pattern
+
+    def possible(self, window: bytes) -> bool:
+        """Whether the window holds the exact words and enough triples: an edit changes three at most."""
+        return (all(word in window for word in self.exact)
+                and sum(t in window for t in self.triples) >= len(self.triples) - 3 * self.edits)
+
+
 @lru_cache(maxsize=1000)
-def _search(marked: str, letters_per_edit: int) -> tuple[bytes, int, list[tuple[int, bytes]], regex.Pattern]:
-    """The plain notice, edits allowed, the (offset, piece) seeds, and the pattern that tolerates the edits."""
+def _search(marked: str, letters_per_edit: int) -> _Notice:
     notice = marked.replace("[", "").replace("]", "").encode()
     edits = len(notice) // letters_per_edit
     cuts = [len(notice) * i // (edits + 1) for i in range(edits + 2)]
@@ -61,7 +119,31 @@ def _search(marked: str, letters_per_edit: int) -> tuple[bytes, int, list[tuple[
     parts = regex.split(rb" ?\[(.*?)\]", marked.encode())  # every second one is exact
     pattern = b"".join(b" %b(?![^ ])" % regex.escape(part) if i % 2 else b"(?:%b){e<=%d}" % (regex.escape(part), edits)
                        for i, part in enumerate(parts) if part)
-    return notice, edits, seeds, regex.compile(b"(?b)" + pattern)
+    return _Notice(notice, edits, seeds, [b" %b " % word for word in parts[1::2]],
+                   [notice[i:i + 3] for i in range(len(notice) - 2)], regex.compile(b"(?b)" + pattern))
+
+
+@lru_cache(maxsize=10)
+def _seeds(notices: tuple[str, ...], letters_per_edit: int) -> ahocorasick.Automaton:
+    """Finds the seeds of all notices in one pass; each gives its (notice, distance from the notice's start to the seed's last letter)."""
+    places: dict[bytes, list[tuple[str, int]]] = {}
+    for marked in notices:
+        for offset, seed in _search(marked, letters_per_edit).seeds:
+            places.setdefault(seed, []).append((marked, offset + len(seed) - 1))
+    found = ahocorasick.Automaton()
+    for seed, uses in places.items():
+        found.add_word(seed.decode("latin-1"), uses)
+    found.make_automaton()
+    return found
+
+
+def _outermost(matches: list[dict]) -> list[dict]:
+    """Matches that do not lie inside another one, by place; of equal spans the one with the fewest edits."""
+    kept: list[dict] = []
+    for match in sorted(matches, key=lambda m: (m["first_word"], -m["last_word"], m["edits"])):
+        if not kept or match["last_word"] > kept[-1]["last_word"]:
+            kept.append(match)
+    return kept
 
 
 def find_in_text(text: bytes, phrases: dict[str, str], notices: dict[str, str],
@@ -69,25 +151,35 @@ def find_in_text(text: bytes, phrases: dict[str, str], notices: dict[str, str],
     """Number of words, exact phrase places, and matched notices of one text."""
     words = text.translate(_WORD_BYTES).split()
     plain = b" " + b" ".join(words) + b" "
-    places = [{"label": label, "word": plain.count(b" ", 0, at)}
-              for phrase, label in phrases.items() for at in _found(plain, b" %b " % phrase.encode())]
+    gaps = np.flatnonzero(np.frombuffer(plain, np.uint8) == 32)  # the n-th word follows the n-th gap
+    places = []
+    for phrase, label in phrases.items():
+        part, at = b" %b " % phrase.encode(), -1
+        while (at := plain.find(part, at + 1)) >= 0:
+            places.append({"label": label, "word": bisect_left(gaps, at)})
+
+    starts: dict[str, set[int]] = {}
+    for end, uses in _seeds(tuple(notices), letters_per_edit).iter(plain.decode("latin-1")):
+        for marked, offset in uses:
+            starts.setdefault(marked, set()).add(end - offset)
     matches = []
-    for marked, label in notices.items():
-        notice, edits, seeds, pattern = _search(marked, letters_per_edit)
-        starts = sorted({max(0, at - offset - edits) for offset, seed in seeds for at in _found(plain, seed)})
+    for marked, candidates in starts.items():
+        notice = _search(marked, letters_per_edit)
+        edits, size = notice.edits, len(notice.text)
         done = 0  # notices do not overlap themselves
-        for start in starts:
-            if start + edits < done:
+        for start in sorted(max(0, at - edits) for at in candidates):
+            end = start + size + 3 * edits
+            if start + edits < done or not notice.possible(plain[start:end + 1]):
                 continue
-            hit = pattern.search(plain, max(start, done), start + len(notice) + 3 * edits)
+            hit = notice.pattern.search(plain, max(start, done), end)
             if hit and sum(hit.fuzzy_counts) <= edits:
                 done = hit.end()
                 changed = sum(hit.fuzzy_counts)
-                first = plain.count(b" ", 0, hit.start() + 1) - (plain[hit.start()] != 32)
-                matches.append({"label": label, "first_word": first,
+                first = bisect_right(gaps, hit.start()) - (plain[hit.start()] != 32)
+                matches.append({"label": notices[marked], "first_word": first,
                                 "last_word": first + len(hit.group().split()) - 1,
-                                "edits": changed, "similarity": 1 - changed / len(notice)})
-    return len(words), places, matches
+                                "edits": changed, "similarity": 1 - changed / size})
+    return len(words), places, _outermost(matches)
 
 
 def notices_found(text: Column, phrases: dict[str, str] | None = None, notices: dict[str, str] | None = None,
