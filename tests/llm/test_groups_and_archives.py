@@ -84,6 +84,12 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert by_id == {r.doc_id: r.shard for r in sharding.shard_documents(docs.repartition(5), 6, bucket_groups=50).collect()}
 
 
+def test_heavy_groups_stay_whole_on_request(spark):
+    docs = spark.createDataFrame([(i, "hot " * 50 if i % 3 else f"text {i}") for i in range(300)], "doc_id long, text string")
+    hot = lambda **how: {r.shard for r in sharding.shard_documents(docs, 6, **how).collect() if r.doc_id % 3}
+    assert len(hot()) == 6 and len(hot(cut_heavy=False)) == 1
+
+
 def test_shards_of_an_empty_table(spark):
     assert sharding.shard_documents(spark.createDataFrame([], "doc_id long, text string"), 4).count() == 0
 

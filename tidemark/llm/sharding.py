@@ -54,11 +54,12 @@ def leaves(content: object):
 
 
 def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text: str = "text",
-                    row_bytes: int = 8, bucket_groups: int = 100_000) -> DataFrame:
+                    row_bytes: int = 8, bucket_groups: int = 100_000, cut_heavy: bool = True) -> DataFrame:
     """One row per document: its id, ``size``, ``text_crc32``, ``shard`` and ``slot``.
 
     Size is the text's UTF-8 bytes plus ``row_bytes``; a null text has no bytes and goes
-    with the empty ones.  A group that alone outweighs a shard is cut by document id.
+    with the empty ones.  A group that alone outweighs a shard is cut by document id, as shards
+    could not be even otherwise; with ``cut_heavy`` false it stays whole, and its shard is larger.
     Slots number a shard's documents from 0 without gaps.  The same table always gives
     the same shards.
     """
@@ -69,7 +70,7 @@ def shard_documents(docs: DataFrame, shards: int, id_col: str = "doc_id", text:
                    "shard-items")
     share = (items.agg(F.sum("size")).first()[0] or 0) / shards
     # fewer than `shards` groups can outweigh a shard
-    heavy = items.groupBy("_text").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > share).collect() if share else []
+    heavy = items.groupBy("_text").agg(F.sum("size").alias("bytes")).filter(F.col("bytes") > share).collect() if share and cut_heavy else []
     pieces = F.lit(1)
     for group in heavy:
         pieces = F.when(F.col("_text") == group["_text"], math.ceil(group["bytes"] / (share * PIECE_SHARE))).otherwise(pieces)
