@@ -73,6 +73,7 @@ def test_streams_read_a_table_of_part_files(spark, sf001):
 def test_streams_read_only_new_files_and_lose_no_old_rows(spark, sf001, monkeypatch):
     """Files that span all dates, worked off in several steps, then one more file."""
     monkeypatch.setattr(streams, "FILES_PER_STEP", 3)
+    monkeypatch.setattr(streams.rq, "ROWS_PER_FILE", 200)
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     folder, out = run_dir(spark, "parts"), run_dir(spark, "parts-out")
     requests = spark.read.parquet(os.path.join(sf001, "serving_requests.parquet"))

@@ -108,6 +108,21 @@ def test_served_log_does_not_depend_on_arrival(spark, sf001, ahead):
     assert_same(log, sf001, streams.STREAM_SERVED_LOG_SQL)
 
 
+def test_long_backlog_keeps_only_recent_requests_in_state(spark, sf001, monkeypatch):
+    """Files that span all dates are worked off by time, so that old requests leave the state."""
+    monkeypatch.setattr(streams, "FILES_PER_STEP", 1)
+    monkeypatch.setattr(rq, "ROWS_PER_FILE", 400)
+    kept, run = [], rq.run_to_end
+
+    def watched(query):
+        run(query)
+        kept.extend(o["numRowsTotal"] for p in query.recentProgress for o in p["stateOperators"])
+
+    monkeypatch.setattr(rq, "run_to_end", watched)
+    assert_same(streams.stream_served_log(spark, sf001), sf001, streams.STREAM_SERVED_LOG_SQL)
+    assert 0 < max(kept) < spark.read.parquet(f"{sf001}/serving_requests.parquet").count() / 2
+
+
 def test_answers_at_the_borders(spark):
     t = lambda minute: utc(2025, 1, 1, 0, minute % 60) + dt.timedelta(hours=minute // 60)
     asked = spark.createDataFrame([(k, t(59), t(59), "e", "m") for k in "abcd"],

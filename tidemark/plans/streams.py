@@ -26,8 +26,8 @@ from tidemark.streaming import requests as rq
 
 TRAINING = ("2025-01-01", "2025-02-01")
 
-#: Sorted files that one step of a long backlog takes.
-FILES_PER_STEP = 100
+#: Full files that one step of a long backlog takes.
+FILES_PER_STEP = 5
 
 
 def _streams(spark: SparkSession, tables_dir: str, out: str) -> Iterator[DataFrame]:
@@ -144,9 +144,10 @@ def stream_served_log(spark: SparkSession, tables_dir: str, folder: str | None =
     out = folder or run_dir(spark, "streams/served")
     for requests, responses in rq.table_streams(
             spark, [table_path(tables_dir, name) for name in ("serving_requests", "serving_responses")],
-            f"{out}/backlog", FILES_PER_STEP, [("received_at", "request_id"), ("responded_at", "request_id")]):
-        rq.run_to_end(rq.write_changelog(rq.served_answers(requests, responses), f"{out}/changelog", f"{out}/checkpoint"))
-    return rq.served_log(rq.latest(spark, f"{out}/changelog", ["hour", "request_id"]))
+            f"{out}/backlog", FILES_PER_STEP, ["received_at", "responded_at"]):
+        log = rq.served_log(rq.served_answers(requests, responses))
+        rq.run_to_end(rq.write_changelog(log, f"{out}/changelog", f"{out}/checkpoint"))
+    return rq.newest_answers(spark, f"{out}/changelog")
 
 
 STREAM_SERVED_LOG_SQL = """

@@ -22,7 +22,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -36,6 +36,9 @@ from tidemark.session import file_system
 
 LATENESS = "3 days"
 
+#: Rows in a full file of a step.
+ROWS_PER_FILE = 1_000_000
+
 #: Marks a sorted step that its streams have read to the end.
 STREAMED = "_STREAMED"
 
@@ -61,19 +64,33 @@ def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | No
     return request_stream(spark, folder, schema, name, max_files_per_trigger)
 
 
-def sorted_steps(spark: SparkSession, path: str, folder: str, files_per_step: int, order: Sequence[str]) -> list[str]:
-    """Sort what a table has gained since the last call by time; all steps so far, oldest first.
+def step_starts(rows: DataFrame, time: str, rows_per_step: int) -> list:
+    """The hours at which a new step begins, so that each takes about ``rows_per_step`` rows or a single hour."""
+    hours = rows.groupBy(F.date_trunc("hour", time).alias("hour")).count().where("hour IS NOT NULL").orderBy("hour")
+    starts, taken = [], 0
+    for hour, n in hours.toLocalIterator():
+        if taken and taken + n > rows_per_step:
+            starts.append(hour)
+            taken = 0
+        taken += n
+    return starts
+
 
-    A stream of its own notices new files, so older ones are neither read nor sorted again.
+def sorted_steps(spark: SparkSession, path: str, folder: str, files_per_step: int, time: str) -> list[str]:
+    """Divide what a table has gained since the last call by time; all steps so far, oldest first.
+
+    A stream of its own notices new files, so older ones are neither read nor divided again.
+    Rows go straight to the folder of their step, without a shuffle.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         target = f"{folder}/sorted/batch={batch_id:09d}"
         files, done = file_system(spark, f"{target}/_SUCCESS")
         if files.exists(done):
             return  # repeated after a stop: streams may have read this folder already
-        step = F.format_string("%06d", F.floor(F.spark_partition_id() / files_per_step).cast("int"))
-        (batch.repartitionByRange(*order).withColumn("step", step)
-         .write.mode("overwrite").partitionBy("step").parquet(target))
+        begun = [F.when(F.col(time) >= F.lit(start), 1).otherwise(0) for start in step_starts(batch, time, files_per_step * ROWS_PER_FILE)]
+        step = F.format_string("%06d", sum(begun, F.lit(0)))
+        (batch.withColumn("step", step).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
+         .partitionBy("step").parquet(target))
 
     run_to_end(table_stream(spark, path).writeStream.foreachBatch(write).trigger(availableNow=True)
                .option("checkpointLocation", f"{folder}/sorted-checkpoint").start())
@@ -97,17 +114,18 @@ def mark_streamed(spark: SparkSession, step: str) -> None:
 
 
 def table_streams(spark: SparkSession, paths: Sequence[str], folder: str, files_per_step: int,
-                  orders: Sequence[Sequence[str]] = (("ts", "request_id"),)) -> Iterator[list[DataFrame]]:
+                  times: Sequence[str] = ("ts",)) -> Iterator[list[DataFrame]]:
     """The new rows of tables as streams to run to their end one after another on one checkpoint.
 
     A query's watermark moves between micro-batches, and any file may hold rows of any time.
-    New rows are therefore sorted by time first, and each stream takes the next
-    ``files_per_step`` files of them, so that none is dropped as late.  Several tables advance
-    side by side; one that has no further step waits at its last.
+    New rows are therefore divided by time first, and each stream takes the next
+    ``files_per_step`` full files of them, so that none is dropped as late and a query's state holds
+    a few steps and the days that rows may be late, however long the backlog.  Several tables
+    advance side by side; one that has no further step waits at its last.
     """
     schemas = [spark.read.parquet(path).schema for path in paths]
-    steps = [sorted_steps(spark, path, f"{folder}/{number}", files_per_step, order)
-             for number, (path, order) in enumerate(zip(paths, orders))]
+    steps = [sorted_steps(spark, path, f"{folder}/{number}", files_per_step, time)
+             for number, (path, time) in enumerate(zip(paths, times))]
     if not all(steps):  # an empty table: its stream still creates the output
         yield [table_stream(spark, path) for path in paths]
         return
@@ -174,6 +192,17 @@ def latest(spark: SparkSession, path: str, keys: Sequence[str], only: DataFrame
     return best.select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def newest_answers(spark: SparkSession, path: str) -> DataFrame:
+    """The served log: each request as the latest batch of the changelog has it.
+
+    Nearly every request is in one batch only, so there is nothing to combine before the
+    shuffle.  It goes by request id alone, which joins on the id can use again.
+    """
+    log = spark.read.parquet(path).repartition("request_id")
+    newest = Window.partitionBy("request_id", "period").orderBy(F.desc("_batch"))
+    return log.withColumn("_age", F.row_number().over(newest)).where("_age = 1").drop("_age", "_batch", "period")
+
+
 def score_log(stream: DataFrame, scorer: LogitScorer, versions: DataFrame, cutoff: float = 0.1) -> DataFrame:
     """request_id, ts, entity_id, model_name, score, y_pred, model_version_id for each distinct request.
 
@@ -186,23 +215,27 @@ def score_log(stream: DataFrame, scorer: LogitScorer, versions: DataFrame, cutof
     return joined.select("request_id", "ts", "entity_id", "model_name", "score", "y_pred", "model_version_id")
 
 
-def served_answers(requests: DataFrame, responses: DataFrame, lateness: str = "74 hours") -> DataFrame:
-    """Per request id and hour: the request received in that hour, and the answers that may belong to it.
+def served_answers(requests: DataFrame, responses: DataFrame, lateness: str = "79 hours") -> DataFrame:
+    """Per request id and period of six hours: the request received then, and the answers that may belong to it.
 
     An answer belongs to a request received up to an hour before, so it is filed under its own
-    hour and the one before; request and answers then meet in one aggregate, whichever comes
-    first, and requests without an answer are there from the start.  Each stream has its own
-    watermark and the slower one counts.  It is two hours longer than the three days that rows
-    may be late, because of the hours under which they are filed.
+    period and, in a period's first hour, also under the one before; request and answers then
+    meet in one aggregate, whichever comes first, and requests without an answer are there from
+    the start.  Each stream has its own watermark and the slower one counts.  It is seven hours
+    longer than the three days that rows may be late, because of the periods under which they are filed.
     """
-    hour = lambda column: F.date_trunc("hour", column)
-    asked = requests.select(hour("received_at").alias("hour"), "request_id",
+    def period(time: Column) -> Column:
+        seconds = F.unix_seconds(time)
+        return F.timestamp_seconds(seconds - F.pmod(seconds, F.lit(6 * 3600)))
+
+    asked = requests.select(period(F.col("received_at")).alias("period"), "request_id",
                             F.struct("received_at", "ts", "entity_id", "model_name").alias("request"))
+    at = F.col("responded_at")
     rank = F.struct("responded_at", (-F.nanvl("score", F.lit(0.0))).alias("order"), "model_version_id", "score")
-    answered = responses.select(F.explode(F.array(hour("responded_at"), hour("responded_at") - F.expr("interval 1 hour"))).alias("hour"),
+    answered = responses.select(F.explode(F.array_distinct(F.array(period(at), period(at - F.expr("interval 1 hour"))))).alias("period"),
                                 "request_id", rank.alias("answer"))
-    both = asked.withWatermark("hour", lateness).unionByName(answered.withWatermark("hour", lateness), allowMissingColumns=True)
-    return both.groupBy("hour", "request_id").agg(F.max("request").alias("request"), F.collect_set("answer").alias("answers"))
+    both = asked.withWatermark("period", lateness).unionByName(answered.withWatermark("period", lateness), allowMissingColumns=True)
+    return both.groupBy("period", "request_id").agg(F.max("request").alias("request"), F.collect_set("answer").alias("answers"))
 
 
 def served_log(filed: DataFrame) -> DataFrame:
@@ -213,8 +246,8 @@ def served_log(filed: DataFrame) -> DataFrame:
     start, at = F.col("request.received_at"), lambda a: a["responded_at"]
     fitting = F.filter("answers", lambda a: (at(a) >= start) & (at(a) <= start + F.expr("interval 1 hour")))
     return filed.where("request IS NOT NULL").select(
-        "request_id", "request.ts", "request.entity_id", "request.model_name", F.array_min(fitting).alias("a")).select(
-        "request_id", "ts", "entity_id", "model_name", "a.responded_at", "a.model_version_id", "a.score")
+        "period", "request_id", "request.ts", "request.entity_id", "request.model_name", F.array_min(fitting).alias("a")).select(
+        "period", "request_id", "ts", "entity_id", "model_name", "a.responded_at", "a.model_version_id", "a.score")
 
 
 def hourly_volume(stream: DataFrame) -> DataFrame:
