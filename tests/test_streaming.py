@@ -123,6 +123,14 @@ def test_long_backlog_keeps_only_recent_requests_in_state(spark, sf001, monkeypa
     assert 0 < max(kept) < spark.read.parquet(f"{sf001}/serving_requests.parquet").count() / 2
 
 
+def test_score_check_copies_only_the_columns_it_needs(spark, sf001):
+    out = tempfile.mkdtemp(prefix="check-out-")
+    assert_same(streams.served_score_check(spark, sf001, out), sf001, streams.SERVED_SCORE_CHECK_SQL)
+    for log in ("served", "logged"):
+        copied = spark.read.parquet(f"{out}/{log}/backlog/0/sorted")
+        assert "user_agent" not in copied.columns
+
+
 def test_answers_at_the_borders(spark):
     t = lambda minute: utc(2025, 1, 1, 0, minute % 60) + dt.timedelta(hours=minute // 60)
     asked = spark.createDataFrame([(k, t(59), t(59), "e", "m") for k in "abcd"],

@@ -7,7 +7,7 @@ returns its final result read back from the sink.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,14 +26,17 @@ from tidemark.streaming import requests as rq
 
 TRAINING = ("2025-01-01", "2025-02-01")
 
+#: What a log says about each request.
+IDENTITY = ("request_id", "ts", "entity_id", "model_name")
+
 #: Full files that one step of a long backlog takes.
 FILES_PER_STEP = 5
 
 
-def _streams(spark: SparkSession, tables_dir: str, out: str) -> Iterator[DataFrame]:
+def _streams(spark: SparkSession, tables_dir: str, out: str, columns: Sequence[str] = ("*",)) -> Iterator[DataFrame]:
     ensure_utc(spark)
     return (requests for requests, in rq.table_streams(
-        spark, [table_path(tables_dir, "serving_requests")], f"{out}/backlog", FILES_PER_STEP))
+        spark, [table_path(tables_dir, "serving_requests")], f"{out}/backlog", FILES_PER_STEP, columns=[columns]))
 
 
 def _baseline(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +58,7 @@ def stream_score_log(spark: SparkSession, tables_dir: str, folder: str | None =
     """The scoring log: each distinct request scored by its model's default version."""
     out = folder or run_dir(spark, "streams/score_log")
     versions = mdl.default_versions(read_table(spark, tables_dir, "training_runs"))
-    for requests in _streams(spark, tables_dir, out):
+    for requests in _streams(spark, tables_dir, out, [*IDENTITY, *STANDARD_SCORER.all_features]):
         logged = rq.score_log(requests, STANDARD_SCORER, versions)
         rq.run_to_end(rq.write_files(logged, f"{out}/data", f"{out}/checkpoint"))
     return spark.read.parquet(f"{out}/data")
@@ -144,7 +147,8 @@ def stream_served_log(spark: SparkSession, tables_dir: str, folder: str | None =
     out = folder or run_dir(spark, "streams/served")
     for requests, responses in rq.table_streams(
             spark, [table_path(tables_dir, name) for name in ("serving_requests", "serving_responses")],
-            f"{out}/backlog", FILES_PER_STEP, ["received_at", "responded_at"]):
+            f"{out}/backlog", FILES_PER_STEP, ["received_at", "responded_at"],
+            [[*IDENTITY, "received_at"], ["*"]]):
         log = rq.served_log(rq.served_answers(requests, responses))
         rq.run_to_end(rq.write_changelog(log, f"{out}/changelog", f"{out}/checkpoint"))
     return rq.newest_answers(spark, f"{out}/changelog")

@@ -54,9 +54,10 @@ def request_stream(spark: SparkSession, folder: str, schema: T.StructType, glob:
     return reader.parquet(folder)
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A table as a stream, whether ``path`` is one file or a folder of part files."""
-    schema = spark.read.parquet(path).schema
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None,
+                 columns: Sequence[str] = ("*",)) -> DataFrame:
+    """A table's columns as a stream, whether ``path`` is one file or a folder of part files."""
+    schema = spark.read.parquet(path).select(*columns).schema
     files, location = file_system(spark, path)
     if files.getFileStatus(location).isDirectory():
         return request_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
@@ -76,7 +77,8 @@ def step_starts(rows: DataFrame, time: str, rows_per_step: int) -> list:
     return starts
 
 
-def sorted_steps(spark: SparkSession, path: str, folder: str, files_per_step: int, time: str) -> list[str]:
+def sorted_steps(spark: SparkSession, path: str, folder: str, files_per_step: int, time: str,
+                 columns: Sequence[str] = ("*",)) -> list[str]:
     """Divide what a table has gained since the last call by time; all steps so far, oldest first.
 
     A stream of its own notices new files, so older ones are neither read nor divided again.
@@ -92,7 +94,7 @@ def sorted_steps(spark: SparkSession, path: str, folder: str, files_per_step: in
         (batch.withColumn("step", step).write.mode("overwrite").option("maxRecordsPerFile", ROWS_PER_FILE)
          .partitionBy("step").parquet(target))
 
-    run_to_end(table_stream(spark, path).writeStream.foreachBatch(write).trigger(availableNow=True)
+    run_to_end(table_stream(spark, path, columns=columns).writeStream.foreachBatch(write).trigger(availableNow=True)
                .option("checkpointLocation", f"{folder}/sorted-checkpoint").start())
     files, steps = file_system(spark, f"{folder}/sorted/batch=*/step=*")
     return sorted(status.getPath().toString() for status in files.globStatus(steps) or [])
@@ -114,20 +116,21 @@ def mark_streamed(spark: SparkSession, step: str) -> None:
 
 
 def table_streams(spark: SparkSession, paths: Sequence[str], folder: str, files_per_step: int,
-                  times: Sequence[str] = ("ts",)) -> Iterator[list[DataFrame]]:
+                  times: Sequence[str] = ("ts",), columns: Sequence[Sequence[str]] = (("*",),)) -> Iterator[list[DataFrame]]:
     """The new rows of tables as streams to run to their end one after another on one checkpoint.
 
     A query's watermark moves between micro-batches, and any file may hold rows of any time.
     New rows are therefore divided by time first, and each stream takes the next
     ``files_per_step`` full files of them, so that none is dropped as late and a query's state holds
     a few steps and the days that rows may be late, however long the backlog.  Several tables
-    advance side by side; one that has no further step waits at its last.
+    advance side by side; one that has no further step waits at its last.  ``columns`` names
+    those that each table's stream needs: the others are neither read nor copied.
     """
-    schemas = [spark.read.parquet(path).schema for path in paths]
-    steps = [sorted_steps(spark, path, f"{folder}/{number}", files_per_step, time)
-             for number, (path, time) in enumerate(zip(paths, times))]
+    schemas = [spark.read.parquet(path).select(*own).schema for path, own in zip(paths, columns)]
+    steps = [sorted_steps(spark, path, f"{folder}/{number}", files_per_step, time, own)
+             for number, (path, time, own) in enumerate(zip(paths, times, columns))]
     if not all(steps):  # an empty table: its stream still creates the output
-        yield [table_stream(spark, path) for path in paths]
+        yield [table_stream(spark, path, columns=own) for path, own in zip(paths, columns)]
         return
     for turn in range(max(map(len, steps))):
         now = [own[min(turn, len(own) - 1)] for own in steps]
