@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -250,6 +251,26 @@ def test_reworded_item_in_a_third_of_the_documents_is_found(spark):
     assert {r.doc_id for r in found.collect()} == set(range(0, 60, 3))
 
 
+def test_every_document_shapes_the_latent_space(spark):
+    """The added-up passages weigh as much as the passages of all documents, and point the same way."""
+    rng, terms = np.random.default_rng(5), 40
+    topics = rng.dirichlet(np.full(terms, 0.1), 4)
+    texts = [rng.choice(terms, rng.integers(5, 100), p=topics[i % 4]).astype(np.int32) for i in range(6_000)]
+    docs = spark.createDataFrame([(i, bytearray(t.tobytes())) for i, t in enumerate(texts)], "id long, words binary")
+    weight, dense = rng.uniform(0.5, 2, terms), []
+    for text in texts:
+        for start, stop in zip(*contamination.windows(len(text), 32)):
+            row = np.bincount(text[start:stop], minlength=terms) * weight
+            dense.append(row / np.linalg.norm(row))
+    dense = np.array(dense)
+    sums = [np.frombuffer(r.total).reshape(-1, terms) for r in contamination.passage_sums(docs, weight, 32).collect()]
+    found = sum(part.T @ part for part in sums)
+    assert abs(np.trace(found) / len(dense) - 1) < 0.1
+    lead = np.linalg.eigh(found)[1][:, -4:]
+    best = np.linalg.svd(dense, full_matrices=False)[1][:4]
+    assert np.linalg.norm(dense @ lead) ** 2 > 0.97 * (best ** 2).sum()
+
+
 def test_common_subsequence_equals_the_table():
     rng = random.Random(4)
     for _ in range(200):

@@ -5,9 +5,10 @@ few dimensions by a randomised singular value decomposition.  Passages near an i
 space are candidates; the longest common subsequence of words and a check that the item's
 closing words (its answer) are there too decide.
 
-The decomposition sees all items and a bounded sample of documents; word counts and the
-search cover every document in full.  The items of a benchmark are the queries: they are
-handled in blocks of bounded size, each scanned against all documents.
+Word counts, the decomposition and the search cover every document in full.  Texts are split
+into words once; the later steps read the numbers of the words that stand in the items.  The
+items of a benchmark are the queries: they are handled in blocks of bounded size, each
+scanned against all documents.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.store import stored
+
 _GAPS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(128)) + bytes(range(128, 256))
 
 
@@ -29,7 +32,7 @@ def plain_words(text: str | None) -> list[bytes]:
     return (text or "").lower().encode("utf-8", "surrogatepass").translate(_GAPS).split()
 
 
-def common_subsequence(words: list[bytes], places: dict[bytes, int], length: int) -> int:
+def common_subsequence(words: list, places: dict, length: int) -> int:
     """Length of the longest common subsequence of ``words`` and an item of ``length`` words.
 
     ``places`` has a bit set for every place of each word in the item; one integer holds
@@ -49,8 +52,8 @@ class Items:
     """One block of items with what the search needs to know about them."""
 
     ids: list
-    words: list[list[bytes]]
-    closing: list[set[bytes]]
+    words: list[list[int]]  # as terms
+    closing: list[set[int]]
     term: dict[bytes, int]
     weight: np.ndarray  # damped inverse document frequency by term
     space: np.ndarray | None = None  # term x dimension
@@ -63,13 +66,6 @@ class Items:
             sizes.append(sizes[-1] * 2)
         return sizes
 
-    def terms(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Places and numbers of the words that stand in the items."""
-        get = self.term.get
-        numbers = np.fromiter([get(w, -1) for w in words], np.int64, len(words))
-        places = np.flatnonzero(numbers >= 0)
-        return places, numbers[places]
-
 
 def windows(n: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Half-overlapping windows over n words; the last one ends with the text."""
@@ -77,79 +73,135 @@ def windows(n: int, size: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.minimum(starts + size, n)
 
 
-def document_counts(docs: DataFrame, items: Items) -> tuple[int, np.ndarray]:
-    """Number of documents, and of documents with each term of the items."""
-    term = items.term
+def numbered(docs: DataFrame, term: dict[bytes, int]) -> DataFrame:
+    """Each document's words as 32-bit numbers: those of ``term``, or -1."""
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        get = term.get
+        for batch in batches:
+            rows = [np.fromiter([get(w, -1) for w in plain_words(text)], np.int32).tobytes() for text in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, pa.binary())], ["id", "words"])
+
+    return docs.select("id", "text").mapInArrow(number, "id long, words binary")
+
 
+def known_words(batch: pa.RecordBatch, at_once: int = 500) -> Iterator[tuple[np.ndarray, ...]]:
+    """For some documents at a time: their ids and lengths, and document, place and term of each known word."""
+    for begin in range(0, batch.num_rows, at_once):
+        ids, rows = (column.slice(begin, at_once) for column in batch.columns)
+        rows = [np.frombuffer(row, np.int32) for row in rows.to_pylist()]
+        lengths, terms = np.array([len(row) for row in rows]), np.concatenate(rows)
+        known = np.flatnonzero(terms >= 0)
+        doc = np.repeat(np.arange(len(rows)), lengths)[known]
+        yield ids.fill_null(0).to_numpy(), lengths, doc, known - (lengths.cumsum() - lengths)[doc], terms[known].astype(np.int64)
+
+
+def document_counts(docs: DataFrame, terms: int) -> tuple[int, np.ndarray]:
+    """Number of documents, and of documents with each term."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(len(term) + 1, np.int64)
+        seen = np.zeros(terms + 1, np.int64)
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                seen[[term[w] for w in set(plain_words(text)) & term.keys()]] += 1
-                seen[-1] += 1
+            for ids, _, doc, _, term in known_words(batch):
+                seen[:-1] += np.bincount(np.unique(doc * terms + term) % terms, minlength=terms)
+                seen[-1] += len(ids)
         used = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(seen[used])], ["term", "n"])
 
-    counts = np.zeros(len(term) + 1, np.int64)
-    for number, n in docs.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
+    counts = np.zeros(terms + 1, np.int64)
+    for number, n in docs.mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect():
         counts[number] = n
     return int(counts[-1]), counts[:-1]
 
 
-def latent_space(docs: DataFrame, items: Items, dimensions: int, passes: int = 3) -> np.ndarray:
-    """Leading right singular vectors (term x dimension) of the weighted passages.
+def passage_sums(docs: DataFrame, weight: np.ndarray, size: int, rows: int = 128, parts: int = 16) -> DataFrame:
+    """All weighted passages of all documents, added up in ``parts`` matrices of ``rows`` x terms.
 
-    Each pass multiplies the matrix and its transpose into a thin random block: tasks add up
-    their own passages, and only sums of term x dimension numbers are added at the driver.
+    A hash gives each passage its row and its sign.  Products of different passages so cancel
+    out, and the matrices have about the same leading singular vectors as the passages
+    themselves, but their size does not grow with the documents.
     """
-    size = items.window_sizes[-1]
-    thin = min(len(items.term), dimensions + 10)
-    block = np.linalg.qr(np.random.default_rng(0).standard_normal((len(items.term), thin)))[0]
+    terms, half = len(weight), size // 2
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(rows * terms, np.float32)
+        for batch in batches:
+            for ids, lengths, doc, place, term in known_words(batch):
+                # as in windows(): a word stands in the window that begins with its half and in the one before
+                count = np.maximum(1, -(-(lengths - half) // half))
+                first = count.cumsum() - count
+                window = np.concatenate([place // half, place // half - 1])
+                doc, term = np.tile(doc, 2), np.tile(term, 2)
+                real = (window >= 0) & (window < count[doc])
+                cell, times = np.unique((first[doc] + window)[real] * terms + term[real], return_counts=True)
+                window, term = np.divmod(cell, terms)
+                value = times * weight[term]
+                value /= np.sqrt(np.bincount(window, value * value, count.sum()))[window]
+                number = np.arange(count.sum()) - np.repeat(first, count)
+                mixed = (np.repeat(ids, count).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+                         + (number + 1).astype(np.uint64) * np.uint64(0xBF58476D1CE4E5B9))
+                mixed = (mixed ^ mixed >> np.uint64(31)) * np.uint64(0x94D049BB133111EB) >> np.uint64(32)
+                row, sign = (mixed >> np.uint64(1)).astype(np.int64) % rows, 1 - 2 * (mixed & np.uint64(1)).astype(np.int64)
+                np.add.at(total, row[window] * terms + term, (value * sign[window]).astype(np.float32))
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    def combine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(rows * terms)
+        for batch in batches:
+            for value in batch.column(0):
+                total += np.frombuffer(value.as_buffer(), np.float32)
+        if total.any():
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+
+    return docs.mapInArrow(add, "total binary").repartition(parts).mapInArrow(combine, "total binary")
+
+
+def latent_space(passages: DataFrame, items: Items, dimensions: int, passes: int = 3) -> np.ndarray:
+    """Leading right singular vectors (term x dimension) of the weighted passages in ``passage_sums``.
+
+    Each pass multiplies the matrix and its transpose into a thin random block: tasks multiply
+    their own rows, and only sums of term x dimension numbers are added at the driver.
+    """
+    terms = len(items.term)
+    thin = min(terms, dimensions + 10)
+    block = np.linalg.qr(np.random.default_rng(0).standard_normal((terms, thin)))[0]
 
     def product(block: np.ndarray):
-        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.zeros_like(block)
+        def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for text in batch.column(0).to_pylist():
-                    words = plain_words(text)
-                    places, numbers = items.terms(words)
-                    for start, stop in zip(*windows(len(words), size)):
-                        part, times = np.unique(numbers[slice(*np.searchsorted(places, [start, stop]))], return_counts=True)
-                        if len(part):
-                            row = times * items.weight[part]
-                            row /= np.linalg.norm(row)
-                            total[part] += row[:, None] * (row @ block[part])
-            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
-        return add
+                for value in batch.column(0):
+                    rows = np.frombuffer(value.as_buffer()).reshape(-1, terms)
+                    yield pa.RecordBatch.from_arrays([pa.array([(rows.T @ (rows @ block)).tobytes()], pa.binary())], ["total"])
+        return multiply
 
-    own = np.zeros((len(items.ids), len(items.term)))
+    own = np.zeros((len(items.ids), terms))
     for row, words in enumerate(items.words):
-        np.add.at(own[row], items.terms(words)[1], 1)
+        np.add.at(own[row], words, 1)
     own *= items.weight
     own /= np.maximum(np.linalg.norm(own, axis=1, keepdims=True), 1e-12)
     for _ in range(passes):
-        sums = docs.select("text").coalesce(16).mapInArrow(product(block), "total binary").toLocalIterator()
-        sampled = sum((np.frombuffer(row[0]).reshape(block.shape) for row in sums), np.zeros_like(block))
+        sums = passages.mapInArrow(product(block), "total binary").toLocalIterator()
+        found = sum((np.frombuffer(row[0]).reshape(block.shape) for row in sums), np.zeros_like(block))
         asked = own.T @ (own @ block)
-        # both kinds of passages weigh the same, however many documents were sampled
-        sampled *= np.linalg.norm(asked) / max(np.linalg.norm(sampled), 1e-12)
-        block, strength = np.linalg.qr(sampled + asked)
+        # both kinds of passages weigh the same, however many documents there are
+        found *= np.linalg.norm(asked) / max(np.linalg.norm(found), 1e-12)
+        block, strength = np.linalg.qr(found + asked)
     return (block @ np.linalg.svd(strength)[0])[:, :dimensions]
 
 
 def search(docs: DataFrame, items: Items, near: float, overlap: float, answer: float) -> DataFrame:
     """Verified matches of the items in all documents."""
-    asked = np.stack([(items.weight[n, None] * items.space[n]).sum(axis=0) for _, n in map(items.terms, items.words)])
+    asked = np.stack([(items.weight[n, None] * items.space[n]).sum(axis=0) for n in items.words])
     asked /= np.maximum(np.linalg.norm(asked, axis=1, keepdims=True), 1e-12)
     asked = asked.T.astype(np.float32)
     weighted = (items.weight[:, None] * items.space).astype(np.float32)
     sizes, step = items.window_sizes, 20_000  # long texts are searched in overlapping parts
 
-    def candidates(words: list[bytes]) -> Iterator[tuple[int, int, list[int], np.ndarray]]:
+    def candidates(words: np.ndarray) -> Iterator[tuple[int, int, list[int], np.ndarray]]:
         """Passages with the items near them, and all items' cosines."""
-        places, numbers = items.terms(words)
+        places = np.flatnonzero(words >= 0)
         if not len(places):
             return
+        numbers = words[places]
         # sums of short stretches, of which every window is made up
         stretch = sizes[0] // 2
         first = np.flatnonzero(np.diff(places // stretch, prepend=-1))
@@ -167,7 +219,7 @@ def search(docs: DataFrame, items: Items, near: float, overlap: float, answer: f
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places = []
         for words in items.words:
-            bits: dict[bytes, int] = {}
+            bits: dict[int, int] = {}
             for at, word in enumerate(words):
                 bits[word] = bits.get(word, 0) | 1 << at
             places.append(bits)
@@ -176,12 +228,12 @@ def search(docs: DataFrame, items: Items, near: float, overlap: float, answer: f
         wanted = [(item, closing, math.ceil(answer * len(closing))) for item, closing in enumerate(items.closing)]
         for batch in batches:
             rows = []
-            for number, text in zip(*(c.to_pylist() for c in batch.columns)):
-                words, best = plain_words(text), {}
+            for number, words in zip(*(c.to_pylist() for c in batch.columns)):
+                words, best = np.frombuffer(words, np.int32), {}
                 for begin in range(0, max(1, len(words)), step):
                     part = words[begin:begin + step + 2 * sizes[-1]]
                     for start, stop, near_items, cosine in candidates(part):
-                        passage = part[start:stop]
+                        passage = part[start:stop].tolist()
                         present = set(passage)
                         for item, closing, enough in [wanted[i] for i in near_items]:
                             if len(closing & present) < enough or len(places[item].keys() - present) > spare[item]:
@@ -195,19 +247,19 @@ def search(docs: DataFrame, items: Items, near: float, overlap: float, answer: f
                 zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.int64(), pa.float64(), pa.float64()))],
                 ["id", "item", "overlap", "cosine"])
 
-    return docs.select("id", "text").mapInArrow(match, "id long, item long, overlap double, cosine double")
+    return docs.mapInArrow(match, "id long, item long, overlap double, cosine double")
 
 
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text: str = "text", item_col: str = "item_id",
                       item_text: str = "text", dimensions: int = 128, near: float = 0.6, overlap: float = 0.65,
-                      answer: float = 0.5, answer_words: int = 5, sample_docs: int = 5_000, block_items: int = 2_000) -> DataFrame:
+                      answer: float = 0.5, answer_words: int = 5, block_items: int = 2_000) -> DataFrame:
     """Pairs of a document and a benchmark item it contains: ``overlap`` and ``cosine``.
 
     ``near`` is the cosine from which a passage is a candidate, ``overlap`` the share of the
     item's words that must stand there in order, and ``answer`` the share of its last
     ``answer_words`` words that must be among them.  Letter case and punctuation do not
     matter.  Items and documents without a word match nothing; equal items all match; equal
-    documents all match.  ``sample_docs`` bounds the documents that shape the latent space.
+    documents all match.
     """
     docs = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).cast("string").alias("text"))
     benchmark = benchmark.select(F.col(item_col).cast("long").alias("item"), F.col(item_text).cast("string").alias("text"))
@@ -221,14 +273,16 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         rows.sort(key=lambda row: (row[0] is None, row[0] or 0, row[1]))
         ids, words = map(list, zip(*rows))
         term = {w: i for i, w in enumerate(sorted({w for item in words for w in item}))}
+        words = [[term[w] for w in item] for item in words]
         items = Items(ids, words, [set(w[-answer_words:]) for w in words], term, np.ones(len(term)))
-        n, seen = document_counts(docs, items)
+        texts = stored(numbered(docs, term), "numbered-words")
+        n, seen = document_counts(texts, len(term))
         # common words keep some weight and rare ones a bounded one: a reworded copy in many
         # documents shares only words that are common there, and lacks the rare ones
         items.weight = np.sqrt(np.clip(np.log((n + 1) / np.maximum(seen, 1)), 0.01, 5))
-        sample = docs.filter(F.pmod(F.xxhash64("id"), F.lit(math.ceil(max(n, 1) / sample_docs))) == 0)
-        items.space = latent_space(sample, items, dimensions)
-        found = found.unionByName(search(docs, items, near, overlap, answer))
+        passages = stored(passage_sums(texts, items.weight, items.window_sizes[-1]), "passage-sums")
+        items.space = latent_space(passages, items, dimensions)
+        found = found.unionByName(search(texts, items, near, overlap, answer))
     return found.select(F.col("id").alias(id_col), F.col("item").alias(item_col), "overlap", "cosine")
 
 
