@@ -196,8 +196,8 @@ def search(docs: DataFrame, items: Items, near: float, overlap: float, answer: f
     weighted = (items.weight[:, None] * items.space).astype(np.float32)
     sizes, step = items.window_sizes, 20_000  # long texts are searched in overlapping parts
 
-    def candidates(words: np.ndarray) -> Iterator[tuple[int, int, list[int], np.ndarray]]:
-        """Passages with the items near them, and all items' cosines."""
+    def candidates(words: np.ndarray, possible: np.ndarray) -> Iterator[tuple[int, int, list[int], np.ndarray]]:
+        """Passages with the ``possible`` items near them, and all items' cosines."""
         places = np.flatnonzero(words >= 0)
         if not len(places):
             return
@@ -212,7 +212,7 @@ def search(docs: DataFrame, items: Items, near: float, overlap: float, answer: f
             starts, stops = windows(len(words), size)
             vectors = sums[-(-stops // stretch)] - sums[starts // stretch]
             cosine = (vectors @ asked) / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-6)
-            close = cosine >= near
+            close = (cosine >= near) & possible
             for window in np.flatnonzero(close.any(axis=1)).tolist():
                 yield max(0, starts[window] - size // 2), stops[window] + size // 2, np.flatnonzero(close[window]).tolist(), cosine[window]
 
@@ -225,6 +225,10 @@ def search(docs: DataFrame, items: Items, near: float, overlap: float, answer: f
             places.append(bits)
         # words that a passage may lack before the rest is too little for the item to pass
         spare = [len(words) - math.ceil(overlap * len(words) - 1e-9) for words in items.words]
+        holds = np.zeros((len(items.term), len(items.ids)), np.uint8)
+        for item, words in enumerate(items.words):
+            holds[words, item] = 1
+        least = holds.sum(axis=0, dtype=np.int32) - spare
         wanted = [(item, closing, math.ceil(answer * len(closing))) for item, closing in enumerate(items.closing)]
         for batch in batches:
             rows = []
@@ -232,7 +236,11 @@ def search(docs: DataFrame, items: Items, near: float, overlap: float, answer: f
                 words, best = np.frombuffer(words, np.int32), {}
                 for begin in range(0, max(1, len(words)), step):
                     part = words[begin:begin + step + 2 * sizes[-1]]
-                    for start, stop, near_items, cosine in candidates(part):
+                    # an item that the whole part lacks too much of is in none of its passages
+                    possible = holds[np.unique(part[part >= 0])].sum(axis=0, dtype=np.int32) >= least
+                    if not possible.any():
+                        continue
+                    for start, stop, near_items, cosine in candidates(part, possible):
                         passage = part[start:stop].tolist()
                         present = set(passage)
                         for item, closing, enough in [wanted[i] for i in near_items]:
